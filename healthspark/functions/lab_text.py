@@ -12,14 +12,15 @@ from healthspark.functions.text import SPACE, strip
 ABNORMAL_FLAGS = ("H", "L")
 MAX_WORD_RESULT_LENGTH = 19
 
-# Report numbers have no sign, exponent or thousands separator.
-_NUMBER = r"(?<!\d)(\d++(?:\.\d*+)?+)"
+# Report numbers have no sign, exponent or thousands separator. A search for one starts only at
+# the first digit of a run, which keeps it linear.
+_NUMBER = r"(\d(?<!\d\d)\d*+(?:\.\d*+)?+)"
 _GAP = f"{SPACE}*+"
 _TRAILING_NUMBER = rf"{_NUMBER}{_GAP}[HL]?\z"
 _BETWEEN = f"{_NUMBER}{_GAP}-{_GAP}{_NUMBER}"
 _AT_LEAST = f">{_GAP}(?:OR{_GAP}={_GAP})?{_NUMBER}"
 _AT_MOST = f"<{_GAP}=?{_GAP}{_NUMBER}"
-_DATED_STEM = r"\A[^_]*+_(\d++)_(\d++)_(\d++)(?:_|\z)"
+_DATED_STEM = r"\A[^_]*+_0*(\d\d?)_0*(\d\d?)_0*(\d{1,4})(?:_|\z)"
 
 
 def date_in_file_name(path: Column) -> Column:
@@ -28,8 +29,8 @@ def date_in_file_name(path: Column) -> Column:
     Two-digit years stand for 1950 to 2049.
     """
     stem = F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*+\z", "")
-    month, day, year = (F.regexp_extract(stem, _DATED_STEM, n).try_cast("int") for n in (1, 2, 3))
-    full_year = F.when(year < 50, year + 2000).when(year < 100, year + 1900).when(year < 10000, year)
+    month, day, year = (_group(stem, _DATED_STEM, n).cast("int") for n in (1, 2, 3))
+    full_year = year + F.when(year < 50, 2000).when(year < 100, 1900).otherwise(0)
     zero = F.lit(0)
     return F.try_make_timestamp_ntz(full_year, month, day, zero, zero, zero).cast("date")
 
@@ -86,8 +87,13 @@ def bare_result_parts(text: Column) -> dict[str, Column]:
     }
 
 
+def _group(text: Column, pattern: str, group: int) -> Column:
+    """A group of the first match. Null without a match, where an empty string would fail casts."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def _number_at(text: Column, pattern: str, group: int) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0).cast("double")
+    return _group(text, pattern, group).cast("double")
 
 
 def _final_flag(text: Column) -> Column:

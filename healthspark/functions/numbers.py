@@ -16,10 +16,10 @@ def parse_number(text: Column) -> Column:
     """Read a decimal that may hold thousands separators.
 
     Placeholders such as ``--`` give null, as does text that a plain cast would let through,
-    such as ``nan`` or ``3d``.
+    such as ``nan`` or ``3d``. A number too large for a double is infinite.
     """
     digits = F.replace(text, F.lit(","))
-    return finite(F.when(digits.rlike(_DECIMAL), digits).cast("double"))
+    return F.when(digits.rlike(_DECIMAL), digits).cast("double")
 
 
 def or_zero(value: Column | str) -> Column:

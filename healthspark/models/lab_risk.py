@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthspark.functions.numbers import finite
-from healthspark.operators.history import visit_context
+from healthspark.operators.history import lab_visits, with_lifestyle
 from healthspark.session import materialize
 from healthspark.sources.filesystem import Folder
 from healthspark.sources.tables import DailyTables
@@ -29,9 +29,9 @@ MODEL_FOLDER = "lab_risk_model"
 QUALITY_FILE = "lab_risk_quality.json"
 
 
-def lab_visits(labs: DataFrame, daily: DailyTables) -> DataFrame:
+def visit_features(labs: DataFrame, daily: DailyTables) -> DataFrame:
     """Features and label of each visit that was preceded by a measured BMI."""
-    visits = visit_context(labs, daily, LOOKBACK_DAYS).where(F.col("avg_bmi").isNotNull())
+    visits = with_lifestyle(lab_visits(labs), daily, LOOKBACK_DAYS).dropna(subset="avg_bmi")
     return visits.select("subject_id", "test_date", *FEATURES, "had_abnormal")
 
 

@@ -18,12 +18,14 @@ def with_parsed_time(entries: DataFrame) -> DataFrame:
 def with_amounts(entries: DataFrame, feed: Feed) -> DataFrame:
     """Turn the feed's numeric columns, text or double, into finite doubles or null."""
     types = dict(require_columns(entries, feed.amounts).dtypes)
-    return entries.withColumns(
-        {
-            name: parse_number(F.col(name)) if types[name] == "string" else finite(F.col(name))
-            for name in feed.amounts
-        }
-    )
+    texts = [name for name in feed.amounts if types[name] == "string"]
+    # One loop over all text columns: a parser for each would be more code than the JIT compiles.
+    numbers = F.transform(F.array(*texts).cast("array<string>"), parse_number)
+    values = {
+        name: finite(F.get("_numbers", texts.index(name)) if name in texts else F.col(name))
+        for name in feed.amounts
+    }
+    return entries.withColumn("_numbers", numbers).withColumns(values).drop("_numbers")
 
 
 def validly_dated(entries: DataFrame) -> DataFrame:

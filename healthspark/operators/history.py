@@ -1,7 +1,7 @@
 """Looking along each subject's history: rolling and periodic figures, streaks, as-of lookups.
 
-Range and as-of joins are expressed as windows over one stack of dated rows. They take a single
-shuffle and never pair every row with every earlier one.
+As-of lookups are windows over one stack of dated rows, and range lookups match blocks of time.
+Neither pairs every row with every earlier one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from healthspark.functions.numbers import total
+from healthspark.functions.numbers import or_zero, total
 from healthspark.operators.rows import union_all, union_labelled
 from healthspark.operators.summaries import means
 from healthspark.schemas import DAY_KEY, LAB_KEY
@@ -17,18 +17,34 @@ from healthspark.sources.tables import DailyTables
 
 ROLLING_DAYS = (7, 30, 90)
 CONTEXT_DAYS = 30
-_ROLLING_METRICS = {"intake": "calories_intake", "net": "net_calories", "weight": "weight_lb"}
+LIFESTYLE_METRICS = ("calories", "sugar", "saturated_fat", "steps", "bmi", "body_fat_pct")
+VISIT_KEY = ("subject_id", "test_date")
 
 
 def rolling_summary(timeline: DataFrame, lengths: Sequence[int] = ROLLING_DAYS) -> DataFrame:
-    """On every date, the day count and means from so many calendar days before it up to it."""
-    columns = []
-    for days in lengths:
-        period = _by_day().rangeBetween(-days, 0)
-        columns.append(F.count("*").over(period).alias(f"days_{days}"))
-        for label, metric in _ROLLING_METRICS.items():
-            columns.append(F.avg(metric).over(period).alias(f"avg_{label}_{days}"))
-    return _with_day_number(timeline).select(*DAY_KEY, *columns)
+    """On every date, the day count and means from so many calendar days before it up to it.
+
+    Spark adds a sliding frame up afresh for each row, so each figure is the difference of two
+    running totals instead. Whole pounds and their fractions are totalled apart, which keeps a
+    wild weight from costing precision after it has left the period.
+    """
+    pounds = F.rint("weight_lb")
+    days = _with_day_number(timeline).withColumns(
+        {"whole_lb": pounds, "fraction_lb": F.col("weight_lb") - pounds}
+    )
+    addends = {
+        "intake": ["calories_intake"],
+        "net": ["net_calories"],
+        "weight": ["whole_lb", "fraction_lb"],
+    }
+    figures = {}
+    for length in lengths:
+        figures[f"days_{length}"] = _trailing(F.count("*"), length)
+        for label, names in addends.items():
+            amount = sum(_trailing(F.sum(name), length) for name in names)
+            values = _trailing(F.count(names[0]), length)
+            figures[f"avg_{label}_{length}"] = F.try_divide(amount, values)
+    return days.withColumns(figures).select(*DAY_KEY, *figures)
 
 
 def period_summaries(timeline: DataFrame) -> DataFrame:
@@ -129,38 +145,65 @@ def logging_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def visit_context(labs: DataFrame, daily: DailyTables, days: int = CONTEXT_DAYS) -> DataFrame:
-    """One row per subject and test date, with how the subject lived in the ``days`` before it.
+def lab_visits(labs: DataFrame) -> DataFrame:
+    """One row per subject and test date, saying whether any result was abnormal."""
+    return labs.groupBy(*VISIT_KEY).agg((F.count_if("is_abnormal") > 0).alias("had_abnormal"))
 
-    The means leave out the test date itself. The weight is the last known on or before it.
+
+def with_lifestyle(visits: DataFrame, daily: DailyTables, days: int) -> DataFrame:
+    """Add each visit's means over the ``days`` before it, the test date itself left out.
+
+    Time is cut into blocks of that length, so a visit's period lies in at most two of them.
     """
-    visits = labs.groupBy("subject_id", F.col("test_date").alias("date")).agg(
-        (F.count_if("is_abnormal") > 0).alias("had_abnormal")
-    )
+
+    def block_of(date: str) -> Column:
+        return F.floor(F.unix_date(date) / days)
+
+    own_block = block_of("test_date")
+    periods = visits.withColumn("block", F.explode(F.array(own_block - 1, own_block)))
     nutrition = daily.nutrition.withColumn("is_nutrition_day", F.lit(True))
-    stacked = _with_day_number(union_all([visits, nutrition, daily.activity, daily.body]))
-    before = _by_day().rangeBetween(-days, -1)
-    averaged = ("calories", "sugar", "saturated_fat", "steps", "bmi", "body_fat_pct")
-    weight_date, weight = _last_known("weight_lb")
-    return stacked.select(
-        "subject_id",
-        F.col("date").alias("test_date"),
-        "had_abnormal",
-        F.count("is_nutrition_day").over(before).alias("nutrition_days"),
-        *(F.avg(name).over(before).alias(f"avg_{name}") for name in averaged),
-        weight_date.alias("weight_date"),
-        weight.alias("weight_lb"),
-    ).where(F.col("had_abnormal").isNotNull())
-
-
-def lab_lifestyle_context(labs: DataFrame, daily: DailyTables) -> DataFrame:
-    """Each numeric lab result beside its previous value and the lifestyle that preceded it."""
+    logged = union_all([nutrition, daily.activity, daily.body]).select(
+        F.col("subject_id").alias("logged_by"), "date", "is_nutrition_day", *LIFESTYLE_METRICS
+    )
+    in_period = [
+        F.col("subject_id") == F.col("logged_by"),
+        F.col("block") == block_of("date"),
+        F.datediff("test_date", "date").between(1, days),
+    ]
+    return (
+        periods.join(logged, in_period, "left")
+        .groupBy(*visits.columns)
+        .agg(F.count("is_nutrition_day").alias("nutrition_days"), *means(LIFESTYLE_METRICS))
+    )
+
+
+def lab_lifestyle_context(
+    labs: DataFrame, daily: DailyTables, days: int = CONTEXT_DAYS
+) -> DataFrame:
+    """Each numeric result with its previous value, recent diet and steps, and last known weight."""
     numeric = labs.where(F.col("result_value").isNotNull())
+    visits = lab_visits(numeric).withColumn("date", F.col("test_date"))
+    weights = daily.body.select(*DAY_KEY, "weight_lb").dropna()
+    weight_date, weight = _last_known("weight_lb")
+    weighed_visits = (
+        _with_day_number(union_all([visits, weights]))
+        .select(*VISIT_KEY, weight_date.alias("weight_date"), weight.alias("weight_lb"))
+        .where(F.col("test_date").isNotNull())
+    )
     same_test = Window.partitionBy("subject_id", "test_name").orderBy("test_date")
-    previous = F.lag("result_value").over(same_test)
-    context = visit_context(numeric, daily).drop("had_abnormal", "avg_bmi", "avg_body_fat_pct")
-    results = numeric.select(*LAB_KEY, "result_value", previous.alias("previous_value"))
-    return results.join(context, ["subject_id", "test_date"])
+    return (
+        numeric.withColumn("previous_value", F.lag("result_value").over(same_test))
+        .join(with_lifestyle(weighed_visits, daily, days), list(VISIT_KEY))
+        .select(
+            *LAB_KEY,
+            "result_value",
+            "previous_value",
+            "nutrition_days",
+            *(f"avg_{name}" for name in ("calories", "sugar", "saturated_fat", "steps")),
+            "weight_date",
+            "weight_lb",
+        )
+    )
 
 
 def _with_day_number(rows: DataFrame) -> DataFrame:
@@ -171,6 +214,12 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy("subject_id").orderBy("day_number")
 
 
+def _trailing(additive: Column, days: int) -> Column:
+    """A sum or count over the rows from ``days`` before each row's date up to it."""
+    expired = _by_day().rangeBetween(Window.unboundedPreceding, -days - 1)
+    return additive.over(_by_day()) - or_zero(additive.over(expired))
+
+
 def _last_known(name: str) -> tuple[Column, Column]:
     """The date and value of a column's latest non-null entry on or before each row's date."""
     known_on = F.when(F.col(name).isNotNull(), F.col("date"))

@@ -12,7 +12,7 @@ from healthspark.functions.lab_text import (
     result_parts,
 )
 from healthspark.functions.text import contains_any, first_occurrence, starts_with_any, strip
-from healthspark.operators.rows import computed_once
+from healthspark.operators.rows import computed_once, spread, spread_if_small, union_all
 from healthspark.schemas import LAB_DISPLAY_COLUMNS, LINE_KEY, REPORT_KEY
 
 # The vocabulary of a report: what names a panel, what marks a line as prose, and known units.
@@ -95,13 +95,14 @@ def report_dates(pages: DataFrame) -> DataFrame:
     )
 
 
-def report_lines(pages: DataFrame) -> DataFrame:
+def report_lines(pages: DataFrame, *carried: str) -> DataFrame:
     """The stripped lines of all non-empty pages, numbered from 1 on each page."""
+    lines = F.posexplode(F.split("text", "\n")).alias("place", "line")
     return (
         pages.where(F.col("text") != "")
-        .select(*REPORT_KEY, "page_no", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .select(*REPORT_KEY, "page_no", *carried, lines)
         .withColumns({"line_no": F.col("place") + 1, "line": strip(F.col("line"))})
-        .select(*LINE_KEY, "line")
+        .select(*LINE_KEY, "line", *carried)
     )
 
 
@@ -137,7 +138,7 @@ def classify_lines(lines: DataFrame, rules: ReportRules = DEFAULT_RULES) -> Data
 
 def result_lines(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The result lines, as ``test_info`` left and ``ref_info`` right of the range marker."""
-    return _results(classify_lines(report_lines(pages), rules))
+    return _results(classify_lines(report_lines(spread_if_small(pages)), rules))
 
 
 def placed_result_lines(
@@ -145,23 +146,24 @@ def placed_result_lines(
 ) -> DataFrame:
     """The result lines with their report's ``test_date`` and the nearest panel header above.
 
-    A report of any length is cut into blocks of pages. Headers are filled down inside a block,
-    and one summary row per block hands the last header on to the blocks after it.
+    A report of any length is cut into blocks of pages, which are spread over the tasks. Headers
+    are filled down inside a block, and one summary row per block hands the last header on to the
+    blocks after it.
     """
     block = [*REPORT_KEY, "block"]
-    block_no = F.floor(F.col("page_no") / pages_per_block)
-    header = F.when(F.col("kind") == "header", F.struct("page_no", "line_no", "line"))
-    lines = (
-        classify_lines(report_lines(pages), rules)
-        .where(F.col("kind").isin("header", "result"))
-        .withColumns({"block": block_no, "header": header})
-    )
+    block_no = F.greatest(F.floor(F.col("page_no") / pages_per_block), F.lit(0))
+    pages = pages.withColumn("block", block_no)
+    texts = spread(pages.select(*block, "page_no", "text").where(F.col("text") != ""), *block)
+
+    def lines_of(some_pages: DataFrame) -> DataFrame:
+        header = F.when(F.col("kind") == "header", F.struct("page_no", "line_no", "line"))
+        return classify_lines(report_lines(some_pages, "block"), rules).withColumn("header", header)
 
+    long_reports = texts.join(pages.where(F.col("block") > 0), list(REPORT_KEY), "left_semi")
     report = Window.partitionBy(*REPORT_KEY)
     earlier_blocks = report.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_starts = (
-        pages.select(*REPORT_KEY, block_no.alias("block"), "modified_at")
-        .unionByName(lines.select(*block, "header").dropna(), allowMissingColumns=True)
+        union_all([pages, lines_of(long_reports)])
         .groupBy(*block)
         .agg(F.max("modified_at").alias("modified_at"), F.max("header").alias("last_header"))
         .select(
@@ -174,7 +176,12 @@ def placed_result_lines(
 
     lines_above = Window.partitionBy(*block).orderBy("page_no", "line_no")
     nearest = F.coalesce(F.last("header", ignorenulls=True).over(lines_above), "inherited")
-    placed = lines.join(block_starts.hint("merge"), block).withColumn("header", nearest)
+    placed = (
+        lines_of(texts)
+        .where(F.col("kind").isin("header", "result"))
+        .join(block_starts.hint("merge"), block)
+        .withColumn("header", nearest)
+    )
     return _results(
         placed,
         F.col("modified_at"),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SMALL_BYTES_PER_CORE = 16 << 20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null there."""
@@ -33,6 +35,25 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, key, order_by, F.min_by)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by key for work that costs far more than its bytes suggest.
+
+    The explicit partition count keeps adaptive execution from merging small partitions.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out an input whose scan would leave cores idle, before costly parsing.
+
+    Text compresses so well that minutes of work can fit in one file split. An input of unknown
+    size, or one that is large enough to occupy every core, is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if int(str(size)) < cores * SMALL_BYTES_PER_CORE else rows
+
+
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Keep later filters on a costly column from computing it a second time.
 

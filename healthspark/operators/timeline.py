@@ -41,13 +41,13 @@ def stack_days(daily: DailyTables) -> DataFrame:
 
 
 def align_days(stacked: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFrame:
-    """Merge stacked rows of the same date.
+    """Merge stacked rows of the same date, of which at most one has a value for any column.
 
     This equals a full outer join of the three tables, but takes one shuffle and lets filters on
     subject and date reach the scans. The result is partitioned on ``by``, so later windows,
     aggregates and joins on those columns need no shuffle of their own.
     """
-    merged = (F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in STORED_VALUES)
+    merged = (F.expr(f"max({name}) AS {name}") for name in STORED_VALUES)
     return with_net_calories(stacked.repartition(*by).groupBy(*by, "date").agg(*merged))
 
 
@@ -74,7 +74,7 @@ def energy_timeline(meals: DataFrame, workouts: DataFrame, weigh_ins: DataFrame)
         "weight_lb": weigh_ins,
     }
     stacked = union_all(rows.select(*DAY_KEY, name) for name, rows in values.items())
-    merged = (F.first(name, ignorenulls=True).alias(name) for name in values)
+    merged = (F.max(name).alias(name) for name in values)
     return with_net_calories(stacked.repartition("subject_id").groupBy(*DAY_KEY).agg(*merged))
 
 

@@ -25,9 +25,9 @@ def latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV export is well formed, has the needed headers and holds usable dates."""
-    files = exports.csv_exports(_files(spark, data_dir), *FEEDS)
+    files = exports.csv_exports(_files(spark, data_dir), *FEEDS).drop(*exports.EXPORT_AGE)
     times = with_parsed_time(exports.export_cells(files, FEEDS, ["time_text"]))
-    return exports.file_checks(times.drop(*exports.EXPORT_AGE)).drop("first_date", "last_date")
+    return exports.file_checks(times).drop("first_date", "last_date")
 
 
 def workout_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

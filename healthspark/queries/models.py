@@ -27,7 +27,7 @@ def pooled_weight_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def abnormal_lab_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of an abnormal result at each later lab visit, learnt from the earlier visits."""
     labs = read_table(spark, data_dir, LAB_RESULTS.name)
-    visits = lab_risk.lab_visits(labs, read_daily_tables(spark, data_dir))
+    visits = lab_risk.visit_features(labs, read_daily_tables(spark, data_dir))
     return lab_risk.train_and_score(visits, TEST_FROM, scratch_folder(spark, "model"))
 
 

@@ -29,33 +29,36 @@ def stream_lab_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily nutrition totals and their calorie warning, kept current as meals arrive."""
-    return _replayed(spark, data_dir, feeds.NUTRITION_STREAM).read(feeds.LIVE_NUTRITION)
+    return _live_table(spark, data_dir, feeds.LIVE_NUTRITION)
 
 
 def stream_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily activity totals, kept current from a feed that delivers some workouts twice."""
-    return _replayed(spark, data_dir, feeds.ACTIVITY_STREAM).read(feeds.LIVE_ACTIVITY)
+    return _live_table(spark, data_dir, feeds.LIVE_ACTIVITY)
 
 
 def stream_latest_weigh_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's latest weigh-in and its outlier warning, from weigh-ins that arrive in disorder."""
-    return _replayed(spark, data_dir, feeds.WEIGH_IN_STREAM).read(feeds.LIVE_WEIGH_INS)
+    return _live_table(spark, data_dir, feeds.LIVE_WEIGH_INS)
 
 
 def stream_net_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily energy balance, kept current from the meal and workout streams."""
-    return _replayed(spark, data_dir, feeds.ENERGY_STREAM).read(feeds.LIVE_ENERGY)
+    return _live_table(spark, data_dir, feeds.LIVE_ENERGY)
 
 
 def stream_weight_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's current weight and its last change, corrected as late weigh-ins arrive."""
-    store = _replayed(spark, data_dir, feeds.WEIGHT_STREAM)
-    return store.read(feeds.LIVE_WEIGHT).drop("newest_days")
+    return _live_table(spark, data_dir, feeds.LIVE_WEIGHT).drop("newest_days")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, invalid dates and late rows of each feed, by day of arrival."""
-    return _replayed(spark, data_dir, feeds.QUALITY_STREAM).read(feeds.FEED_QUALITY)
+    return _live_table(spark, data_dir, feeds.FEED_QUALITY)
+
+
+def _live_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _replayed(spark, data_dir, feeds.FEED_STREAMS[name]).read(name)
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, *stored: Table) -> TableStore:

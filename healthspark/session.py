@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch space, and running independent jobs side by side."""
+"""A session's shared scratch space, reusing rows, and running independent jobs side by side."""
 
 import tempfile
 import uuid
@@ -16,16 +16,6 @@ from healthspark.sources.filesystem import Folder
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "healthspark") -> SparkSession:
-    """The active session or a new one. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside one JVM."""
     master = spark.sparkContext.master

@@ -66,16 +66,20 @@ class Database:
         return self._spark.read.jdbc(self._url, query, properties=self._properties).first()
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database that the session names in ``spark.healthspark.jdbc.url``.
-
-    A local session that names none gets a new embedded Derby database in scratch space. Only
-    that session's own process can see it, which is why a cluster must name a real one.
-    """
+def configured_database(spark: SparkSession) -> Database:
+    """The database whose JDBC URL the session names in ``spark.healthspark.jdbc.url``."""
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
-    if not is_local(spark):
-        raise HealthSparkError(f"set {URL_SETTING} to a database that all executors can reach")
+    raise HealthSparkError(f"set {URL_SETTING} to a database that all executors can reach")
+
+
+def configured_or_embedded_database(spark: SparkSession) -> Database:
+    """The configured database, or for a local session without one a new one in scratch space.
+
+    That is an embedded Derby database, which only the session's own process can see.
+    """
+    if spark.conf.get(URL_SETTING, None) or not is_local(spark):
+        return configured_database(spark)
     folder = scratch_folder(spark, "database").removeprefix("file:")
     spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(spark, f"jdbc:derby:{folder}/health;create=true")

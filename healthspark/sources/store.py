@@ -7,7 +7,7 @@ the table as it was, and nothing is ever deleted. A table takes one writer at a
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from healthspark.schemas import require_columns
 from healthspark.sources.filesystem import Folder
 
 _COMMIT_FILE = "_commit.json"
-_BATCH_FOLDER = re.compile(r"(\d+)-(replace|append|upsert|alter|drop)(?:-(.+))?")
+_BATCH_FOLDER = re.compile(r"(\d+)-(create|replace|append|upsert|alter|drop)(?:-(.+))?")
 
 Audit = Callable[[str, DataFrame], None]
 
@@ -68,16 +68,12 @@ class TableStore:
         """The table as it is, or as it was before the batch with the label ``before``."""
         batches = self._live_batches(name, before)
         schema, key = self._shape(name, batches)
-        rows = self._scan(schema, *(b for b in batches if b.kind in ("replace", "append")))
-        changes = [
-            self._scan(schema, batch).withColumn("_batch", F.lit(batch.number))
-            for batch in batches
-            if batch.kind == "upsert"
-        ]
-        if not changes:
-            return rows
-        newest = last_per_key(union_all(changes), key, ["_batch"]) if changes[1:] else changes[0]
-        return upsert(rows, newest, key)
+        base = [batch for batch in batches if batch.kind in ("replace", "append")]
+        upserts = [batch for batch in batches if batch.kind == "upsert"]
+        if not upserts:
+            return self._scan(schema, *base)
+        changes = self._newest_rows(schema, key, upserts)
+        return upsert(self._scan(schema, *base), changes, key) if base else changes
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return it. Only a table with a key takes upserts."""
@@ -86,7 +82,7 @@ class TableStore:
     def create(self, name: str, schema: StructType, key: Sequence[str] = ()) -> None:
         """Create an empty table unless one of that name exists."""
         if not self.exists(name):
-            self._commit(name, "replace", schema, key)
+            self._commit(name, "create", schema, key)
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Add rows whose keys the table lacks. A label that was committed before is skipped."""
@@ -115,11 +111,13 @@ class TableStore:
         rows = self.read(name)
         self.replace(name, rows.orderBy(*key) if key else rows, key)
 
-    def superseded(self, name: str) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to remove."""
-        oldest_needed = self._since_last_reset(name)[:1]
-        unneeded = [b for b in self._batches(name) if oldest_needed and b < oldest_needed[0]]
-        return [f"{self.location}/{batch.path}" for batch in unneeded]
+    def superseded(self) -> Iterator[str]:
+        """The folders that new readers no longer need, for a retention job to remove."""
+        for name in self._folder.children():
+            oldest_needed = min((batch.number for batch in self._since_last_reset(name)), default=0)
+            for batch in self._batches(name):
+                if batch.number < oldest_needed:
+                    yield f"{self.location}/{batch.path}"
 
     def _add(self, name: str, kind: str, rows: DataFrame, label: str | None) -> None:
         if label and any(self._is_batch(batch, label) for batch in self._batches(name)):
@@ -155,7 +153,14 @@ class TableStore:
         return batch
 
     def _scan(self, schema: StructType, *batches: _Batch) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{b.path}" for b in batches))
+        folders = (f"{self.location}/{batch.path}" for batch in batches)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest_rows(self, schema: StructType, key: list[str], batches: list[_Batch]) -> DataFrame:
+        if len(batches) == 1:
+            return self._scan(schema, *batches)
+        numbered = (self._scan(schema, b).withColumn("_batch", F.lit(b.number)) for b in batches)
+        return last_per_key(union_all(numbered), key, ["_batch"]).select(schema.names)
 
     def _shape(self, name: str, batches: list[_Batch]) -> tuple[StructType, list[str]]:
         if not batches:
@@ -169,12 +174,12 @@ class TableStore:
         return [_Batch(int(m[1]), m[2], m[3], f"{name}/{m[0]}") for m in matches]
 
     def _since_last_reset(self, name: str, before: str | None = None) -> list[_Batch]:
-        """The committed batches from the last ``replace`` or ``drop`` on."""
+        """The committed batches from the last ``create``, ``replace`` or ``drop`` on."""
         earlier = takewhile(lambda b: not (before and self._is_batch(b, before)), self._batches(name))
         recent: list[_Batch] = []
         for batch in filter(self._is_committed, reversed(list(earlier))):
             recent.insert(0, batch)
-            if batch.kind in ("replace", "drop"):
+            if batch.kind in ("create", "replace", "drop"):
                 break
         return recent
 

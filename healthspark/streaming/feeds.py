@@ -75,12 +75,16 @@ def keep_energy(store: TableStore, meals: DataFrame, workouts: DataFrame) -> Sin
 
     The two streams are stacked and summed. A stream-to-stream join would have to keep every entry.
     """
-    sides = {
-        "calories_intake": clean_entries(meals, MEALS).withColumnRenamed("calories", "calories_intake"),
-        "calories_burned": clean_entries(workouts, WORKOUTS),
-    }
-    stacked = union_all(rows.select(*DAY_KEY, or_zero(name).alias(name)) for name, rows in sides.items())
-    days = stacked.groupBy(*DAY_KEY).agg(*(whole(F.sum(name), "bigint").alias(name) for name in sides))
+    intake = or_zero("calories").alias("calories_intake")
+    burn = or_zero("calories_burned").alias("calories_burned")
+    sides = [
+        clean_entries(meals, MEALS).select(*DAY_KEY, intake),
+        clean_entries(workouts, WORKOUTS).select(*DAY_KEY, burn),
+    ]
+    days = union_all(sides).groupBy(*DAY_KEY).agg(
+        whole(F.sum("calories_intake"), "bigint").alias("calories_intake"),
+        whole(F.sum("calories_burned"), "bigint").alias("calories_burned"),
+    )
     return _upsert_changes(with_net_calories(days), store, LIVE_ENERGY)
 
 
@@ -127,12 +131,15 @@ def keep_feed_quality(store: TableStore, *streams: DataFrame) -> Sinks:
     }
 
 
-NUTRITION_STREAM = StreamJob((MEALS.entries,), keep_nutrition)
-ACTIVITY_STREAM = StreamJob((WORKOUTS.entries,), keep_activity)
-WEIGH_IN_STREAM = StreamJob((WEIGH_INS.entries,), keep_weigh_ins)
-ENERGY_STREAM = StreamJob((MEALS.entries, WORKOUTS.entries), keep_energy)
-WEIGHT_STREAM = StreamJob((WEIGH_INS.entries,), keep_weight)
-QUALITY_STREAM = StreamJob(tuple(feed.entries for feed in FEEDS), keep_feed_quality)
+# The jobs, by the table that each keeps current.
+FEED_STREAMS = {
+    LIVE_NUTRITION: StreamJob((MEALS.entries,), keep_nutrition),
+    LIVE_ACTIVITY: StreamJob((WORKOUTS.entries,), keep_activity),
+    LIVE_WEIGH_INS: StreamJob((WEIGH_INS.entries,), keep_weigh_ins),
+    LIVE_ENERGY: StreamJob((MEALS.entries, WORKOUTS.entries), keep_energy),
+    LIVE_WEIGHT: StreamJob((WEIGH_INS.entries,), keep_weight),
+    FEED_QUALITY: StreamJob(tuple(feed.entries for feed in FEEDS), keep_feed_quality),
+}
 
 
 def _upsert_changes(

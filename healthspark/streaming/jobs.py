@@ -1,11 +1,12 @@
 """Starting, resuming and replaying stream jobs."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +18,14 @@ from healthspark.sources.tables import TableSource
 
 Sinks = dict[str, DataStreamWriter]
 
+# State is never evicted, because no entry is too late, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,10 +51,12 @@ class StreamJob:
             )
             for table in self.inputs
         ]
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{store.location}/_progress/{name}")
-            for name, sink in self.sinks(store, *streams).items()
-        ]
+        progress = f"{store.location}/_progress"
+        with _state_on_disk(store.spark):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=f"{progress}/{name}")
+                for name, sink in self.sinks(store, *streams).items()
+            ]
 
     def catch_up(self, landing: str, store: TableStore) -> None:
         """Process what has landed since the last time, then stop."""
@@ -83,6 +94,19 @@ def replay(
         job.catch_up(landing, store)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started inside the block the state settings that the session leaves open."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _with_wave(rows: DataFrame, waves: int) -> DataFrame:
     arrival = F.col("received_at" if "received_at" in rows.columns else "modified_at")
     fractions = [wave / waves for wave in range(waves)]
