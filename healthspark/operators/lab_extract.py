@@ -13,6 +13,7 @@ from healthspark.functions.lab_text import (
 )
 from healthspark.functions.text import contains_any, first_occurrence, starts_with_any, strip
 from healthspark.operators.rows import computed_once, spread, spread_if_small, union_all
+from healthspark.operators.skew import HotKeys
 from healthspark.schemas import LAB_DISPLAY_COLUMNS, LINE_KEY, REPORT_KEY
 
 # The vocabulary of a report: what names a panel, what marks a line as prose, and known units.
@@ -63,6 +64,7 @@ MIN_RESULT_LINE_LENGTH = 10
 MIN_TEST_NAME_LENGTH = 3
 
 PAGES_PER_BLOCK = 256
+_BLOCK_KEY = (*REPORT_KEY, "block")
 RESULT_COLUMNS = tuple(name for name in LAB_DISPLAY_COLUMNS if name not in ("notes", "lab_name"))
 
 
@@ -146,41 +148,30 @@ def placed_result_lines(
 ) -> DataFrame:
     """The result lines with their report's ``test_date`` and the nearest panel header above.
 
-    A report of any length is cut into blocks of pages, which are spread over the tasks. Headers
-    are filled down inside a block, and one summary row per block hands the last header on to the
-    blocks after it.
+    Pages are shuffled once, by report. The longest reports are cut into blocks of pages first:
+    headers are filled down inside a block, and one summary row per block hands the last header
+    on to the blocks after it. Without long reports, Spark drops that branch of the plan.
     """
-    block = [*REPORT_KEY, "block"]
-    block_no = F.greatest(F.floor(F.col("page_no") / pages_per_block), F.lit(0))
-    pages = pages.withColumn("block", block_no)
-    texts = spread(pages.select(*block, "page_no", "text").where(F.col("text") != ""), *block)
-
-    def lines_of(some_pages: DataFrame) -> DataFrame:
-        header = F.when(F.col("kind") == "header", F.struct("page_no", "line_no", "line"))
-        return classify_lines(report_lines(some_pages, "block"), rules).withColumn("header", header)
-
-    long_reports = texts.join(pages.where(F.col("block") > 0), list(REPORT_KEY), "left_semi")
-    report = Window.partitionBy(*REPORT_KEY)
-    earlier_blocks = report.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_starts = (
-        union_all([pages, lines_of(long_reports)])
-        .groupBy(*block)
-        .agg(F.max("modified_at").alias("modified_at"), F.max("header").alias("last_header"))
-        .select(
-            *block,
-            F.max("last_header").over(earlier_blocks).alias("inherited"),
-            F.max("modified_at").over(report).alias("modified_at"),
-        )
+    long_reports = HotKeys(pages.where(F.col("page_no") > pages_per_block), REPORT_KEY)
+    is_long = F.col("hot_rows").isNotNull()
+    block_no = F.when(is_long, F.floor(F.col("page_no") / pages_per_block)).otherwise(0)
+    pages = long_reports.mark(pages).withColumn("block", block_no)
+
+    block = Window.partitionBy(*_BLOCK_KEY)
+    modified_at = F.coalesce("report_modified_at", F.max("modified_at").over(block))
+    dated_pages = (
+        spread(pages, *_BLOCK_KEY)
+        .join(_across_blocks(pages.where(is_long), rules), list(_BLOCK_KEY), "left")
+        .withColumn("modified_at", modified_at)
         .withColumn("test_date", _test_date(F.col("modified_at")))
     )
 
-    lines_above = Window.partitionBy(*block).orderBy("page_no", "line_no")
-    nearest = F.coalesce(F.last("header", ignorenulls=True).over(lines_above), "inherited")
+    lines = report_lines(dated_pages, "block", "modified_at", "test_date", "inherited_header")
+    above = F.last(_header(), ignorenulls=True).over(block.orderBy("page_no", "line_no"))
     placed = (
-        lines_of(texts)
+        classify_lines(lines, rules)
         .where(F.col("kind").isin("header", "result"))
-        .join(block_starts.hint("merge"), block)
-        .withColumn("header", nearest)
+        .withColumn("header", F.coalesce(above, "inherited_header"))
     )
     return _results(
         placed,
@@ -233,6 +224,27 @@ def bare_results(pages: DataFrame) -> DataFrame:
     )
 
 
+def _across_blocks(pages: DataFrame, rules: ReportRules) -> DataFrame:
+    """For each block, the last header before it and its whole report's modification time."""
+    headers = classify_lines(report_lines(pages, "block"), rules).withColumn("header", _header())
+    report = Window.partitionBy(*REPORT_KEY)
+    earlier_blocks = report.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all([pages, headers])
+        .groupBy(*_BLOCK_KEY)
+        .agg(F.max("modified_at").alias("modified_at"), F.max("header").alias("header"))
+        .select(
+            *_BLOCK_KEY,
+            F.max("header").over(earlier_blocks).alias("inherited_header"),
+            F.max("modified_at").over(report).alias("report_modified_at"),
+        )
+    )
+
+
+def _header() -> Column:
+    return F.when(F.col("kind") == "header", F.struct("page_no", "line_no", "line"))
+
+
 def _test_date(modified_at: Column) -> Column:
     return F.coalesce(date_in_file_name(F.col("path")), F.to_date(modified_at))
 

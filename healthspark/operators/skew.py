@@ -12,6 +12,27 @@ MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 4096
 
 
+class HotKeys:
+    """The heaviest keys of ``rows`` among those with ``more_than`` so many rows.
+
+    They are held as hashes, so the broadcast is at most ``MAX_HOT_KEYS`` rows of 16 bytes.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], more_than: int = 0):
+        self._hash = F.xxhash64(*key)
+        self._sizes = F.broadcast(
+            rows.groupBy(self._hash.alias("_key_hash"))
+            .agg(F.count("*").alias("hot_rows"))
+            .where(F.col("hot_rows") > more_than)
+            .orderBy(F.desc("hot_rows"), "_key_hash")
+            .limit(MAX_HOT_KEYS)
+        )
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``hot_rows``: the size of each row's key if it is hot, else null."""
+        return rows.join(self._sizes, self._hash == F.col("_key_hash"), "left").drop("_key_hash")
+
+
 class Shards:
     """Splits the heaviest keys of ``rows`` into shards of about ``rows_per_shard`` rows.
 
@@ -21,33 +42,20 @@ class Shards:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_shard: int):
-        self._key = list(key)
-        size = F.col("count")
-        shard_count = F.least(F.ceil(size / rows_per_shard), F.lit(MAX_SHARDS)).cast("int")
-        self._hot_keys = F.broadcast(
-            rows.groupBy(F.xxhash64(*key).alias("_key_hash"))
-            .count()
-            .where(size > rows_per_shard)
-            .orderBy(size.desc(), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-            .select("_key_hash", shard_count.alias("_shards"))
-        )
+        self._hot_keys = HotKeys(rows, key, more_than=rows_per_shard)
+        wanted = F.ceil(F.coalesce("hot_rows", F.lit(1)) / rows_per_shard)
+        self._count = F.least(wanted, F.lit(MAX_SHARDS)).cast("int")
 
     def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Put each row in one of its key's shards, the same one whenever it is recomputed."""
-        return self._with_shard(rows, F.pmod(F.hash(spread_by), self._shard_count()))
+        return self._with_shard(rows, F.pmod(F.hash(spread_by), self._count))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row into every shard of its key."""
-        return self._with_shard(rows, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        return self._with_shard(rows, F.explode(F.sequence(F.lit(0), self._count - 1)))
 
     def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        sized = rows.join(self._hot_keys, F.xxhash64(*self._key) == F.col("_key_hash"), "left")
-        return sized.withColumn("shard", shard).drop("_key_hash", "_shards")
-
-    @staticmethod
-    def _shard_count() -> Column:
-        return F.coalesce("_shards", F.lit(1))
+        return self._hot_keys.mark(rows).withColumn("shard", shard).drop("hot_rows")
 
 
 def number_rows(
@@ -65,5 +73,5 @@ def number_rows(
     )
     rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy("_run")) - F.col("count")
     offsets = runs.groupBy(*run).count().select(*run, rows_before.alias("_offset"))
-    place_in_run = F.row_number().over(Window.partitionBy(*run).orderBy(*order_by))
-    return runs.join(offsets, run).select(*rows.columns, (place_in_run + F.col("_offset")).alias(name))
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy(*run).orderBy(*order_by))
+    return runs.join(offsets, run).select(*rows.columns, place.alias(name))

@@ -1,13 +1,15 @@
 """Building small tables, and comparing results with what is expected."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from healthspark.schemas import TABLES, Table
@@ -15,6 +17,25 @@ from healthspark.schemas import TABLES, Table
 Rows = Iterable[Mapping[str, object]]
 
 
+def start_session(warehouse: Path) -> SparkSession:
+    """A small session, in a zone with daylight saving so that any dependence on it shows."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.default.parallelism", "4")
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.warehouse.dir", str(warehouse))
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_rows(table: Table, rows: Rows) -> pa.Table:
     """Rows in a table's declared shape; columns that a row leaves out are null."""
     rows = list(rows)
@@ -36,6 +57,24 @@ def write_data_folder(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable) -> list:
+    """A column function's result for each value, in order."""
+    rows = spark.createDataFrame(pa.table({"value": list(values)}))
+    return rows.select(function(rows.value)).toArrow()[0].to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan before any adaptive changes, in which a reused exchange shows once."""
+    settings = rows.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", False)
+    try:
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.select("*").explain()
+    finally:
+        settings.unset("spark.sql.adaptive.enabled")
+    return "\n".join(line for line in printed.getvalue().splitlines() if "Reused" not in line)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
