@@ -1,4 +1,4 @@
-"""Diet patterns: k-means on the share of each subject's energy from fat, carbohydrate and protein."""
+"""Diet patterns: k-means on the shares of energy from fat, carbohydrate and protein."""
 
 import logging
 from collections.abc import Sequence

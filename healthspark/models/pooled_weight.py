@@ -1,4 +1,4 @@
-"""One population model of day-to-day weight change from that day's and the day before's calories."""
+"""One population model of day-to-day weight change from both days' net calories."""
 
 from datetime import date
 from fractions import Fraction
@@ -99,7 +99,7 @@ def weight_examples(timeline: DataFrame) -> DataFrame:
 
 
 def train_and_evaluate(timeline: DataFrame, test_from: date, model_folder: str) -> DataFrame:
-    """Fit on the dates before ``test_from``, save the model, and score the rest with the saved one."""
+    """Fit on the dates before ``test_from``, save the model, and test that on the rest."""
     spark, examples = timeline.sparkSession, weight_examples(timeline)
     PooledWeightModel.fit(examples.where(F.col("date") < test_from)).save(spark, model_folder)
     saved = PooledWeightModel.load(spark, model_folder)

@@ -1,4 +1,4 @@
-"""Each subject's line of weight change on net calories, fitted so that wild weigh-ins count less."""
+"""Each subject's line of weight change on net calories, in which wild weigh-ins count less."""
 
 import sys
 

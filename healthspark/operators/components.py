@@ -6,7 +6,7 @@ rewritten between the survivors, and this repeats under a fresh ranking until no
 The graph never grows, and the expected number of passes is logarithmic even for long chains.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +19,29 @@ def label_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFra
 
     ``edges`` has the columns ``a`` and ``b``, and their direction does not matter.
     """
+    passes: list[DataFrame] = []
+    while not (edges := materialize(edges.where(F.col("a") != F.col("b")).distinct())).isEmpty():
+        passes.append(_merges(edges, seed=len(passes)))
+        edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
     labelled = nodes.withColumn("component", F.col(column))
-    for seed in count():
-        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
-            return labelled
-        merges = _merges(edges, seed)
-        labelled = _renamed(labelled, "component", merges)
-        edges = _renamed(_renamed(edges, "a", merges), "b", merges)
+    if not passes:
+        return labelled
+    # Composed from the last and smallest pass back, so that all nodes are joined only once.
+    survivors = reduce(lambda later, merges: _renamed(merges, "into", later), reversed(passes))
+    return _renamed(labelled, "component", survivors)
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the best-ranked among itself and its neighbours."""
     a, b = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("_node"), F.least(a, b).alias("best"))
-        .groupBy("_node")
-        .agg(F.min("best")["node"].alias("_into"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
+        .groupBy("node")
+        .agg(F.min("best")["node"].alias("into"))
     )
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges.withColumnRenamed("_node", column), column, "left")
-    return merged.withColumn(column, F.coalesce("_into", column)).drop("_into")
+    new_names = merges.select(F.col("node").alias(column), F.col("into").alias("_new_name"))
+    merged = rows.join(new_names, column, "left")
+    return merged.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

@@ -74,9 +74,9 @@ def period_summaries(timeline: DataFrame) -> DataFrame:
 def energy_balance_intervals(timeline: DataFrame) -> DataFrame:
     """Calories eaten and burned from the day after one weigh-in up to and including the next."""
     by_date = Window.partitionBy("subject_id").orderBy("date")
-    earlier_weigh_ins = F.count("weight_lb").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = by_date.rowsBetween(Window.unboundedPreceding, -1)
     intervals = (
-        timeline.withColumn("interval_no", earlier_weigh_ins)
+        timeline.withColumn("interval_no", F.count("weight_lb").over(earlier_days))
         .groupBy("subject_id", "interval_no")
         .agg(
             F.max("date").alias("date"),

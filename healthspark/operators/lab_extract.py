@@ -12,7 +12,7 @@ from healthspark.functions.lab_text import (
     result_parts,
 )
 from healthspark.functions.text import contains_any, first_occurrence, starts_with_any, strip
-from healthspark.operators.rows import computed_once, spread, spread_if_small, union_all
+from healthspark.operators.rows import computed_once, spread, union_all
 from healthspark.operators.skew import HotKeys
 from healthspark.schemas import LAB_DISPLAY_COLUMNS, LINE_KEY, REPORT_KEY
 
@@ -140,7 +140,7 @@ def classify_lines(lines: DataFrame, rules: ReportRules = DEFAULT_RULES) -> Data
 
 def result_lines(pages: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The result lines, as ``test_info`` left and ``ref_info`` right of the range marker."""
-    return _results(classify_lines(report_lines(spread_if_small(pages)), rules))
+    return _results(classify_lines(report_lines(pages), rules))
 
 
 def placed_result_lines(

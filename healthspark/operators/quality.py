@@ -14,6 +14,8 @@ from healthspark.operators.rows import union_all, union_labelled
 from healthspark.operators.skew import number_rows
 from healthspark.schemas import DAY_KEY, LAB_RESULTS, NUTRITION_DAILY, REPORT_KEY
 
+POUNDS_PER_KILOGRAM = 2.20462
+
 
 def feed_profile(parsed: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, repeats, invalid dates and date range per source and subject.
@@ -71,6 +73,15 @@ def body_outliers(days: DataFrame, bounds: Mapping[str, Bounds] = BODY_BOUNDS) -
     return days.select(*DAY_KEY, F.inline(F.array(*checks))).where(F.col("side").isNotNull())
 
 
+def kilogram_weigh_ins(days: DataFrame, tolerance: float = 0.15) -> DataFrame:
+    """Days whose weight is near the subject's median only when it is read as kilograms."""
+    usual = F.median("weight_lb").over(Window.partitionBy("subject_id"))
+    converted = F.col("weight_lb") * POUNDS_PER_KILOGRAM
+    return days.select(
+        *DAY_KEY, "weight_lb", usual.alias("median_lb"), converted.alias("converted_lb")
+    ).where(F.abs(F.col("converted_lb") - F.col("median_lb")) < tolerance * F.col("median_lb"))
+
+
 def calorie_anomalies(nutrition: DataFrame, bounds: Bounds = CALORIE_BOUNDS) -> DataFrame:
     """The days with implausible intake, beside the subject's number of such days and of all."""
     subject = Window.partitionBy("subject_id")

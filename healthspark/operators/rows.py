@@ -44,10 +44,10 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal out an input whose scan would leave cores idle, before costly parsing.
+    """Deal out rows read from a table so small that its scan would leave cores idle.
 
-    Text compresses so well that minutes of work can fit in one file split. An input of unknown
-    size, or one that is large enough to occupy every core, is not shuffled.
+    Text compresses so well that minutes of parsing can fit in one file split. A table that is
+    large enough to occupy every core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from healthspark.functions.numbers import display_number
 from healthspark.functions.timestamps import day_text
+from healthspark.operators.rows import union_labelled
 from healthspark.operators.timeline import TIMELINE_VALUES, with_fat_mass
 from healthspark.schemas import SUBJECT_KEY
 
@@ -70,6 +71,24 @@ def summary_tiles(summary: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFr
     )
 
 
+def captions(
+    trend: DataFrame, correlation: DataFrame, lab_summary: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """The figures that are printed beside the charts, as text. An undefined figure has no row."""
+
+    def caption(rows: DataFrame, figure: str, text: Column) -> DataFrame:
+        return rows.where(F.col(figure).isNotNull()).select(*by, text.alias("shown"))
+
+    verdict = F.concat_ws(" ", display_number(F.col("r"), 3), "strength", "direction")
+    rate = F.concat(display_number(F.col("abnormal_rate"), 1), F.lit("%"))
+    texts = {
+        "r_squared": caption(trend, "r_squared", display_number(F.col("r_squared"), 3)),
+        "correlation": caption(correlation, "r", verdict),
+        "abnormal_rate": caption(lab_summary, "abnormal_rate", rate),
+    }
+    return union_labelled(texts, "figure").select(*by, "figure", "shown")
+
+
 def metric_series(
     days: DataFrame, by: Sequence[str] = SUBJECT_KEY, metrics: Sequence[str] = CHART_METRICS
 ) -> DataFrame:
@@ -93,7 +112,9 @@ def day_table(days: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFrame:
     return numbered.select(*by, "row_no", day_text(F.col("date")).alias("date"), *TABLE_VALUES)
 
 
-def preview(days: DataFrame, by: Sequence[str] = SUBJECT_KEY, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview(
+    days: DataFrame, by: Sequence[str] = SUBJECT_KEY, rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """The first rows of ``day_table``."""
     return day_table(days, by).where(F.col("row_no") <= rows)
 

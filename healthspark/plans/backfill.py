@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthspark.operators.daily import export_days
-from healthspark.operators.rows import last_per_key
-from healthspark.schemas import DAY_KEY, EXPORT_KEY, Feed
+from healthspark.operators.entries import with_parsed_time
+from healthspark.operators.rows import last_per_key, union_labelled
+from healthspark.schemas import DAY_KEY, EXPORT_KEY, FEEDS, Feed
 from healthspark.session import cached
 from healthspark.sources import exports
 from healthspark.sources.store import TableStore
+from healthspark.sources.tables import DailyTables
 
 
 def newest_file_days(entries: DataFrame, feed: Feed) -> DataFrame:
@@ -21,6 +23,33 @@ def newest_file_days(entries: DataFrame, feed: Feed) -> DataFrame:
     return last_per_key(per_file, DAY_KEY, exports.EXPORT_AGE, F.count("*").alias("versions"))
 
 
+def missed_days(files: DataFrame, daily: DailyTables) -> DataFrame:
+    """Per folder, the days that only a backfill would add.
+
+    They are in a usable older export, but neither stored nor in a usable newest one.
+    """
+    files = exports.csv_exports(files, *FEEDS)
+    records = with_parsed_time(exports.export_cells(files, FEEDS, ["time_text"]))
+    age = F.struct(*exports.EXPORT_AGE)
+    folder_day = [*exports.FOLDER_KEY, "date"]
+    stored = union_labelled({feed.source: rows for feed, rows in zip(FEEDS, daily)}, "source")
+    newest = files.groupBy(*exports.FOLDER_KEY).agg(F.max(age).alias("newest_file"))
+    return (
+        records.where(exports.is_loadable())
+        .groupBy(*folder_day)
+        .agg(F.max(age).alias("last_file_with_day"))
+        .join(stored, folder_day, "left_anti")
+        .join(newest, list(exports.FOLDER_KEY))
+        .where(F.col("last_file_with_day") < F.col("newest_file"))
+        .groupBy(*exports.FOLDER_KEY)
+        .agg(
+            F.count("*").alias("missed_days"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+
+
 def backfill(files: DataFrame, feed: Feed, store: TableStore) -> DataFrame:
     """Write and return the days that loading after every file would have left.
 

@@ -52,4 +52,5 @@ def describe_store(store: TableStore) -> DataFrame:
         size = rows.agg(F.count("*").alias("row_count"))
         return size.select(F.inline(F.array(*columns)), "row_count")
 
-    return union_labelled({name: describe(store.read(name)) for name in store.names()}, "table_name")
+    descriptions = {name: describe(store.read(name)) for name in store.names()}
+    return union_labelled(descriptions, "table_name")

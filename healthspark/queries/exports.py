@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.operators.entries import with_parsed_time
-from healthspark.plans.backfill import backfill
+from healthspark.operators.rows import spread_if_small
+from healthspark.plans.backfill import backfill, missed_days
 from healthspark.queries.workspace import scratch_store
 from healthspark.schemas import DAY_KEY, EXPORT_FILES, FEEDS, MACRONUTRIENTS, MEALS, WORKOUTS
 from healthspark.session import scratch_folder
 from healthspark.sources import exports
-from healthspark.sources.inbox import FolderInbox
-from healthspark.sources.tables import read_table
+from healthspark.sources.inbox import FolderInbox, open_inbox
+from healthspark.sources.tables import read_daily_tables, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV export is well formed, has the needed headers and holds usable dates."""
     files = exports.csv_exports(_files(spark, data_dir), *FEEDS).drop(*exports.EXPORT_AGE)
-    times = with_parsed_time(exports.export_cells(files, FEEDS, ["time_text"]))
+    times = with_parsed_time(exports.export_cells(spread_if_small(files), FEEDS, ["time_text"]))
     return exports.file_checks(times).drop("first_date", "last_date")
 
 
@@ -48,9 +49,15 @@ def workout_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily nutrition rebuilt from all meal exports; the newest file that holds a day wins."""
-    days = backfill(_files(spark, data_dir), MEALS, scratch_store(spark))
+    files = open_inbox(spark, data_dir).all_exports(MEALS)
+    days = backfill(files, MEALS, scratch_store(spark))
     return days.select(*DAY_KEY, "file_id", "versions", *MACRONUTRIENTS, "meal_count")
 
 
+def missed_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that loading only the newest export leaves out, which shows who needs a backfill."""
+    return missed_days(spread_if_small(_files(spark, data_dir)), read_daily_tables(spark, data_dir))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_FILES.name)

@@ -106,8 +106,14 @@ def body_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.body_outliers(daily.body_days(weigh_ins, measurements=list(BODY_BOUNDS)))
 
 
+def kilogram_weigh_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh-ins about to be loaded as pounds that were most likely measured in kilograms."""
+    weigh_ins = _clean(spark, data_dir, WEIGH_INS)
+    return quality.kilogram_weigh_ins(daily.body_days(weigh_ins, measurements=["weight_lb"]))
+
+
 def daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days loading the feeds would insert, update or leave alone, per table and subject."""
+    """The days that loading the feeds would insert, update or leave, per table and subject."""
     parsed = _parsed_feeds(spark, data_dir)
     batches = {feed.target.name: validly_dated(parsed[feed.source]) for feed in FEEDS}
     return upsert_counts(

@@ -13,7 +13,7 @@ from healthspark.sources.tables import read_daily_tables, read_table
 
 
 def robust_weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's line of weight change on net calories, which wild weigh-ins cannot dominate."""
+    """Each subject's line of weight change on net calories, resistant to wild weigh-ins."""
     timeline = daily_timeline(read_daily_tables(spark, data_dir))
     return robust_trend.robust_weight_trend(weight_changes(timeline))
 

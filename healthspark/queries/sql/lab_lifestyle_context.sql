@@ -1,6 +1,7 @@
 WITH numeric_results AS (
     SELECT subject_id, test_date, test_name, result_value,
-        lag(result_value) OVER (PARTITION BY subject_id, test_name ORDER BY test_date) previous_value
+        lag(result_value) OVER (PARTITION BY subject_id, test_name ORDER BY test_date)
+            AS previous_value
     FROM lab_results
     WHERE result_value IS NOT NULL
 ), visits AS (

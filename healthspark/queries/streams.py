@@ -38,7 +38,7 @@ def stream_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_weigh_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's latest weigh-in and its outlier warning, from weigh-ins that arrive in disorder."""
+    """Each day's latest weigh-in and its outlier warning, whatever the order of arrival."""
     return _live_table(spark, data_dir, feeds.LIVE_WEIGH_INS)
 
 

@@ -33,6 +33,13 @@ def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.metric_series(_last_days(spark, data_dir, 90))
 
 
+def calories_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake, burn and net calories over each subject's whole history, one row per figure."""
+    days = daily_timeline(spark, data_dir)
+    series = summaries.metric_series(days, metrics=summaries.CALORIE_METRICS)
+    return series.withColumnsRenamed({"metric": "calorie_type", "value": "calories"})
+
+
 def body_mass_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI band, fat mass and its stack on muscle mass for every stored weigh-in day."""
     return weight.body_mass_bands(read_table(spark, data_dir, BODY_COMPOSITION.name))

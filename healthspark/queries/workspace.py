@@ -1,4 +1,4 @@
-"""What the queries share: scratch stores, and the fixed dates that make their results repeatable."""
+"""What the queries share: scratch stores, and fixed dates that make their results repeatable."""
 
 from datetime import date, datetime
 

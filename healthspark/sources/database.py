@@ -33,9 +33,10 @@ class Database:
     def publish(self, name: str, rows: DataFrame) -> None:
         """Make the database table hold exactly these rows, creating it if absent.
 
-        An existing table is emptied rather than dropped, which keeps its indexes and grants.
-        Each partition commits on its own, so one whose executor is lost just after the commit
-        is inserted again. The row count shows that, and the table is then published anew.
+        Where the database allows, an existing table is emptied rather than dropped, which keeps
+        its indexes and grants. Each partition commits on its own. Readers thus see the table
+        fill, and a partition whose executor is lost just after its commit is inserted again.
+        The row count shows that, and the table is then published anew.
         """
         expected = rows.count()
         writer = rows.repartition(self._connections, *TABLES[name].key).write

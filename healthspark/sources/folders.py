@@ -42,7 +42,8 @@ def list_subject_files(spark: SparkSession, root: str, sources: Sequence[str]) -
     def list_folders(batches: Batches) -> Batches:
         files = _open_location(location)
         for batch in batches:
-            selectors = (fs.FileSelector(p, allow_not_found=True) for p in batch["path"].to_pylist())
+            folders = batch["path"].to_pylist()
+            selectors = (fs.FileSelector(folder, allow_not_found=True) for folder in folders)
             found = [info for selector in selectors for info in files.get_file_info(selector)]
             yield pa.record_batch(
                 {

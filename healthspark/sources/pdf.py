@@ -104,7 +104,8 @@ def _mapped_font(cmap: bytes, width: int) -> Font:
     for kind, section in re.findall(rb"beginbf(char|range)(.*?)endbf", cmap, re.S):
         codes = _HEX + (_HEX if kind == b"range" else b"()")
         for first, last, targets in re.findall(codes + rb"\s*(<\w+>|\[[^\]]*\])", section):
-            listed = [bytes.fromhex(t.decode()).decode("utf-16-be") for t in re.findall(_HEX, targets)]
+            encoded = (bytes.fromhex(digits.decode()) for digits in re.findall(_HEX, targets))
+            listed = [target.decode("utf-16-be") for target in encoded]
             for n, code in enumerate(range(int(first, 16), int(last or first, 16) + 1)):
                 texts[code] = listed[n] if n < len(listed) else chr(ord(listed[0]) + n)
     return lambda codes: "".join(

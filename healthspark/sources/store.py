@@ -120,7 +120,7 @@ class TableStore:
                     yield f"{self.location}/{batch.path}"
 
     def _add(self, name: str, kind: str, rows: DataFrame, label: str | None) -> None:
-        if label and any(self._is_batch(batch, label) for batch in self._batches(name)):
+        if any(self._is_batch(batch, label) for batch in self._batches(name)):
             return
         batches = self._live_batches(name)
         schema, key = self._shape(name, batches)
@@ -175,7 +175,7 @@ class TableStore:
 
     def _since_last_reset(self, name: str, before: str | None = None) -> list[_Batch]:
         """The committed batches from the last ``create``, ``replace`` or ``drop`` on."""
-        earlier = takewhile(lambda b: not (before and self._is_batch(b, before)), self._batches(name))
+        earlier = takewhile(lambda batch: not self._is_batch(batch, before), self._batches(name))
         recent: list[_Batch] = []
         for batch in filter(self._is_committed, reversed(list(earlier))):
             recent.insert(0, batch)
@@ -186,8 +186,8 @@ class TableStore:
     def _live_batches(self, name: str, before: str | None = None) -> list[_Batch]:
         return [batch for batch in self._since_last_reset(name, before) if batch.kind != "drop"]
 
-    def _is_batch(self, batch: _Batch, label: str) -> bool:
-        return batch.label == label and self._is_committed(batch)
+    def _is_batch(self, batch: _Batch, label: str | None) -> bool:
+        return label is not None and batch.label == label and self._is_committed(batch)
 
     def _is_committed(self, batch: _Batch) -> bool:
         return self._folder.exists(f"{batch.path}/{_COMMIT_FILE}")

@@ -21,7 +21,8 @@ class DataFolder:
         self.location = location
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(f"{self.location}/{name}.parquet")
+        reader = self.spark.read.schema(TABLES[name].schema)
+        return reader.parquet(f"{self.location}/{name}.parquet")
 
 
 class DailyTables(NamedTuple):

@@ -109,7 +109,7 @@ def keep_weight(store: TableStore, weigh_ins: DataFrame) -> Sinks:
 
 
 def keep_feed_quality(store: TableStore, *streams: DataFrame) -> Sinks:
-    """Volume, invalid dates and lateness per feed and day of arrival; invalid rows are set aside."""
+    """Volume, invalid dates and lateness per feed and arrival day; invalid rows are set aside."""
     parsed = {feed.source: with_parsed_time(rows) for feed, rows in zip(FEEDS, streams)}
     entries = union_labelled(parsed, "source")
     delay = F.datediff("received_date", "date")

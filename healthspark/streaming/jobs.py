@@ -1,5 +1,6 @@
 """Starting, resuming and replaying stream jobs."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class StreamJob:
             for table in self.inputs
         ]
         progress = f"{store.location}/_progress"
-        with _state_on_disk(store.spark):
+        with _STARTING, _state_on_disk(store.spark):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{progress}/{name}")
                 for name, sink in self.sinks(store, *streams).items()

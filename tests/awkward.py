@@ -69,6 +69,7 @@ NUMBER_TEXTS = {
     **dict.fromkeys([".", "e5", "1e", "1e999", "\t5", "5\n", "٣", None]),
 }
 AMOUNTS = [None, NAN, INFINITY, -INFINITY, 0.0, -0.5, 2.5, 3.0, 25.0, 140.0, 300.0, 412.25, 3e9]
+WEIGHTS = [None, 179.1, 180.4, 181.3, 182.0, 1818.5]
 LABELS = [None, "", "Lunch", "lunch", "Lunch ", "Tea, late", 'The "big" one', "夜食", "ｚ", "🙂"]
 NOTES = [None, "", "a, b", 'said "fine"', "two\nlines", "two\r\n\r\nlines", " ", "é" * 6000]
 
@@ -96,8 +97,9 @@ RANGE_TEXTS = [
     *("NEGATIVE", "", "-3--1", "1.-2.", "r" * 501),
 ]
 REPORT_NAMES = [
-    *("labs_3_1_2025.pdf", "labs_03_01_25_copy.pdf", "_3_1_2025.pdf", "x_3_4_50.pdf", "x_1_1_0.pdf"),
-    *("x_2_30_2025.pdf", "x_3_1_10000.pdf", "x_3_1_100.pdf", "x_3_1_2025 (1).pdf", "x_3_1_25.5.pdf"),
+    *("labs_3_1_2025.pdf", "labs_03_01_25_copy.pdf", "_3_1_2025.pdf", "x_3_4_50.pdf"),
+    *("x_1_1_0.pdf", "x_2_30_2025.pdf", "x_3_1_10000.pdf", "x_3_1_100.pdf"),
+    *("x_3_1_2025 (1).pdf", "x_3_1_25.5.pdf"),
     *("x_3_+1_2025.pdf", "a_3_2_2025/scan.pdf", "x_3_2_2025.PDF", "x_3_2_2025", "🙂.pdf", "ｚ.pdf"),
 ]
 MOMENTS = [datetime(2025, 3, day, hour, 30) for day in (1, 2, 9, 20) for hour in (2, 23)]
@@ -136,7 +138,15 @@ def _entries(pick: random.Random, feed: Feed) -> list[dict]:
         sender = {"subject_id": pick.choice(SUBJECTS), "received_at": pick.choice(MOMENTS)}
         rows += [{"entry_id": entry_id, **sender, **row}] * pick.choice([1, 1, 1, 2, 3])
     undated = {"entry_id": 1000, "subject_id": 10, "received_at": datetime(2025, 6, 1)}
-    return [*rows, undated]
+    return [*rows, undated, *(_one_day_in_kilograms() if feed is schemas.WEIGH_INS else [])]
+
+
+def _one_day_in_kilograms() -> list[dict]:
+    sender = {"subject_id": 11, "received_at": datetime(2025, 3, 4)}
+    return [
+        {"entry_id": 2000 + day, **sender, "time_text": f"3/{day}/2025", "weight_lb": weight}
+        for day, weight in enumerate([180.0, 82.0, 181.0], start=1)
+    ]
 
 
 def _csv(pick: random.Random, feed: Feed) -> str:
@@ -145,7 +155,8 @@ def _csv(pick: random.Random, feed: Feed) -> str:
         needs_quotes = any(character in cell for character in ",\n") or pick.random() < 0.1
         return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell
 
-    columns = [*feed.headers.items(), ("note", feed.note_header), ("note", "Calories"), ("note", "")]
+    extras = [("note", header) for header in (feed.note_header, "Calories", "")]
+    columns = [*feed.headers.items(), *extras]
     pick.shuffle(columns)
     if pick.random() < 0.15:
         columns = columns[2:]
@@ -156,7 +167,8 @@ def _csv(pick: random.Random, feed: Feed) -> str:
     ending = pick.choice(["\n", "\r\n"])
     text = ending.join(",".join(map(printed, record)) for record in records)
     damage = pick.choice([""] * 8 + [ending] * 8 + ['\n"open, ""quote', "\n" + "," * len(columns)])
-    return pick.choice(["", "", BOM, ending, BOM + ending]) + pick.choice([text + damage] * 12 + [""])
+    start = pick.choice(["", "", BOM, ending, BOM + ending])
+    return start + pick.choice([text + damage] * 12 + [""])
 
 
 def _exports(pick: random.Random) -> list[dict]:
@@ -185,7 +197,8 @@ def _page(pick: random.Random) -> str:
         return pick.choice([result] * 7 + [pick.choice(OTHER_LINES)] * 3 + HEADER_LINES[:1])
 
     lines = [line() for _ in range(pick.choice([0, 2, 9]))]
-    return pick.choice(["\n", "\r\n"]).join(lines + pick.sample(HEADER_LINES, pick.choice([0, 0, 1])))
+    ending = pick.choice(["\n", "\r\n"])
+    return ending.join(lines + pick.sample(HEADER_LINES, pick.choice([0, 0, 1])))
 
 
 def _reports(pick: random.Random) -> list[dict]:
@@ -199,10 +212,13 @@ def _reports(pick: random.Random) -> list[dict]:
 def _report_files(pick: random.Random) -> list[dict]:
     def content() -> bytes | None:
         text = "\f".join(_page(pick) for _ in range(4)).encode()
-        broken = [None, b"", text + b"\xff", b"\xed\xa0\x80" + text, b"\xc0\xaf", text + b"\xe2\x82"]
-        return pick.choice([text] * 18 + broken)
+        not_utf8 = [text + b"\xff", b"\xed\xa0\x80" + text, b"\xc0\xaf", text + b"\xe2\x82"]
+        return pick.choice([text] * 18 + [None, b"", *not_utf8])
 
-    return [{**r, "modified_at": pick.choice(MOMENTS), "content": content()} for r in _reports(pick)]
+    return [
+        {**report, "modified_at": pick.choice(MOMENTS), "content": content()}
+        for report in _reports(pick)
+    ]
 
 
 def _report_pages(pick: random.Random) -> list[dict]:
@@ -221,7 +237,7 @@ def _report_pages(pick: random.Random) -> list[dict]:
 def _days(pick: random.Random, table: Table) -> list[dict]:
     def value(name: str, subject: int) -> float | int | None:
         if name == "weight_lb":
-            return 180.0 if subject == 2 else pick.choice([None, 179.1, 180.4, 181.3, 182.0, 1818.5])
+            return 180.0 if subject == 2 else pick.choice(WEIGHTS)
         if table.schema[name].dataType == schemas.INT:
             return None if subject == 3 else pick.choice([None, 0, 499, 500, 1801, 5000, 5001])
         return pick.choice([None, 0.0, -0.04, 18.5, 20.15, 24.95, 25.0, 30.0])
@@ -237,7 +253,7 @@ def _days(pick: random.Random, table: Table) -> list[dict]:
 
 def _lab_results(pick: random.Random) -> list[dict]:
     dates = [date(1950, 3, 4), *STORED_DATES[9::8], date(2025, 3, 2), date(2026, 1, 1)]
-    keys = {(pick.choice(SUBJECTS), pick.choice(dates), pick.choice(TEST_NAMES)) for _ in range(400)}
+    keys = {tuple(map(pick.choice, (SUBJECTS, dates, TEST_NAMES))) for _ in range(400)}
     return [
         {
             "id": 3 * number,

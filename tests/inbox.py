@@ -40,7 +40,9 @@ def with_all_headers(feed: Feed, records: str) -> str:
     return ",".join([header, *absent]) + "\n" + rest
 
 
-def drop_file(root: Path, source: str, subject: int, name: str, content: str | bytes, day: int = 10):
+def drop_file(
+    root: Path, source: str, subject: int, name: str, content: str | bytes, day: int = 10
+) -> None:
     path = root / source / f"subject_id={subject}" / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)

@@ -21,6 +21,7 @@ def start_session(warehouse: Path) -> SparkSession:
     """A small session, in a zone with daylight saving so that any dependence on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.default.parallelism", "4")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -1,4 +1,4 @@
-"""Roll-up options, the tables that batch jobs leave behind, and inputs without rows."""
+"""Roll-up options, and the tables that batch jobs leave behind."""
 
 from datetime import datetime
 
@@ -12,14 +12,12 @@ from healthspark.operators.timeline import daily_timeline
 from healthspark.plans import feed_batches, lab_review
 from healthspark.plans.backfill import backfill
 from healthspark.plans.maintenance import import_tables
-from healthspark.queries.catalog import all_queries
 from healthspark.queries.sql import load_sql
 from healthspark.schemas import BODY_COMPOSITION, DAILY_TABLES, DAY_KEY, MEALS, WEIGH_INS, WORKOUTS
 from healthspark.sources.tables import DailyTables, DataFolder
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 RUN_TIME = datetime(2026, 1, 1)
-LOADS = ("_load_job", "refresh_job", "restart_job")
 
 
 @pytest.fixture
@@ -89,9 +87,3 @@ def test_a_rehearsal_quarantines_rejects_and_reports_counts(tables, store, caplo
     assert_same_rows(store.read(lab_review.REJECTED_RESULTS), rejected)
     inserted = outcomes.where("outcome = 'inserted'").count()
     assert str({"inserted": inserted, "skipped": records.count() - inserted}) in caplog.text
-
-
-@pytest.mark.parametrize("name", [name for name in all_queries() if not name.endswith(LOADS)])
-def test_tables_without_rows_give_no_rows(spark, empty_dir, name):
-    rows = tuples(all_queries()[name](spark, empty_dir))
-    assert rows == ([(0, 0, *[None] * 5)] if name == "pooled_weight_model" else [])

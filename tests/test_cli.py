@@ -31,8 +31,18 @@ def test_from_files_to_dashboard_and_download(spark, tmp_path):
     assert summary == pytest.approx((1250.33, 725, 460.2, 2600, 181.75), abs=0.01)
     [line] = tuples(section("weight_trend"), "slope", "intercept")
     assert line == pytest.approx((0.001983, -1.9531), rel=1e-3)
-    assert tuples(section("weight_correlation"), "strength", "direction") == [("Strong", "positive")]
+    [verdict] = tuples(section("weight_correlation"), "strength", "direction")
+    assert verdict == ("Strong", "positive")
     assert tuples(section("lab_summary"), "total_tests", "abnormal_rate") == [(2, 50.0)]
+    assert dict(tuples(section("captions"), "figure", "shown")) == {
+        "abnormal_rate": "50.0%",
+        "correlation": "1.000 Strong positive",
+        "r_squared": "0.999",
+    }
+    assert tuples(section("chart_series"), "bmi", "bmi_band")[-2:] == [
+        (24.95, "Healthy Range"),
+        (25.0, "Overweight"),
+    ]
 
     file = tmp_path / "files" / "request_id=5" / "health_data_2025-02-26_to_2025-03-05.csv"
     lines = file.read_text().splitlines()

@@ -81,7 +81,9 @@ def test_smoothing_follows_the_recurrence_over_decades(spark, retention):
 
 def examples(spark, previous_net):
     return spark.range(50).selectExpr(
-        "id * 10 AS net", f"{previous_net} AS previous_net", "1 + net / 500 - previous_net / 100 target"
+        "id * 10 AS net",
+        f"{previous_net} AS previous_net",
+        "1 + net / 500 - previous_net / 100 AS target",
     )
 
 
@@ -95,11 +97,13 @@ def test_pooled_model_recovers_exact_coefficients_and_reloads(spark, tmp_path):
 @pytest.mark.parametrize("previous_net", ["7", "3 * net + 1"])
 def test_pooled_model_is_null_without_a_unique_fit(spark, previous_net):
     rows = examples(spark, previous_net)
-    assert tuples(pooled_weight.PooledWeightModel.fit(rows).evaluate(rows)) == [(50, 50, *[None] * 5)]
+    model = pooled_weight.PooledWeightModel.fit(rows)
+    assert tuples(model.evaluate(rows)) == [(50, 50, *[None] * 5)]
 
 
 def area_under_roc(scored):
-    abnormal, normal = (np.array([s for s, label in scored if label == side]) for side in (True, False))
+    scores, labels = map(np.array, zip(*scored))
+    abnormal, normal = scores[labels], scores[~labels]
     return (np.sign(abnormal[:, None] - normal).mean() + 1) / 2
 
 
@@ -145,7 +149,8 @@ def test_lab_risk_beats_bmi_alone_and_never_sees_held_out_labels(spark, tmp_path
     reported = json.loads((tmp_path / "a" / lab_risk.QUALITY_FILE).read_text())
     assert reported["area_under_roc"] == pytest.approx(area, abs=0.005)
 
-    flipped = visits.withColumn("had_abnormal", visits.had_abnormal != (visits.test_date >= TEST_FROM))
+    is_held_out = visits.test_date >= TEST_FROM
+    flipped = visits.withColumn("had_abnormal", visits.had_abnormal != is_held_out)
     rescored = lab_risk.train_and_score(flipped, TEST_FROM, str(tmp_path / "b"))
     assert_same_rows(rescored.select("subject_id", "risk"), scored.select("subject_id", "risk"))
 

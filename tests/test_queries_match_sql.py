@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -7,14 +9,38 @@ from healthspark.queries.catalog import all_queries
 from healthspark.queries.sql import load_sql, stated_queries
 from tests.support import assert_same_rows, run_sql, tuples
 
+NEEDS_FILES = ("_load_job", "refresh_job", "restart_job")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Runs the selected tests' queries a few at a time, since one leaves most cores idle."""
+
+    def run(name, data_dir):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    cases = [i.callspec.params for i in request.session.items if "result_of" in i.fixturenames]
+    runs = [(case["name"], request.getfixturevalue(case["dataset"])) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=4)
+    results = {arguments: pool.submit(run, *arguments) for arguments in runs}
+    yield lambda name, data_dir: results.pop((name, data_dir)).result()
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, request, name, dataset):
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+def test_query_matches_its_statement(result_of, request, name, dataset):
     data_dir = request.getfixturevalue(dataset)
     expected = run_sql(data_dir, load_sql(name))
     assert len(expected) > 0
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
+    assert_same_rows(result_of(name, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if not name.endswith(NEEDS_FILES)])
+@pytest.mark.parametrize("dataset", ["empty_dir"])
+def test_tables_without_rows_give_no_rows(result_of, request, name, dataset):
+    rows = tuples(result_of(name, request.getfixturevalue(dataset)))
+    assert rows == ([(0, 0, *[None] * 5)] if name == "pooled_weight_model" else [])
 
 
 def test_lab_load_matches_its_statement_and_gives_unused_ids(spark, data_dir):

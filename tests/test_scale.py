@@ -56,7 +56,7 @@ def no_small_tables(spark):
 
 
 @pytest.mark.parametrize("name, budget", SHUFFLE_BUDGETS.items())
-def test_plans_stay_distributed_and_inside_the_jvm(spark, awkward_dir, no_small_tables, name, budget):
+def test_plans_stay_distributed_and_in_the_jvm(spark, awkward_dir, no_small_tables, name, budget):
     plan = physical_plan(all_queries()[name](spark, awkward_dir))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas|Arrow", plan)
     assert plan.count(" Exchange ") <= budget
@@ -141,7 +141,7 @@ def test_components_of_long_chains_stars_and_random_edges(spark):
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, monkeypatch, tmp_path):
     settings = {"spark.checkpoint.dir": str(tmp_path)}
-    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default: settings.get(name, default))
+    monkeypatch.setattr(type(spark.conf), "get", staticmethod(settings.get))
     first, second = (session.scratch_folder(spark, "work") for _ in range(2))
     assert first != second and first.startswith(f"file:{tmp_path}/work-")
 

@@ -80,7 +80,8 @@ def test_pdfs_are_decoded_on_executors_and_bad_ones_listed(spark, store):
     pages = store_pages(frame(spark, REPORT_FILES, rows), decoder, store)
     found = tuples(lab_records(pages), "page_no", "panel_name", "test_name", "result_text")
     assert found == [(3, "LIPID PANEL", "LDL DIRECT", "131.0 H")]
-    assert [path for (path,) in tuples(store.read(UNREADABLE_REPORTS), "path")] == list(contents)[1:]
+    unreadable = [path for (path,) in tuples(store.read(UNREADABLE_REPORTS), "path")]
+    assert unreadable == list(contents)[1:]
 
 
 def test_the_pdfplumber_adapter_returns_each_pages_text(monkeypatch):

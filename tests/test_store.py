@@ -97,7 +97,8 @@ def test_rows_that_do_not_fit_are_refused(spark, loaded):
 
 def test_preparing_a_store_keeps_data_and_can_be_repeated(spark, loaded):
     loaded.replace("daily_health_summary", days(spark, {1: 1}))
-    assert maintenance.ensure_tables(loaded) == ["nutrition_daily", "body_composition", "lab_results"]
+    created = maintenance.ensure_tables(loaded)
+    assert created == ["nutrition_daily", "body_composition", "lab_results"]
     assert maintenance.ensure_tables(loaded) == []
     assert tuples(maintenance.describe_store(loaded)) == sorted(
         (table.name, field.name, place, field.dataType.simpleString(), 2 * (table.name == TABLE))
