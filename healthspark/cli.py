@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from healthspark.errors import HealthSparkError
@@ -19,11 +20,12 @@ from healthspark.plans.download import download_records, write_downloads
 from healthspark.plans.loads import LoadSettings
 from healthspark.plans.refresh import SOURCES, STEPS, refresh
 from healthspark.queries.catalog import all_queries
-from healthspark.schemas import FEEDS, STORED_TABLES, VIEW_REQUESTS
+from healthspark.schemas import FEEDS, STORED_TABLES
 from healthspark.sources.database import URL_SETTING, configured_database
 from healthspark.sources.inbox import REPORT_SOURCE, open_inbox
 from healthspark.sources.pdf import pdf_decoder
 from healthspark.sources.reports import text_decoder
+from healthspark.sources.requests import read_requests
 from healthspark.sources.store import TableStore
 from healthspark.sources.tables import DataFolder
 from healthspark.streaming.feeds import FEED_STREAMS
@@ -52,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         options.command(SparkSession.builder.appName("healthspark").getOrCreate(), options)
-    except HealthSparkError as error:
+    except (HealthSparkError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -96,13 +98,13 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Publish every dashboard section for all requests, and show some headline figures."""
     store = TableStore(spark, options.store)
-    publish_dashboards(store, _requests(spark, options.requests), options.output).show()
+    publish_dashboards(store, read_requests(spark, options.requests), options.output).show()
 
 
 def _download(spark: SparkSession, options: Options) -> None:
     """Write one CSV file for each request."""
     store = TableStore(spark, options.store)
-    write_downloads(download_records(store, _requests(spark, options.requests)), options.output)
+    write_downloads(download_records(store, read_requests(spark, options.requests)), options.output)
 
 
 def _quality(spark: SparkSession, options: Options) -> None:
@@ -111,6 +113,11 @@ def _quality(spark: SparkSession, options: Options) -> None:
     _deliver(table_report({table.name: store.read(table.name) for table in STORED_TABLES}), options)
 
 
+def _show(spark: SparkSession, options: Options) -> None:
+    """Read a stored table, a report in a run's folder or a published dashboard section."""
+    _deliver(TableStore(spark, options.store).read(options.name), options)
+
+
 def _import(spark: SparkSession, options: Options) -> None:
     """Fill a store from a data folder or, without one, from the configured SQL database."""
     source = DataFolder(spark, options.data) if options.data else configured_database(spark)
@@ -142,13 +149,7 @@ def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show()
-
-
-def _requests(spark: SparkSession, location: str) -> DataFrame:
-    reader = spark.read.schema(VIEW_REQUESTS.schema)
-    is_json = location.endswith((".json", ".jsonl"))
-    return reader.json(location, mode="FAILFAST") if is_json else reader.parquet(location)
+        rows.show(truncate=60)
 
 
 def _load_settings(options: Options) -> LoadSettings:
@@ -197,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in queries.items())
     query = add(_query, "data", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
-    for options in (query, add(_quality, "store")):
+    show = add(_show, "store")
+    show.add_argument("name")
+    for options in (query, show, add(_quality, "store")):
         options.add_argument("--output", help="new Parquet folder; default: show the first rows")
     return parser
 

@@ -5,6 +5,10 @@ class HealthSparkError(Exception):
     """Base class of the library's own errors."""
 
 
+class InvalidArgument(HealthSparkError, ValueError):
+    """A location, name, setting or request cannot be used."""
+
+
 class SchemaMismatch(HealthSparkError):
     """Rows lack a needed column or do not fit the table they are written to."""
 

@@ -12,7 +12,7 @@ from healthspark.functions.lab_text import (
     result_parts,
 )
 from healthspark.functions.text import contains_any, first_occurrence, starts_with_any, strip
-from healthspark.operators.rows import computed_once, spread, union_all
+from healthspark.operators.rows import computed_once, partition_count, union_all
 from healthspark.operators.skew import HotKeys
 from healthspark.schemas import LAB_DISPLAY_COLUMNS, LINE_KEY, REPORT_KEY
 
@@ -155,13 +155,13 @@ def placed_result_lines(
     long_reports = HotKeys(pages.where(F.col("page_no") > pages_per_block), REPORT_KEY)
     is_long = F.col("hot_rows").isNotNull()
     block_no = F.when(is_long, F.floor(F.col("page_no") / pages_per_block)).otherwise(0)
-    pages = long_reports.mark(pages).withColumn("block", block_no)
+    blocked = long_reports.mark(pages).withColumn("block", block_no)
 
     block = Window.partitionBy(*_BLOCK_KEY)
     modified_at = F.coalesce("report_modified_at", F.max("modified_at").over(block))
     dated_pages = (
-        spread(pages, *_BLOCK_KEY)
-        .join(_across_blocks(pages.where(is_long), rules), list(_BLOCK_KEY), "left")
+        blocked.repartition(partition_count(pages), *_BLOCK_KEY)
+        .join(_across_blocks(blocked.where(is_long), rules), list(_BLOCK_KEY), "left")
         .withColumn("modified_at", modified_at)
         .withColumn("test_date", _test_date(F.col("modified_at")))
     )

@@ -35,23 +35,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, key, order_by, F.min_by)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by key for work that costs far more than its bytes suggest.
-
-    The explicit partition count keeps adaptive execution from merging small partitions.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out rows read from a table so small that its scan would leave cores idle.
 
     Text compresses so well that minutes of parsing can fit in one file split. A table that is
     large enough to occupy every core is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if int(str(size)) < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+
+
+def partition_count(rows: DataFrame) -> int:
+    """How many partitions to ask for before costly parsing, lest Spark merge them by size."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _cores(rows) if _is_small(rows) else configured
 
 
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
@@ -63,6 +59,15 @@ def computed_once(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) < _cores(rows) * SMALL_BYTES_PER_CORE
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

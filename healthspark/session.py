@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from healthspark.errors import HealthSparkError
+from healthspark.errors import InvalidArgument
 from healthspark.sources.filesystem import Folder
 
 Result = TypeVar("Result")
@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not is_local(spark):
-        raise HealthSparkError("set spark.checkpoint.dir to a folder that all executors share")
+        raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
     parent = Folder(spark, shared or tempfile.gettempdir())
     return parent.make_temporary(f"{purpose}-{uuid.uuid4().hex}")
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from healthspark.errors import HealthSparkError
+from healthspark.errors import InvalidArgument
 from healthspark.schemas import TABLES
 from healthspark.session import is_local, scratch_folder
 
@@ -71,7 +71,7 @@ def configured_database(spark: SparkSession) -> Database:
     """The database whose JDBC URL the session names in ``spark.healthspark.jdbc.url``."""
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
-    raise HealthSparkError(f"set {URL_SETTING} to a database that all executors can reach")
+    raise InvalidArgument(f"set {URL_SETTING} to a database that all executors can reach")
 
 
 def configured_or_embedded_database(spark: SparkSession) -> Database:

@@ -19,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthspark.operators.rows import spread
 from healthspark.sources.filesystem import Folder
 
 # Executors get these functions with the task and need not have the package installed.
@@ -60,7 +59,7 @@ def list_subject_files(spark: SparkSession, root: str, sources: Sequence[str]) -
         .where(~F.col("is_file") & F.col("path").rlike(_SUBJECT_FOLDER))
     )
     return (
-        spread(subject_folders.select("path"), "path")
+        _by_path(subject_folders.select("path"))
         .mapInArrow(list_folders, _LISTING_SCHEMA)
         .where("is_file")
         .select(
@@ -92,8 +91,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                 contents = [read(files, path) for path in some["path"].to_pylist()]
                 yield some.append_column("content", pa.array(contents, pa.binary()))
 
-    schema = f"{listing.schema.toDDL()}, content binary"
-    return spread(listing, "path").mapInArrow(read_batches, schema)
+    return _by_path(listing).mapInArrow(read_batches, f"{listing.schema.toDDL()}, content binary")
 
 
 def write_files(pieces: DataFrame, root: str, order_by: Sequence[str] = ()) -> None:
@@ -119,10 +117,16 @@ def write_files(pieces: DataFrame, root: str, order_by: Sequence[str] = ()) -> N
             files.move(draft, path)
         yield from ()
 
-    ordered = spread(pieces, "path").sortWithinPartitions("path", *order_by).select("path", "text")
+    ordered = _by_path(pieces).sortWithinPartitions("path", *order_by).select("path", "text")
     ordered.mapInArrow(write_batches, "path string").write.format("noop").mode("append").save()
 
 
+def _by_path(files: DataFrame) -> DataFrame:
+    # The cost is per file, not per byte. An explicit count keeps small partitions from merging.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(partitions, "path")
+
+
 def _open_location(location: str) -> fs.SubTreeFileSystem:
     """The Arrow file system rooted at a fully qualified Hadoop location."""
     if location.startswith("file:"):

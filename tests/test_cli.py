@@ -63,6 +63,8 @@ def test_import_stream_backfill_compact_and_report(spark, awkward_dir, tmp_path,
     assert "activity_daily/00000001-replace" in capsys.readouterr().out
     assert run("quality", store=store.location) == 0
     assert "calorie_anomalies" in capsys.readouterr().out
+    assert run("show", "workouts_refused", store=store.location) == 0
+    assert "malformed" in capsys.readouterr().out
 
     expected = run_sql(awkward_dir, load_sql("stream_export_loads"))
     assert_same_rows(store.read("activity_daily").select(expected.column_names), expected)
@@ -75,7 +77,20 @@ def test_a_query_can_be_written_to_parquet(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "gaps")), expected)
 
 
-@pytest.mark.parametrize("command, hint", [("quality", "no table"), ("publish", "jdbc.url")])
-def test_a_foreseeable_problem_gives_a_message_and_a_failure_code(store, caplog, command, hint):
-    assert run(command, store=store.location) == 1
+@pytest.mark.parametrize(
+    "words, hint",
+    [
+        (["quality"], "no table"),
+        (["publish"], "jdbc.url"),
+        (["refresh", "--input={folder}/nowhere"], "input folder"),
+        (["refresh", "--input={folder}", "--run-id=a b"], "folder name"),
+        (["download", "--output={folder}/out", "--requests={folder}/none.json"], "does not exist"),
+        (["download", "--output={folder}/out", "--requests={folder}/typo.json"], "a subject_id"),
+    ],
+)
+def test_a_foreseeable_problem_gives_a_message_and_a_failure_code(
+    store, tmp_path, caplog, words, hint
+):
+    (tmp_path / "typo.json").write_text('{"request_id": 1, "subject": 7, "preset": "All Time"}')
+    assert run(*(word.format(folder=tmp_path) for word in words), store=store.location) == 1
     assert hint in caplog.text
