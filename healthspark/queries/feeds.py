@@ -30,10 +30,11 @@ from healthspark.sources.tables import read_daily_tables, read_table
 
 def last_week_from_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's mean intake, burn, net calories and weight over their last seven days."""
+    meals, workouts, weigh_ins = (_clean(spark, data_dir, feed) for feed in FEEDS)
     timeline = energy_timeline(
-        daily.nutrition_days(_clean(spark, data_dir, MEALS), nutrients=["calories"]),
-        daily.activity_days(_clean(spark, data_dir, WORKOUTS)),
-        daily.body_days(_clean(spark, data_dir, WEIGH_INS), measurements=["weight_lb"]),
+        daily.nutrition_days(meals, nutrients=["calories"], integer_type="bigint"),
+        daily.activity_days(workouts, integer_type="bigint"),
+        daily.body_days(weigh_ins, measurements=["weight_lb"]),
     )
     days_back = 7
     return (

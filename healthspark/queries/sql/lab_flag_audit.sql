@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH compared AS (
     SELECT coalesce(lab_name, '') AS laboratory, test_name,
         result_value IS NOT NULL
             AND coalesce(reference_range_low, reference_range_high) IS NOT NULL
@@ -15,5 +15,5 @@ SELECT laboratory AS lab_name, test_name, count(*) AS result_count, count(*) FIL
     count(*) FILTER (ok AND flags IN ('H-', 'L-')) AS unflagged,
     count(*) FILTER (ok AND flags IN ('-H', '-L')) AS overflagged,
     count(*) FILTER (ok AND flags IN ('HL', 'LH')) AS opposite
-FROM judged
+FROM compared
 GROUP BY ALL

@@ -1,8 +1,9 @@
 """A session's shared scratch space, reusing rows, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,6 +16,11 @@ from healthspark.sources.filesystem import Folder
 
 Result = TypeVar("Result")
 
+_MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside one JVM."""
@@ -48,12 +54,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the jobs inside the block. Lost parts are recomputed."""
+    with default_settings(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings that the session leaves open."""
+    with _CHANGING_SETTINGS:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once. All of them end before the first error is raised."""
     with ThreadPoolExecutor() as pool:

@@ -25,6 +25,10 @@ class Folder:
         statuses = self._files.listStatus(self._path(name))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._path(name))
         try:

@@ -2,8 +2,9 @@
 
 Plain Parquet has no MERGE, and overwriting a folder loses it if the job dies. So each write goes
 to a new numbered folder, ``<table>/<number>-<kind>[-<label>]``, and counts only once its commit
-file is there. A load therefore writes its batch rather than the table, a stopped load leaves
-the table as it was, and nothing is ever deleted. A table takes one writer at a time.
+file is there. That file names the columns, the key and the batches that make up the table. A load
+thus writes its batch rather than the table, a stopped load leaves the table as it was, and
+nothing is ever deleted. A table takes one writer at a time.
 """
 
 import re
@@ -22,67 +23,54 @@ from healthspark.schemas import require_columns
 from healthspark.sources.filesystem import Folder
 
 _COMMIT_FILE = "_commit.json"
-_BATCH_FOLDER = re.compile(r"(\d+)-(create|replace|append|upsert|alter|drop)(?:-(.+))?")
+_BATCH_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(?:-(?P<label>.+))?")
 
 Audit = Callable[[str, DataFrame], None]
 
 
-class _Batch(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
-    path: str
+class _Version(NamedTuple):
+    table: str
+    schema: StructType
+    key: Sequence[str]
+    batches: Sequence[str] = ()
 
 
 class TableStore:
     """A folder of tables.
 
     ``audit`` is called with a table's name and the rows just written, before they become visible;
-    it abandons the write by raising. A table is rewritten as one batch when more than
-    ``compact_after`` have piled up.
+    it abandons the write by raising. A table that grows beyond ``max_batches`` has its small
+    recent batches merged.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        audit: Audit | None = None,
-        compact_after: int = 30,
+        self, spark: SparkSession, location: str, audit: Audit | None = None, max_batches: int = 16
     ):
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self._audit = audit
-        self._compact_after = compact_after
+        self._max_batches = max_batches
 
     def names(self) -> list[str]:
         return [name for name in self._folder.children() if self.exists(name)]
 
     def exists(self, name: str) -> bool:
-        return bool(self._live_batches(name))
-
-    def schema(self, name: str) -> StructType:
-        return self._shape(name, self._live_batches(name))[0]
+        commit = self._last_commit(name)
+        return commit is not None and _part(commit, "kind") != "drop"
 
     def read(self, name: str, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch with the label ``before``."""
-        batches = self._live_batches(name, before)
-        schema, key = self._shape(name, batches)
-        base = [batch for batch in batches if batch.kind in ("replace", "append")]
-        upserts = [batch for batch in batches if batch.kind == "upsert"]
-        if not upserts:
-            return self._scan(schema, *base)
-        changes = self._newest_rows(schema, key, upserts)
-        return upsert(self._scan(schema, *base), changes, key) if base else changes
+        return self._rows(self._version(name, before))
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return it. Only a table with a key takes upserts."""
-        return self._scan(rows.schema, self._commit(name, "replace", rows.schema, key, rows))
+        return self._rows(self._commit(_Version(name, rows.schema, key), "replace", rows))
 
     def create(self, name: str, schema: StructType, key: Sequence[str] = ()) -> None:
         """Create an empty table unless one of that name exists."""
         if not self.exists(name):
-            self._commit(name, "create", schema, key)
+            self._commit(_Version(name, schema, key), "create")
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Add rows whose keys the table lacks. A label that was committed before is skipped."""
@@ -94,100 +82,110 @@ class TableStore:
 
     def add_columns(self, name: str, wanted: StructType) -> list[str]:
         """Add the wanted columns that are absent and return their names. Old rows read null."""
-        schema, key = self._shape(name, self._live_batches(name))
-        absent = [field for field in wanted if field.name not in schema.names]
+        version = self._version(name)
+        absent = [field for field in wanted if field.name not in version.schema.names]
         if absent:
-            self._commit(name, "alter", StructType([*schema, *absent]), key)
+            self._commit(version._replace(schema=StructType([*version.schema, *absent])), "alter")
         return [field.name for field in absent]
 
     def drop(self, name: str) -> None:
         """Take a table out of the store, if present. Its files become ``superseded``."""
         if self.exists(name):
-            self._commit(name, "drop", StructType(), ())
+            self._commit(_Version(name, StructType(), ()), "drop")
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one batch sorted by key, so that reads need no merge."""
-        key = self._shape(name, self._live_batches(name))[1]
-        rows = self.read(name)
-        self.replace(name, rows.orderBy(*key) if key else rows, key)
+        """Rewrite a table of several batches as one, sorted by key, so that reads need no merge."""
+        version = self._version(name)
+        if len(version.batches) > 1:
+            rows = self._rows(version)
+            self.replace(name, rows.orderBy(*version.key) if version.key else rows, version.key)
 
     def superseded(self) -> Iterator[str]:
         """The folders that new readers no longer need, for a retention job to remove."""
         for name in self._folder.children():
-            oldest_needed = min((batch.number for batch in self._since_last_reset(name)), default=0)
-            for batch in self._batches(name):
-                if batch.number < oldest_needed:
-                    yield f"{self.location}/{batch.path}"
+            last_commit = self._last_commit(name) or ""
+            needed = self._version(name).batches if self.exists(name) else ()
+            for batch in self._batch_folders(name):
+                if batch < last_commit and batch not in needed:
+                    yield f"{self.location}/{name}/{batch}"
 
     def _add(self, name: str, kind: str, rows: DataFrame, label: str | None) -> None:
-        if any(self._is_batch(batch, label) for batch in self._batches(name)):
+        if label and self._last_commit(name, before=label) != self._last_commit(name):
             return
-        batches = self._live_batches(name)
-        schema, key = self._shape(name, batches)
-        if kind == "upsert" and not key:
+        version = self._version(name)
+        if kind == "upsert" and not version.key:
             raise SchemaMismatch(f"{name} has no key to upsert on")
-        if misfits := set(rows.dtypes) - {(f.name, f.dataType.simpleString()) for f in schema}:
+        columns = {(field.name, field.dataType.simpleString()) for field in version.schema}
+        if misfits := set(rows.dtypes) - columns:
             raise SchemaMismatch(f"{name} has no columns {sorted(misfits)}")
-        self._commit(name, kind, schema, key, require_columns(rows, key), label)
-        if len(batches) >= self._compact_after:
-            self.compact(name)
+        version = self._commit(version, kind, require_columns(rows, version.key), label)
+        if len(version.batches) > self._max_batches:
+            self._merge_recent(version)
+
+    def _merge_recent(self, version: _Version) -> None:
+        """Merge from the first batch that the later ones outweigh, leaving large old ones alone."""
+        sizes = [self._folder.size(f"{version.table}/{batch}") for batch in version.batches]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        start = next(outweighed, len(sizes) - 2)
+        kept, recent = version.batches[:start], version.batches[start:]
+        overrides = kept and any(_part(batch, "kind") == "upsert" for batch in recent)
+        merged = self._rows(version._replace(batches=recent))
+        self._commit(version._replace(batches=kept), "upsert" if overrides else "append", merged)
 
     def _commit(
-        self,
-        name: str,
-        kind: str,
-        schema: StructType,
-        key: Sequence[str],
-        rows: DataFrame | None = None,
-        label: str | None = None,
-    ) -> _Batch:
-        number = 1 + max((batch.number for batch in self._batches(name)), default=0)
-        suffix = f"-{label}" if label else ""
-        batch = _Batch(number, kind, label, f"{name}/{number:08d}-{kind}{suffix}")
+        self, version: _Version, kind: str, rows: DataFrame | None = None, label: str | None = None
+    ) -> _Version:
+        """Make ``version`` current, with ``rows`` as its newest batch."""
+        numbers = (int(_part(batch, "number")) for batch in self._batch_folders(version.table))
+        batch = f"{max(numbers, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
+        path = f"{version.table}/{batch}"
         if rows is not None:
-            rows.write.parquet(f"{self.location}/{batch.path}")
+            rows.write.parquet(f"{self.location}/{path}")
+            version = version._replace(batches=[*version.batches, batch])
             if self._audit:
-                self._audit(name, self._scan(schema, batch))
-        shape = {"schema": schema.jsonValue(), "key": list(key)}
-        self._folder.write_json(f"{batch.path}/{_COMMIT_FILE}", shape)
-        return batch
-
-    def _scan(self, schema: StructType, *batches: _Batch) -> DataFrame:
-        folders = (f"{self.location}/{batch.path}" for batch in batches)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _newest_rows(self, schema: StructType, key: list[str], batches: list[_Batch]) -> DataFrame:
-        if len(batches) == 1:
-            return self._scan(schema, *batches)
-        numbered = (self._scan(schema, b).withColumn("_batch", F.lit(b.number)) for b in batches)
-        return last_per_key(union_all(numbered), key, ["_batch"]).select(schema.names)
-
-    def _shape(self, name: str, batches: list[_Batch]) -> tuple[StructType, list[str]]:
-        if not batches:
+                self._audit(version.table, self._scan(version, batch))
+        described = {**version._asdict(), "schema": version.schema.jsonValue()}
+        self._folder.write_json(f"{path}/{_COMMIT_FILE}", described)
+        return version
+
+    def _rows(self, version: _Version) -> DataFrame:
+        upserts = [batch for batch in version.batches if _part(batch, "kind") == "upsert"]
+        base = [batch for batch in version.batches if batch not in upserts]
+        if len(upserts) > 1:
+            dated = (self._scan(version, b).withColumn("_batch", F.lit(b)) for b in upserts)
+            newest = last_per_key(union_all(dated), version.key, ["_batch"])
+            changes = newest.select(version.schema.names)
+        elif upserts:
+            changes = self._scan(version, *upserts)
+        else:
+            return self._scan(version, *base)
+        return upsert(self._scan(version, *base), changes, version.key) if base else changes
+
+    def _scan(self, version: _Version, *batches: str) -> DataFrame:
+        folders = (f"{self.location}/{version.table}/{batch}" for batch in batches)
+        return self.spark.read.schema(version.schema).parquet(*folders)
+
+    def _version(self, name: str, before: str | None = None) -> _Version:
+        commit = self._last_commit(name, before)
+        if commit is None or _part(commit, "kind") == "drop":
             raise MissingTable(f"there is no table {name} in {self.location}")
-        shape = self._folder.read_json(f"{batches[-1].path}/{_COMMIT_FILE}")
-        return StructType.fromJson(shape["schema"]), shape["key"]
-
-    def _batches(self, name: str) -> list[_Batch]:
-        """Every batch folder, committed or not, oldest first."""
-        matches = filter(None, map(_BATCH_FOLDER.fullmatch, self._folder.children(name)))
-        return [_Batch(int(m[1]), m[2], m[3], f"{name}/{m[0]}") for m in matches]
-
-    def _since_last_reset(self, name: str, before: str | None = None) -> list[_Batch]:
-        """The committed batches from the last ``create``, ``replace`` or ``drop`` on."""
-        earlier = takewhile(lambda batch: not self._is_batch(batch, before), self._batches(name))
-        recent: list[_Batch] = []
-        for batch in filter(self._is_committed, reversed(list(earlier))):
-            recent.insert(0, batch)
-            if batch.kind in ("create", "replace", "drop"):
-                break
-        return recent
-
-    def _live_batches(self, name: str, before: str | None = None) -> list[_Batch]:
-        return [batch for batch in self._since_last_reset(name, before) if batch.kind != "drop"]
-
-    def _is_batch(self, batch: _Batch, label: str | None) -> bool:
-        return label is not None and batch.label == label and self._is_committed(batch)
-
-    def _is_committed(self, batch: _Batch) -> bool:
-        return self._folder.exists(f"{batch.path}/{_COMMIT_FILE}")
+        found = self._folder.read_json(f"{name}/{commit}/{_COMMIT_FILE}")
+        return _Version(name, StructType.fromJson(found["schema"]), found["key"], found["batches"])
+
+    def _last_commit(self, name: str, before: str | None = None) -> str | None:
+        def is_committed(batch: str) -> bool:
+            return self._folder.exists(f"{name}/{batch}/{_COMMIT_FILE}")
+
+        def is_earlier(batch: str) -> bool:
+            return not (before and _part(batch, "label") == before and is_committed(batch))
+
+        earlier = list(takewhile(is_earlier, self._batch_folders(name)))
+        return next(filter(is_committed, reversed(earlier)), None)
+
+    def _batch_folders(self, name: str) -> list[str]:
+        """Every folder that a write began, committed or not, oldest first."""
+        return list(filter(_BATCH_NAME.fullmatch, self._folder.children(name)))
+
+
+def _part(batch: str, part: str) -> str | None:
+    return _BATCH_NAME.fullmatch(batch)[part]

@@ -1,18 +1,16 @@
 """Starting, resuming and replaying stream jobs."""
 
-import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from healthspark.schemas import Table
-from healthspark.session import run_together
+from healthspark.session import default_settings, run_together
 from healthspark.sources.filesystem import Folder
 from healthspark.sources.store import TableStore
 from healthspark.sources.tables import TableSource
@@ -26,7 +24,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class StreamJob:
             for table in self.inputs
         ]
         progress = f"{store.location}/_progress"
-        with _STARTING, _state_on_disk(store.spark):
+        with default_settings(store.spark, STATE_SETTINGS):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{progress}/{name}")
                 for name, sink in self.sinks(store, *streams).items()
@@ -96,19 +93,6 @@ def replay(
         job.catch_up(landing, store)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started inside the block the state settings that the session leaves open."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _with_wave(rows: DataFrame, waves: int) -> DataFrame:
     arrival = F.col("received_at" if "received_at" in rows.columns else "modified_at")
     fractions = [wave / waves for wave in range(waves)]

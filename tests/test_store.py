@@ -1,5 +1,6 @@
 """The table store: merging, repeating, stopping and reshaping."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -73,18 +74,37 @@ def test_a_write_that_fails_or_is_refused_leaves_the_table_as_it_was(spark, load
     assert steps(loaded.read(TABLE)) == [(1, 10), (2, 22)]
 
 
-def test_batches_are_compacted_and_nothing_is_deleted(spark, loaded):
-    store = TableStore(spark, loaded.location, compact_after=2)
-    earlier_reader = store.read(TABLE)
-    for day in (2, 3):
-        store.upsert(TABLE, days(spark, {day: 0}))
-    rows = store.read(TABLE)
-    assert steps(rows) == [(1, 10), (2, 0), (3, 0)]
-    assert len({Path(file).parent for file in rows.inputFiles()}) == 1
-    assert len(list(store.superseded())) == 3
+def batch_names(rows):
+    return sorted({Path(file).parent.name for file in rows.inputFiles()})
+
+
+def test_any_mix_of_writes_and_merges_behaves_like_a_dictionary(spark, loaded):
+    store, expected = TableStore(spark, loaded.location, max_batches=3), {1: 10, 2: 20}
+    earlier_reader, pick = store.read(TABLE), random.Random(4)
+    for _ in range(9):
+        batch = {day: pick.choice([None, *range(5)]) for day in pick.sample(range(1, 12), 2)}
+        write = store.upsert if batch.keys() & expected.keys() else store.append
+        write(TABLE, days(spark, batch))
+        expected |= batch
+        assert steps(store.read(TABLE)) == sorted(expected.items())
+        assert len(batch_names(store.read(TABLE))) <= 3
     assert steps(earlier_reader) == [(1, 10), (2, 20)]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, store):
+    large = days(spark, {1: 0}).withColumn("subject_id", F.expr("explode(sequence(1L, 20000L))"))
+    store = TableStore(spark, store.location, max_batches=2)
+    store.replace(TABLE, large, DAY_KEY)
+    store.upsert(TABLE, days(spark, {1: 10}))
+    store.append(TABLE, days(spark, {2: 20}))
+    assert batch_names(store.read(TABLE)) == ["00000001-replace", "00000004-upsert"]
+    assert [Path(f).name for f in store.superseded()] == ["00000002-upsert", "00000003-append"]
+
+    store.compact(TABLE)
+    assert batch_names(store.read(TABLE)) == ["00000005-replace"]
+    assert steps(store.read(TABLE).where("subject_id = 1")) == [(1, 10), (2, 20)]
+
+
 def test_rows_that_do_not_fit_are_refused(spark, loaded):
     rows = days(spark, {3: 30})
     retyped = rows.withColumn("steps", F.col("steps").cast("bigint"))
