@@ -1,22 +1,18 @@
 """Queries on the CSV exports."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from healthspark.operators.entries import with_parsed_time
 from healthspark.operators.rows import spread_if_small
 from healthspark.plans.backfill import backfill, missed_days
+from healthspark.plans.export_folders import scan_unpacked_exports, unpack_exports
 from healthspark.queries.workspace import scratch_store
 from healthspark.schemas import DAY_KEY, EXPORT_FILES, FEEDS, MACRONUTRIENTS, MEALS, WORKOUTS
 from healthspark.session import scratch_folder
 from healthspark.sources import exports
-from healthspark.sources.inbox import FolderInbox, open_inbox
+from healthspark.sources.inbox import open_inbox
 from healthspark.sources.tables import read_daily_tables, read_table
 
-logger = logging.getLogger(__name__)
-
 
 def latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest CSV export in every subject's folder for each source, if it has one."""
@@ -33,18 +29,9 @@ def export_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workout_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of all workout exports, read from per-subject folders of CSV files."""
-    inbox, store = FolderInbox(spark, scratch_folder(spark, "inbox")), scratch_store(spark)
-    files = exports.csv_exports(_files(spark, data_dir), WORKOUTS)
-    inbox.deliver(files.withColumn("file_name", F.format_string("%d.csv", "file_id")))
-
-    file_id = F.substring_index("file_name", ".", 1).cast("bigint")
-    delivered = inbox.all_exports(WORKOUTS).withColumn("file_id", file_id)
-    columns = [*WORKOUTS.headers, "note"]
-    cells = store.replace("cells", exports.export_cells(delivered, [WORKOUTS], columns))
-    malformed = cells.where(F.col("defect") == "malformed").select("file_id", "subject_id")
-    store.replace("malformed_files", malformed)
-    logger.info("malformed exports are listed in %s/malformed_files", store.location)
-    return cells.where("is_record").select("file_id", "subject_id", *columns)
+    folder = scratch_folder(spark, "exports")
+    unpack_exports(exports.csv_exports(_files(spark, data_dir), WORKOUTS), folder)
+    return scan_unpacked_exports(folder, WORKOUTS, scratch_store(spark))
 
 
 def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from healthspark.operators.entries import clean_entries
 from healthspark.operators.lab_extract import lab_records
 from healthspark.operators.rows import last_per_key
 from healthspark.operators.timeline import daily_timeline
-from healthspark.plans import feed_batches, lab_review
+from healthspark.plans import export_folders, feed_batches, lab_review
 from healthspark.plans.backfill import backfill
 from healthspark.plans.maintenance import import_tables
 from healthspark.queries.sql import load_sql
 from healthspark.schemas import BODY_COMPOSITION, DAILY_TABLES, DAY_KEY, MEALS, WEIGH_INS, WORKOUTS
+from healthspark.sources.exports import csv_exports
 from healthspark.sources.tables import DailyTables, DataFolder
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
@@ -79,6 +80,22 @@ def test_a_backfill_lists_the_files_that_it_refused(awkward_dir, tables, store):
     assert_same_rows(store.read("meals_refused").select(refused.column_names), refused)
 
 
+def test_unpacked_exports_keep_their_bytes_and_malformed_ones_are_listed(
+    awkward_dir, tables, store, tmp_path
+):
+    files = csv_exports(tables.read("export_files"), WORKOUTS)
+    export_folders.unpack_exports(files, str(tmp_path))
+    for subject, file_id, content in tuples(files, "subject_id", "file_id", "content"):
+        path = tmp_path / "workouts" / f"subject_id={subject}" / f"{file_id}.csv"
+        assert path.read_bytes() == content.encode()
+
+    export_folders.scan_unpacked_exports(str(tmp_path), WORKOUTS, store)
+    condition = "source = 'workouts' AND status = 'malformed'"
+    malformed = run_sql(awkward_dir, f"FROM ({load_sql('export_file_checks')}) WHERE {condition}")
+    listed = tuples(store.read("workouts_malformed"))
+    assert listed == tuples(malformed, "file_id", "subject_id") != []
+
+
 def test_a_rehearsal_quarantines_rejects_and_reports_counts(tables, store, caplog):
     records = lab_records(tables.read("report_pages"))
     with caplog.at_level("INFO", "healthspark"):

@@ -7,8 +7,11 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from healthspark.operators.lab_extract import lab_records
+from healthspark.operators.lab_views import RequestLabs
+from healthspark.operators.views import RequestViews
 from healthspark.plans.feed_batches import stage_entries
 from healthspark.plans.lab_review import UNREADABLE_REPORTS, store_pages
 from healthspark.queries.sql import load_sql
@@ -17,7 +20,7 @@ from healthspark.sources import pdf
 from healthspark.sources.database import configured_or_embedded_database
 from healthspark.sources.folders import write_files
 from healthspark.sources.reports import python_decoder
-from healthspark.sources.tables import read_table
+from healthspark.sources.tables import DailyTables, read_table
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 PLAIN_FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"
@@ -93,7 +96,7 @@ def test_the_pdfplumber_adapter_returns_each_pages_text(monkeypatch):
     assert pdf.pdfplumber_pages(b"one|two") == ["one", "two"]
 
 
-def test_all_tables_survive_being_published_twice(spark, awkward_dir):
+def test_tables_published_twice_read_back_and_serve_a_dashboard(spark, awkward_dir):
     database = configured_or_embedded_database(spark)
     for table in STORED_TABLES:
         rows = read_table(spark, awkward_dir, table.name)
@@ -101,6 +104,28 @@ def test_all_tables_survive_being_published_twice(spark, awkward_dir):
             database.publish(table.name, rows)
         assert_same_rows(database.read(table.name), rows)
 
+    requests = read_table(spark, awkward_dir, "view_requests")
+    views = RequestViews(requests, DailyTables.read(database))
+    shown = RequestLabs(views, database.read("lab_results")).shown
+    expected = run_sql(awkward_dir, load_sql("labs_in_window"))
+    assert_same_rows(shown.select(expected.column_names), expected)
+
+
+def test_a_partition_that_was_inserted_twice_is_noticed(spark, awkward_dir, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, []
+
+    def write_with_one_retry(writer, url, table, mode, properties):
+        for each_mode in [mode] if modes else [mode, "append"]:
+            modes.append(each_mode)
+            write(writer, url, table, each_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_retry)
+    database = configured_or_embedded_database(spark)
+    rows = read_table(spark, awkward_dir, "activity_daily")
+    database.publish("activity_daily", rows)
+    assert modes == ["overwrite", "append", "overwrite"]
+    assert_same_rows(database.read("activity_daily"), rows)
+
 
 def test_each_staging_run_has_its_own_folder_and_counts_dropped_rows(spark, awkward_dir, tmp_path):
     entries = read_table(spark, awkward_dir, WORKOUTS.entries.name)
