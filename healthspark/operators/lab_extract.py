@@ -12,7 +12,8 @@ from healthspark.functions.lab_text import (
     result_parts,
 )
 from healthspark.functions.text import contains_any, first_occurrence, starts_with_any, strip
-from healthspark.operators.rows import computed_once, partition_count, union_all
+from healthspark.operators.rows import computed_once, union_all
+from healthspark.operators.sizing import partition_count
 from healthspark.operators.skew import HotKeys
 from healthspark.schemas import LAB_DISPLAY_COLUMNS, LINE_KEY, REPORT_KEY
 

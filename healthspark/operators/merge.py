@@ -19,6 +19,16 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return stored.join(batch, list(key), "left_anti").select(columns).union(batch.select(columns))
 
 
+def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in the batch.
+
+    Spark cannot broadcast the side that an outer or anti join keeps, so joining a small batch to
+    a table would shuffle the table. Narrowing it this way first lets Spark broadcast the batch's
+    keys when they are small enough.
+    """
+    return stored.join(batch.select(*key), list(key), "left_semi")
+
+
 def stamped(batch: DataFrame, run_time: datetime) -> DataFrame:
     """The batch with ``created_at`` set to the run's time."""
     return batch.withColumn("created_at", wall_clock(run_time))

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SMALL_BYTES_PER_CORE = 16 << 20
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null there."""
@@ -35,21 +33,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, key, order_by, F.min_by)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal out rows read from a table so small that its scan would leave cores idle.
-
-    Text compresses so well that minutes of parsing can fit in one file split. A table that is
-    large enough to occupy every core is not shuffled.
-    """
-    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
-
-
-def partition_count(rows: DataFrame) -> int:
-    """How many partitions to ask for before costly parsing, lest Spark merge them by size."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _cores(rows) if _is_small(rows) else configured
-
-
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Keep later filters on a costly column from computing it a second time.
 
@@ -59,15 +42,6 @@ def computed_once(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < _cores(rows) * SMALL_BYTES_PER_CORE
-
-
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

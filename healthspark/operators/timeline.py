@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthspark.functions.health import fat_mass, net_calories
+from healthspark.operators.merge import touched_by
 from healthspark.operators.rows import union_all
 from healthspark.schemas import DAY_KEY, MEASUREMENTS, NUTRIENTS, SUBJECT_KEY, WORKOUT_AMOUNTS
 from healthspark.sources.tables import DailyTables
@@ -83,6 +84,7 @@ def activity_changes(timeline: DataFrame, activity: DataFrame) -> DataFrame:
 
     ``change`` says which of the two it is. Rows outside the batch are not returned.
     """
-    kept = timeline.drop(*ACTIVITY_VALUES).withColumn("change", F.lit("updated"))
+    affected = touched_by(timeline, activity, DAY_KEY)
+    kept = affected.drop(*ACTIVITY_VALUES).withColumn("change", F.lit("updated"))
     changed = activity.select(*DAY_KEY, *ACTIVITY_VALUES).join(kept, list(DAY_KEY), "left")
     return with_net_calories(changed).fillna("added", "change").select(*timeline.columns, "change")

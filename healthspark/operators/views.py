@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthspark.operators.sizing import prune_if_few
 from healthspark.operators.skew import Shards
 from healthspark.operators.timeline import align_days, stack_days
 from healthspark.schemas import SUBJECT_KEY
@@ -31,9 +32,13 @@ class RequestViews:
     def __init__(
         self, requests: DataFrame, daily: DailyTables, requests_per_shard: int = REQUESTS_PER_SHARD
     ):
-        self.shards = Shards(requests, SUBJECT_KEY, requests_per_shard)
-        self._requests = self.shards.split(requests, "request_id")
-        self._stacked = self.shards.replicate(stack_days(daily))
+        self._requests = requests
+        self._shards = Shards(requests, SUBJECT_KEY, requests_per_shard)
+        self._stacked = self.replicate(stack_days(daily))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy rows into their subject's shards. With few requests, other subjects drop out."""
+        return self._shards.replicate(prune_if_few(rows, self._requests, SUBJECT_KEY))
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -46,7 +51,8 @@ class RequestViews:
         for name, days in PRESET_DAYS.items():
             start = start.when(preset == name, F.date_sub(last, days))
         ends_at_last = last.isNull() | preset.isin(ALL_TIME, *PRESET_DAYS)
-        return self._requests.join(spans.hint("merge"), list(SHARD_KEY), "left").select(
+        requests = self._shards.split(self._requests, "request_id")
+        return requests.join(spans.hint("merge"), list(SHARD_KEY), "left").select(
             *VIEW_KEY,
             start.otherwise(F.coalesce("start_date", first)).alias("window_start"),
             F.when(ends_at_last, last).otherwise(F.coalesce("end_date", last)).alias("window_end"),

@@ -25,7 +25,7 @@ from healthspark.schemas import (
     WORKOUTS,
     Feed,
 )
-from healthspark.session import cached
+from healthspark.session import cached, materialize
 from healthspark.sources.store import TableStore
 from healthspark.sources.tables import DailyTables
 
@@ -75,7 +75,7 @@ def merge_workouts_into_timeline(store: TableStore, entries: DataFrame) -> DataF
 
     These rows are returned, and kept as ``timeline_changes``.
     """
-    days = activity_days(clean_entries(entries, WORKOUTS))
+    days = materialize(activity_days(clean_entries(entries, WORKOUTS)))
     changes = store.replace("timeline_changes", activity_changes(store.read(TIMELINE), days))
     store.upsert(TIMELINE, changes.drop("change"))
     return changes

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from healthspark.operators.entries import with_parsed_time
-from healthspark.operators.rows import spread_if_small
+from healthspark.operators.sizing import spread_if_small
 from healthspark.plans.backfill import backfill, missed_days
 from healthspark.plans.export_folders import scan_unpacked_exports, unpack_exports
 from healthspark.queries.workspace import scratch_store

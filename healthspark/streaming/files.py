@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from healthspark.operators import lab_insert
 from healthspark.operators.lab_extract import lab_records
-from healthspark.operators.merge import stamped
+from healthspark.operators.merge import stamped, touched_by
 from healthspark.plans.backfill import newest_file_days
 from healthspark.plans.lab_review import REJECTED_RESULTS, UNREADABLE_REPORTS
 from healthspark.plans.loads import LoadSettings
@@ -51,7 +51,8 @@ def _export_sinks(feed: Feed, store: TableStore, files: DataFrame) -> Sinks:
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         with cached(exports.export_entries(batch, feed)) as entries:
-            loaded = store.read(table).where(F.col("file_id").isNotNull())
+            from_files = store.read(table).where(F.col("file_id").isNotNull())
+            loaded = touched_by(from_files, entries.select(*DAY_KEY).distinct(), DAY_KEY)
             newer = (
                 newest_file_days(entries, feed)
                 .join(loaded.select(*DAY_KEY, age.alias("stored_age")), list(DAY_KEY), "left")

@@ -11,7 +11,8 @@ from healthspark import session
 from healthspark.errors import HealthSparkError
 from healthspark.operators import lab_views, skew
 from healthspark.operators.components import label_components
-from healthspark.operators.rows import spread_if_small
+from healthspark.operators.merge import touched_by
+from healthspark.operators.sizing import prune_if_few, spread_if_small
 from healthspark.operators.summaries import summary_means
 from healthspark.operators.views import VIEW_KEY, RequestViews
 from healthspark.queries.catalog import all_queries
@@ -82,6 +83,17 @@ def test_only_small_inputs_are_shuffled_before_parsing(spark):
     assert "Exchange" not in physical_plan(spread_if_small(spark.range(10**12)))
 
 
+def test_only_few_keys_are_broadcast_for_pruning(spark):
+    rows = spark.range(100)
+    assert tuples(prune_if_few(rows, spark.range(2), ["id"])) == [(0,), (1,)]
+    assert prune_if_few(rows, spark.range(10**9), ["id"]) is rows
+
+
+def test_a_small_batch_does_not_shuffle_a_huge_table(spark):
+    plan = physical_plan(touched_by(spark.range(10**12), spark.range(10), ["id"]))
+    assert "BroadcastHashJoin" in plan and " Exchange " not in plan
+
+
 def skewed_rows(spark):
     """Key 0 holds a third of the rows, key 1 a sixth, and the others very few."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 = 1 THEN 1 ELSE id DIV 4 + 2 END AS key"
