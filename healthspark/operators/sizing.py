@@ -22,7 +22,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
 
 def partition_count(rows: DataFrame) -> int:
-    """How many partitions to ask for before costly parsing, lest Spark merge them by size."""
+    """A fixed number of partitions: one per core for a small input, else the session's number."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _cores(rows) if _leaves_cores_idle(rows) else configured
 

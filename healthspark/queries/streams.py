@@ -1,9 +1,12 @@
 """Queries that replay stored entries or files through a stream job and return its table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthspark.operators.lab_extract import RESULT_COLUMNS
+from healthspark.operators.sizing import partition_count
 from healthspark.operators.timeline import ACTIVITY_VALUES
 from healthspark.queries.workspace import store_with_copies
 from healthspark.schemas import ACTIVITY_DAILY, DAY_KEY, LAB_RESULTS, WORKOUTS, Table
@@ -63,5 +66,7 @@ def _live_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, *stored: Table) -> TableStore:
     store = store_with_copies(spark, data_dir, *stored)
-    replay(job, DataFolder(spark, data_dir), scratch_folder(spark, "landing"), store)
+    history = DataFolder(spark, data_dir)
+    partitions = max(partition_count(history.read(table.name)) for table in job.inputs)
+    replay(replace(job, partitions=partitions), history, scratch_folder(spark, "landing"), store)
     return store

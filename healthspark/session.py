@@ -54,7 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the jobs inside the block. Lost parts are recomputed."""
-    with default_settings(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+    spark = rows.sparkSession
+    with settings(spark, left_open(spark, _MERGE_SMALL_CACHED_PARTITIONS)):
         rows.persist()
     try:
         yield rows
@@ -63,17 +64,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of the settings that the session leaves open."""
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block, for calls that take a snapshot of them."""
     with _CHANGING_SETTINGS:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        previous = {name: spark.conf.get(name, None) for name in values}
         try:
+            for name, value in values.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no setting of its own."""
+    with _CHANGING_SETTINGS:
+        return {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None}
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

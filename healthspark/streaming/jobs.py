@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from healthspark.schemas import Table
-from healthspark.session import default_settings, run_together
+from healthspark.session import left_open, run_together, settings
 from healthspark.sources.filesystem import Folder
 from healthspark.sources.store import TableStore
 from healthspark.sources.tables import TableSource
@@ -31,11 +31,13 @@ class StreamJob:
     """A job's input tables, and the function that turns a store and their streams into sinks.
 
     Spark repeats a batch that was interrupted, so every sink gives the same table when it
-    sees a batch twice.
+    sees a batch twice. The number of ``partitions`` of the state is fixed at the first start and
+    defaults to the session's number of shuffle partitions.
     """
 
     inputs: tuple[Table, ...]
     sinks: Callable[..., Sinks]
+    partitions: int | None = None
 
     def start(self, landing: str, store: TableStore, **trigger) -> list[StreamingQuery]:
         """Follow the Parquet files that land under ``<landing>/<table>/``.
@@ -51,7 +53,10 @@ class StreamJob:
             for table in self.inputs
         ]
         progress = f"{store.location}/_progress"
-        with default_settings(store.spark, STATE_SETTINGS):
+        chosen = left_open(store.spark, STATE_SETTINGS)
+        if self.partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with settings(store.spark, chosen):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{progress}/{name}")
                 for name, sink in self.sinks(store, *streams).items()

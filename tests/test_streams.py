@@ -1,6 +1,7 @@
 """Stream jobs under disorder, repetition and crashes."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from healthspark.sources.store import TableStore
 from healthspark.sources.tables import DataFolder
 from healthspark.streaming import feeds
 from healthspark.streaming.files import export_stream, report_stream
-from healthspark.streaming.jobs import STATE_SETTINGS, replay
+from healthspark.streaming.jobs import replay
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -111,9 +112,11 @@ def test_lab_results_are_inserted_once_and_bad_ones_set_aside(spark, awkward_dir
 def test_a_replay_takes_several_batches_and_leaves_the_session_alone(
     spark, awkward_dir, tmp_path, store
 ):
-    job = feeds.FEED_STREAMS[feeds.LIVE_NUTRITION]
+    job = replace(feeds.FEED_STREAMS[feeds.LIVE_NUTRITION], partitions=2)
+    session_settings = spark.conf.getAll
     replay(job, DataFolder(spark, awkward_dir), str(tmp_path / "landing"), store, waves=3)
     progress = Path(store.location.removeprefix("file:")) / "_progress" / feeds.LIVE_NUTRITION
     assert sorted(path.name for path in progress.glob("commits/[0-9]*")) == ["0", "1", "2"]
     assert "RocksDB" in (progress / "offsets" / "0").read_text()
-    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+    assert sorted(path.name for path in progress.glob("state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.getAll == session_settings
