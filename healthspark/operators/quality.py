@@ -1,6 +1,6 @@
 """Profiles and plausibility checks. Their findings are warnings and never stop a load."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from healthspark.functions.text import or_empty
 from healthspark.operators.daily import body_days
 from healthspark.operators.rows import union_all, union_labelled
 from healthspark.operators.skew import number_rows
-from healthspark.schemas import DAY_KEY, LAB_RESULTS, NUTRITION_DAILY, REPORT_KEY
+from healthspark.schemas import DAY_KEY, LAB_RESULTS, NUTRITION_DAILY, REPORT_KEY, SUBJECT_KEY
 
 POUNDS_PER_KILOGRAM = 2.20462
 
@@ -49,15 +49,11 @@ def weight_ranges(weigh_ins: DataFrame) -> DataFrame:
     )
 
 
-def label_counts(entries: DataFrame, column: str) -> DataFrame:
-    """How often each subject used each label in ``column``; ``place`` 1 is the most frequent."""
-    most_frequent_first = Window.partitionBy("subject_id").orderBy(F.desc("row_count"), "label")
-    return (
-        entries.where(F.col(column).isNotNull())
-        .groupBy("subject_id", F.col(column).alias("label"))
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("place", F.row_number().over(most_frequent_first))
-    )
+def label_counts(entries: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFrame:
+    """How often each value of the column ``label`` occurs; ``place`` 1 is the most frequent."""
+    labelled = entries.where(F.col("label").isNotNull())
+    counts = labelled.groupBy(*by, "label").agg(F.count("*").alias("row_count"))
+    return number_rows(counts, by, [F.desc("row_count"), "label"], "place")
 
 
 def body_outliers(days: DataFrame, bounds: Mapping[str, Bounds] = BODY_BOUNDS) -> DataFrame:
@@ -145,7 +141,7 @@ def report_scan(decoded: DataFrame, results: DataFrame) -> DataFrame:
         .join(counts, list(REPORT_KEY), "left")
         .select(
             *REPORT_KEY,
-            F.col("file_no").cast("int"),
+            "file_no",
             "byte_count",
             status.alias("status"),
             "page_count",

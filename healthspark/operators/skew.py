@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthspark.functions.numbers import or_zero
 from healthspark.session import materialize
 
 # Bounds the broadcast. A key beyond this rank holds under 1/10,000 of the rows and stays whole.
@@ -59,7 +60,7 @@ class Shards:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number each group's rows from 1 without sorting a whole group in one task.
 
@@ -73,5 +74,7 @@ def number_rows(
     )
     rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy("_run")) - F.col("count")
     offsets = runs.groupBy(*run).count().select(*run, rows_before.alias("_offset"))
-    place = F.col("_offset") + F.row_number().over(Window.partitionBy(*run).orderBy(*order_by))
-    return runs.join(offsets, run).select(*rows.columns, place.alias(name))
+    # A cut splits at most one group, so there are fewer shifted runs than partitions.
+    shifted = runs.join(F.broadcast(offsets.where(F.col("_offset") > 0)), run, "left")
+    place = or_zero("_offset") + F.row_number().over(Window.partitionBy(*run).orderBy(*order_by))
+    return shifted.select(*rows.columns, place.cast("int").alias(name))

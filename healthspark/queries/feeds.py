@@ -73,11 +73,11 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's entries per meal name and per activity type, most frequent first."""
     labels = {MEALS.source: "meal", WORKOUTS.source: "activity_type"}
     parsed = _parsed_feeds(spark, data_dir)
-    counts = {
-        source: quality.label_counts(validly_dated(parsed[source]), column)
+    entries = {
+        source: validly_dated(parsed[source]).select("subject_id", F.col(column).alias("label"))
         for source, column in labels.items()
     }
-    return union_labelled(counts, "source")
+    return quality.label_counts(union_labelled(entries, "source"), by=["source", "subject_id"])
 
 
 def daily_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:

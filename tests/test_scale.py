@@ -78,6 +78,12 @@ def test_text_is_parsed_once_however_it_is_filtered(spark, awkward_dir):
     assert "content" not in physical_plan(queries["latest_export"](spark, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["lab_trends", "latest_abnormal_labs"])
+def test_top_rows_of_a_request_are_picked_before_the_shuffle(spark, awkward_dir, name):
+    plan = physical_plan(all_queries()[name](spark, awkward_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
 def test_only_small_inputs_are_shuffled_before_parsing(spark):
     assert "Exchange" in physical_plan(spread_if_small(spark.range(1000)))
     assert "Exchange" not in physical_plan(spread_if_small(spark.range(10**12)))
@@ -131,7 +137,7 @@ def test_rows_of_a_hot_group_are_numbered_like_a_window_would(spark):
         numbered = skew.number_rows(rows, ["key"], ["name"], "place")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("name")).cast("bigint")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("name"))
     assert_same_rows(numbered, rows.withColumn("place", place))
 
 
