@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthspark.errors import InvalidArgument
-from healthspark.functions.numbers import or_zero
 from healthspark.llm.expressions import SYMBOLS, WORD, count_matches
 from healthspark.llm.joins import salted_join, staged, unused_name
 from healthspark.operators.skew import number_rows

@@ -4,12 +4,29 @@ They run an operator over a whole table and report on every row, with digests in
 texts, so that two runs or two corpora are cheap to compare.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthspark.llm import decontamination, line_dedup, mixing, personal_data
+from healthspark.errors import InvalidArgument
+from healthspark.llm import (
+    decontamination,
+    html_extraction,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+    token_output,
+)
+from healthspark.llm.text_measures import MEASURES
+from healthspark.session import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +34,33 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    cut = suffix_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, the boilerplate that it loses, and whether it is kept."""
+    judged = quality_rules.apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_chars"
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest id among its near copies."""
+    groups = simhash.near_copy_groups(read_corpus_table(spark, data_dir, "documents"))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 10-word benchmark passages, and of which items."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -39,6 +83,37 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the token files written for the corpus, and its checksum."""
+    return write_and_index_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def write_and_index_tokens(
+    docs: DataFrame, location: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files and list the documents that decoding them gives back.
+
+    The files go to scratch space unless ``location`` is given. ``tokenizer_dir`` holds
+    ``TOKENIZER_FILE`` and defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    spark = docs.sparkSession
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise InvalidArgument(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    location = location or scratch_folder(spark, "tokens")
+    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_FILE)
+    token_output.write_tokens(docs, location, tokenizer_file, END_ID, by_word=True)
+    return token_output.read_tokens(spark, location).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the certain kinds, and all spans."""
     kinds = [recognizer.kind for recognizer in personal_data.RECOGNIZERS if recognizer.certain]
