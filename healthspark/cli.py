@@ -62,15 +62,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Load the newest exports and all lab reports, then check quality."""
+    sources, steps = options.source or SOURCES, options.step or STEPS
     refresh(
         spark,
         options.input,
         options.store,
         options.run_time or datetime.now(),
         run_id=options.run_id,
-        sources=options.source or SOURCES,
-        steps=options.step or STEPS,
-        settings=_load_settings(options),
+        sources=sources,
+        steps=steps,
+        settings=_load_settings(options, REPORT_SOURCE in sources and "extract" in steps),
     )
 
 
@@ -152,10 +153,10 @@ def _deliver(rows: DataFrame, options: Options) -> None:
         rows.show(truncate=60)
 
 
-def _load_settings(options: Options) -> LoadSettings:
+def _load_settings(options: Options, reads_reports: bool = True) -> LoadSettings:
     prefixes = (*BOILERPLATE_PREFIXES, *options.skip_prefix)
     return LoadSettings(
-        decoder=pdf_decoder() if options.reports == "pdf" else text_decoder,
+        decoder=pdf_decoder() if reads_reports and options.reports == "pdf" else text_decoder,
         report_rules=ReportRules(boilerplate_prefixes=prefixes, strict=options.strict),
         lab_name=options.lab_name,
     )

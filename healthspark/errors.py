@@ -17,6 +17,10 @@ class MissingTable(HealthSparkError):
     """A table or staged batch was asked for before anything wrote it."""
 
 
+class MissingDecoder(HealthSparkError):
+    """The package that reads a kind of file is not installed."""
+
+
 class NothingToLoad(HealthSparkError):
     """No subject delivered a usable file."""
 

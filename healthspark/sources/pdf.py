@@ -1,149 +1,28 @@
-"""The decoder for real PDF reports.
-
-It uses ``pdfplumber`` where that is installed. Otherwise a small stand-in reads the text layer of
-plain generated PDFs in the order in which it is drawn, and refuses the files that it cannot read.
-"""
+"""The decoder for real PDF reports, which runs ``pdfplumber`` on the executors."""
 
 import importlib.util
 import io
-import re
 import sys
-import zlib
-from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 
+from healthspark.errors import MissingDecoder
 from healthspark.sources.reports import Decoder, python_decoder
 
 # Executors get these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
-_LINK = re.compile(rb"\s*(\d+) \d+ R\b")
-_HEX = rb"\s*<([0-9A-Fa-f]+)>"
-_TOKEN = re.compile(
-    rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s/()<>\[\]]+", re.S
-)
-_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
-# Text moved right by more than this many thousandths of the font size starts a new word.
-_WORD_GAP = 200
-
-Font = Callable[[bytes], str]
-
 
 def pdf_decoder() -> Decoder:
-    """The best PDF decoder available, to be run on the executors."""
-    has_pdfplumber = importlib.util.find_spec("pdfplumber") is not None
-    return python_decoder(pdfplumber_pages if has_pdfplumber else text_layer_pages)
+    """The PDF decoder. Without ``pdfplumber``, here or on an executor, the job fails."""
+    if importlib.util.find_spec("pdfplumber") is None:
+        raise MissingDecoder(
+            "reading PDF reports needs pdfplumber on every machine: install healthspark[pdf], "
+            "or choose the text decoder (--reports text) if the files hold extracted text"
+        )
+    return python_decoder(pdfplumber_pages)
 
 
 def pdfplumber_pages(content: bytes) -> list[str | None]:
     with importlib.import_module("pdfplumber").open(io.BytesIO(content)) as document:
         return [page.extract_text() for page in document.pages]
-
-
-def text_layer_pages(content: bytes) -> list[str]:
-    """Each page's text, from an unencrypted PDF whose streams are plain or deflated."""
-    roots = re.findall(rb"/Root\s+(\d+)", content)
-    if not content.startswith(b"%PDF-") or not roots or b"/Encrypt" in content:
-        raise ValueError("not a complete, unencrypted PDF")
-    document = _Document(content)
-    return list(document.pages(document.entry(document.heads[int(roots[-1])], b"Pages"), b""))
-
-
-class _Document:
-    def __init__(self, content: bytes):
-        self.heads: dict[int, bytes] = {}
-        self._streams: dict[int, bytes] = {}
-        for number, head, stream in _OBJECT.findall(content):
-            self.heads[int(number)], self._streams[int(number)] = head, stream
-            if b"/ObjStm" in head:
-                first, packed = int(re.search(rb"/First\s+(\d+)", head)[1]), self._stream(number)
-                index = [int(value) for value in packed[:first].split()]
-                starts = [first + offset for offset in index[1::2]]
-                for inner, start, end in zip(index[::2], starts, [*starts[1:], None]):
-                    self.heads[inner] = packed[start:end]
-
-    def entry(self, head: bytes, key: bytes) -> bytes:
-        """What follows a dictionary key, or the object that it links to."""
-        rest = b"".join(re.split(rb"/%b\b" % key, head, maxsplit=1)[1:])
-        return self.heads[int(link[1])] if (link := _LINK.match(rest)) else rest
-
-    def pages(self, node: bytes, inherited: bytes) -> Iterator[str]:
-        resources = self.entry(node, b"Resources") or inherited
-        if b"/Kids" in node:
-            for kid in _links(node, b"Kids"):
-                yield from self.pages(self.heads[int(kid)], resources)
-            return
-        named = re.findall(rb"(/\S+)\s+(\d+) \d+ R", self.entry(resources, b"Font").split(b">>")[0])
-        fonts = {name: self._font(self.heads[int(number)]) for name, number in named}
-        yield _drawn_text(b"\n".join(map(self._stream, _links(node, b"Contents"))), fonts)
-
-    def _stream(self, number: bytes) -> bytes:
-        filters = re.findall(rb"/(\w+Decode)\b", self.heads[int(number)])
-        if filters not in ([], [b"FlateDecode"]):
-            raise ValueError(f"unsupported stream filters {filters}")
-        stream = self._streams[int(number)]
-        return zlib.decompress(stream) if filters else stream
-
-    def _font(self, head: bytes) -> Font:
-        if maps := _links(head, b"ToUnicode"):
-            return _mapped_font(self._stream(maps[0]), width=2 if b"/Type0" in head else 1)
-        if b"/Type0" in head or b"/Differences" in self.entry(head, b"Encoding"):
-            raise ValueError("a font does not say which characters it draws")
-        return lambda codes: codes.decode("mac_roman" if b"/MacRoman" in head else "cp1252")
-
-
-def _links(head: bytes, key: bytes) -> list[bytes]:
-    value = re.search(rb"/%b\s*(\[[^\]]*|[\d\s]+R)" % key, head)
-    return _LINK.findall(value[1]) if value else []
-
-
-def _mapped_font(cmap: bytes, width: int) -> Font:
-    texts: dict[int, str] = {}
-    for kind, section in re.findall(rb"beginbf(char|range)(.*?)endbf", cmap, re.S):
-        codes = _HEX + (_HEX if kind == b"range" else b"()")
-        for first, last, targets in re.findall(codes + rb"\s*(<\w+>|\[[^\]]*\])", section):
-            encoded = (bytes.fromhex(digits.decode()) for digits in re.findall(_HEX, targets))
-            listed = [target.decode("utf-16-be") for target in encoded]
-            for n, code in enumerate(range(int(first, 16), int(last or first, 16) + 1)):
-                texts[code] = listed[n] if n < len(listed) else chr(ord(listed[0]) + n)
-    return lambda codes: "".join(
-        texts.get(int.from_bytes(codes[at : at + width], "big"), "\N{REPLACEMENT CHARACTER}")
-        for at in range(0, len(codes), width)
-    )
-
-
-def _drawn_text(drawing: bytes, fonts: dict[bytes, Font]) -> str:
-    """Follow a page's text operators. Text at a new height starts a new line."""
-    lines: list[str] = []
-    operands: list[bytes] = []
-    font, height, line_height, gap = None, 0.0, None, ""
-    for token in _TOKEN.findall(drawing):
-        if token[:1] in b"(</+-.0123456789":
-            operands.append(token)
-            continue
-        if token == b"Tf":
-            font = fonts[operands[-2]]
-        elif token in (b"BT", b"Tm", b"Td", b"TD"):
-            start = height if token in (b"Td", b"TD") else 0
-            height, gap = round(start + (0 if token == b"BT" else float(operands[-1])), 1), " "
-        elif token in (b"T*", b"'", b'"'):
-            line_height = None
-        if token in (b"Tj", b"TJ", b"'", b'"'):
-            text = "".join(_shown(piece, font) for piece in operands)
-            lines.append(lines.pop() + gap + text if height == line_height else text)
-            line_height, gap = height, ""
-        operands.clear()
-    return "\n".join(lines)
-
-
-def _shown(piece: bytes, font: Font) -> str:
-    def unescape(match: re.Match) -> bytes:
-        return bytes([int(match[1], 8)]) if match[1] else _ESCAPES.get(match[2], match[2])
-
-    if piece.startswith(b"("):
-        return font(re.sub(rb"(?s)\\(?:([0-7]{1,3})|(.))", unescape, piece[1:-1]))
-    if piece.startswith(b"<"):
-        return font(bytes.fromhex(piece[1:-1].decode()))
-    return " " if -float(piece) > _WORD_GAP else ""

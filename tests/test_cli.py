@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import sys
 
 import pytest
 
@@ -82,8 +83,8 @@ def test_a_query_can_be_written_to_parquet(spark, awkward_dir, tmp_path):
     [
         (["quality"], "no table"),
         (["publish"], "jdbc.url"),
-        (["refresh", "--input={folder}/nowhere"], "input folder"),
-        (["refresh", "--input={folder}", "--run-id=a b"], "folder name"),
+        (["refresh", "--input={folder}/nowhere", "--reports=text"], "input folder"),
+        (["refresh", "--input={folder}", "--source=meals", "--run-id=a b"], "folder name"),
         (["download", "--output={folder}/out", "--requests={folder}/none.json"], "does not exist"),
         (["download", "--output={folder}/out", "--requests={folder}/typo.json"], "a subject_id"),
     ],
@@ -94,3 +95,13 @@ def test_a_foreseeable_problem_gives_a_message_and_a_failure_code(
     (tmp_path / "typo.json").write_text('{"request_id": 1, "subject": 7, "preset": "All Time"}')
     assert run(*(word.format(folder=tmp_path) for word in words), store=store.location) == 1
     assert hint in caplog.text
+
+
+@pytest.mark.parametrize("words", [["refresh", "--input"], ["stream", "lab_reports", "--landing"]])
+def test_a_missing_pdf_decoder_stops_the_job_before_any_load(
+    store, tmp_path, caplog, monkeypatch, words
+):
+    monkeypatch.setitem(sys.modules, "pdfplumber", None)
+    assert run(*words, write_inbox(tmp_path / "inbox"), store=store.location) == 1
+    assert "needs pdfplumber" in caplog.text
+    assert store.names() == []

@@ -1,4 +1,4 @@
-"""PDF decoding, SQL databases, staging and named files. The reports are made up for the tests."""
+"""Report decoders, SQL databases, staging and named files. The reports are made up for the tests."""
 
 import sys
 import zlib
@@ -23,63 +23,21 @@ from healthspark.sources.reports import python_decoder
 from healthspark.sources.tables import DailyTables, read_table
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
-PLAIN_FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>"
 
+def test_a_supplied_decoder_runs_on_executors_and_bad_files_are_listed(spark, store):
+    def read_pages(content):
+        return zlib.decompress(content).decode().split("|")
 
-def pdf_file(*drawings, font=PLAIN_FONT, cmap=b""):
-    """A PDF with one page per drawing, the pages stored in reverse order."""
-
-    def stream(data):
-        return b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % zlib.compress(data)
-
-    numbers = [100 - 2 * place for place in range(len(drawings))]
-    kids = b" ".join(b"%d 0 R" % number for number in numbers)
-    objects = {
-        1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Kids [%b] /Resources << /Font << /F1 3 0 R >> >> >>" % kids,
-        3: font,
-        4: stream(cmap),
-    }
-    for number, drawing in zip(numbers, drawings):
-        objects[number] = b"<< /Type /Page /Parent 2 0 R /Contents [%d 0 R] >>" % (number + 1)
-        objects[number + 1] = stream(b"BT /F1 9 Tf %b ET" % drawing)
-    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in sorted(objects.items()))
-    return b"%PDF-1.4\n" + body + b"trailer << /Root 1 0 R >>\n%%EOF"
-
-
-def test_text_operators_become_lines_and_words():
-    drawing = rb"""
-        72 700 Td (CBC (INCLUDES DIFF/PLT)) Tj
-        0 -12 Td [(CAROT\310) -20 (NE) -400 (\(SERUM\))] TJ
-        1 0 0 1 300 688 Tm <39 35> Tj
-        (next) '
-    """
-    pages = pdf.text_layer_pages(pdf_file(drawing, b"", b"(last) Tj"))
-    assert pages == ["CBC (INCLUDES DIFF/PLT)\nCAROTÈNE (SERUM) 95\nnext", "", "last"]
-
-
-def test_embedded_fonts_are_read_through_their_character_map():
-    font = b"<< /Type /Font /Subtype /Type0 /Encoding /Identity-H /ToUnicode 4 0 R >>"
-    cmap = b"""
-        1 beginbfchar <0001> <03B2> endbfchar
-        2 beginbfrange <0010> <0012> <0041> <0020> <0021> [<00660069> <D83DDE42>] endbfrange
-    """
-    content = pdf_file(b"<00010010001200200021> Tj", font=font, cmap=cmap)
-    assert pdf.text_layer_pages(content) == ["βACfi🙂"]
-
-
-def test_pdfs_are_decoded_on_executors_and_bad_ones_listed(spark, store):
-    good = pdf_file(b"(LIPID PANEL) Tj", b"", b"(LDL DIRECT 131 H Reference Range: <115) Tj")
+    good = zlib.compress(b"LIPID PANEL||LDL DIRECT 131 H Reference Range: <115")
     contents = {
         "good.pdf": good,
-        "cut off.pdf": good[:-60],
-        "encrypted.pdf": good.replace(b"/Root", b"/Encrypt 9 0 R /Root"),
+        "cut off.pdf": good[:-9],
         "missing.pdf": None,
-        "unmapped font.pdf": pdf_file(b"<0001> Tj", font=b"<< /Subtype /Type0 >>"),
+        "wrong encoding.pdf": zlib.compress(b"\xff"),
     }
     file = {"subject_id": 1, "modified_at": datetime(2025, 3, 4)}
     rows = [{**file, "path": path, "content": content} for path, content in contents.items()]
-    decoder = python_decoder(pdf.text_layer_pages)
+    decoder = python_decoder(read_pages)
     pages = store_pages(frame(spark, REPORT_FILES, rows), decoder, store)
     found = tuples(lab_records(pages), "page_no", "panel_name", "test_name", "result_text")
     assert found == [(3, "LIPID PANEL", "LDL DIRECT", "131.0 H")]
