@@ -1,6 +1,5 @@
 """Diet patterns: k-means on the shares of energy from fat, carbohydrate and protein."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,14 +9,11 @@ from healthspark.functions.numbers import finite, total
 from healthspark.session import materialize
 from healthspark.sources.filesystem import Folder
 
-logger = logging.getLogger(__name__)
-
 # Each axis with its nutrient column and that nutrient's kcal per gram.
 ENERGY_SOURCES = {"fat": ("fat_g", 9), "carb": ("carbohydrates_g", 4), "protein": ("protein_g", 4)}
 SHARES = tuple(f"{axis}_share" for axis in ENERGY_SOURCES)
 PATTERNS = 4
 TOLERANCE = 1e-3
-MAX_ITERATIONS = 100
 CENTRES_FILE = "diet_centres.json"
 
 Point = Sequence[float]
@@ -37,7 +33,8 @@ def fit_centres(points: DataFrame, patterns: int = PATTERNS) -> list[Point]:
 
     It starts from equal-sized groups by carbohydrate share rather than at random. The result is
     thus repeatable, and at least as tight as that simple split. While there are too few centres,
-    the member furthest from its centre becomes a new one.
+    the member furthest from its centre becomes a new one. It ends only when every centre is within
+    ``TOLERANCE`` of its members' mean; each iteration before that tightens the clusters.
     """
     cuts = points.approxQuantile("carb_share", [n / patterns for n in range(1, patterns)], 1e-4)
     group = sum(((F.col("carb_share") > cut).cast("int") for cut in cuts), F.lit(0))
@@ -45,7 +42,7 @@ def fit_centres(points: DataFrame, patterns: int = PATTERNS) -> list[Point]:
     proposed = [cluster.mean for cluster in _summarise(by_carbs)]
     if not proposed:
         return []
-    for _ in range(MAX_ITERATIONS):
+    while True:
         centres = proposed
         clusters = _summarise(_with_nearest(points, centres))
         proposed = [cluster.mean for cluster in clusters]
@@ -54,8 +51,6 @@ def fit_centres(points: DataFrame, patterns: int = PATTERNS) -> list[Point]:
             proposed.append(max(divisible, key=lambda cluster: cluster.radius).outermost)
         elif len(proposed) == len(centres) and _greatest_shift(centres, proposed) <= TOLERANCE:
             return centres
-    logger.warning("diet centres were still moving after %s iterations", MAX_ITERATIONS)
-    return proposed
 
 
 def assign_patterns(points: DataFrame, centres: Sequence[Point]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Each subject's line of weight change on net calories, in which wild weigh-ins count less."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ MIN_PAIRS = 10
 HUBER_THRESHOLD_LB = 1.0
 RELATIVE_TOLERANCE = 1e-5
 NEGLIGIBLE_LOSS = 1e-9
-MAX_ITERATIONS = 5000
+REWEIGHTING_PASSES = 500
 
 
 def robust_weight_trend(changes: DataFrame, threshold: float = HUBER_THRESHOLD_LB) -> DataFrame:
@@ -49,21 +50,20 @@ def huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: floa
     """Rows of slopes, intercepts and losses for consecutive groups of the given sizes.
 
     The method is iteratively reweighted least squares. A group is done when its loss is within
-    the tolerance of the lower bound that the dual problem gives.
+    the tolerance of the lower bound that the dual problem gives. The few groups on which that is
+    slow are solved by bisection instead, so every line returned is a least one.
     """
     lines = np.empty((3, len(sizes)))
     unfinished = np.arange(len(sizes))
     weights = np.ones_like(x)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(REWEIGHTING_PASSES):
         if not len(unfinished):
             break
         starts = np.cumsum(sizes) - sizes
         slope, intercept = _weighted_lines(x, y, weights, starts, sizes)
         residual = y - slope.repeat(sizes) * x - intercept.repeat(sizes)
 
-        clipped = residual.clip(-threshold, threshold)
-        loss = np.add.reduceat(clipped * (residual - clipped / 2), starts)
-        loss[loss < NEGLIGIBLE_LOSS] = 0
+        loss = _losses(residual, starts, threshold)
         lines[:, unfinished] = slope, intercept, loss
 
         # Weighted residuals are orthogonal to the design; scaled into range they are dual-feasible.
@@ -75,9 +75,42 @@ def huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: floa
         rows = goes_on.repeat(sizes)
         weights = threshold / np.maximum(abs(residual[rows]), threshold)
         x, y, sizes, unfinished = x[rows], y[rows], sizes[goes_on], unfinished[goes_on]
+    cuts = np.cumsum(sizes)[:-1]
+    for group, group_x, group_y in zip(unfinished, np.split(x, cuts), np.split(y, cuts)):
+        lines[:, group] = _bisected_line(group_x, group_y, threshold)
     return lines
 
 
+def _losses(residual: np.ndarray, starts: np.ndarray, threshold: float) -> np.ndarray:
+    clipped = residual.clip(-threshold, threshold)
+    loss = np.add.reduceat(clipped * (residual - clipped / 2), starts)
+    return np.where(loss < NEGLIGIBLE_LOSS, 0, loss)
+
+
+def _bisected_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, float, float]:
+    """One group's slope, intercept and loss. The loss is convex, so its derivatives only rise."""
+    offset = x - x.mean()
+
+    def best_level(slope: float) -> float:
+        rest = y - slope * offset
+        return _zero_of(lambda level: pulls(rest - level).sum(), rest.min(), rest.max())
+
+    def pulls(residual: np.ndarray) -> np.ndarray:
+        return residual.clip(-threshold, threshold)
+
+    steepest = np.ptp(y) / np.diff(np.unique(x)).min()
+    slope = _zero_of(lambda at: pulls(y - at * offset - best_level(at)) @ offset, -steepest, steepest)
+    intercept = best_level(slope) - slope * x.mean()
+    return slope, intercept, _losses(y - slope * x - intercept, np.array([0]), threshold)[0]
+
+
+def _zero_of(falling: Callable[[float], float], low: float, high: float) -> float:
+    """Halve the interval until no double lies inside it."""
+    while low < (middle := low / 2 + high / 2) < high and (value := falling(middle)):
+        low, high = (middle, high) if value > 0 else (low, middle)
+    return middle
+
+
 def _weighted_lines(
     x: np.ndarray, y: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

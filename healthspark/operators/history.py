@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from healthspark.functions.numbers import or_zero, total
+from healthspark.functions.numbers import total
 from healthspark.operators.rows import union_all, union_labelled
 from healthspark.operators.summaries import means
 from healthspark.schemas import DAY_KEY, LAB_KEY
@@ -22,29 +22,15 @@ VISIT_KEY = ("subject_id", "test_date")
 
 
 def rolling_summary(timeline: DataFrame, lengths: Sequence[int] = ROLLING_DAYS) -> DataFrame:
-    """On every date, the day count and means from so many calendar days before it up to it.
-
-    Spark adds a sliding frame up afresh for each row, so each figure is the difference of two
-    running totals instead. Whole pounds and their fractions are totalled apart, which keeps a
-    wild weight from costing precision after it has left the period.
-    """
-    pounds = F.rint("weight_lb")
-    days = _with_day_number(timeline).withColumns(
-        {"whole_lb": pounds, "fraction_lb": F.col("weight_lb") - pounds}
-    )
-    addends = {
-        "intake": ["calories_intake"],
-        "net": ["net_calories"],
-        "weight": ["whole_lb", "fraction_lb"],
-    }
+    """On every date, the day count and means from so many calendar days before it up to it."""
+    metrics = {"intake": "calories_intake", "net": "net_calories", "weight": "weight_lb"}
     figures = {}
     for length in lengths:
-        figures[f"days_{length}"] = _trailing(F.count("*"), length)
-        for label, names in addends.items():
-            amount = sum(_trailing(F.sum(name), length) for name in names)
-            values = _trailing(F.count(names[0]), length)
-            figures[f"avg_{label}_{length}"] = F.try_divide(amount, values)
-    return days.withColumns(figures).select(*DAY_KEY, *figures)
+        period = _by_day().rangeBetween(-length, 0)
+        figures[f"days_{length}"] = F.count("*").over(period)
+        for label, name in metrics.items():
+            figures[f"avg_{label}_{length}"] = F.avg(name).over(period)
+    return _with_day_number(timeline).withColumns(figures).select(*DAY_KEY, *figures)
 
 
 def period_summaries(timeline: DataFrame) -> DataFrame:
@@ -214,12 +200,6 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy("subject_id").orderBy("day_number")
 
 
-def _trailing(additive: Column, days: int) -> Column:
-    """A sum or count over the rows from ``days`` before each row's date up to it."""
-    expired = _by_day().rangeBetween(Window.unboundedPreceding, -days - 1)
-    return additive.over(_by_day()) - or_zero(additive.over(expired))
-
-
 def _last_known(name: str) -> tuple[Column, Column]:
     """The date and value of a column's latest non-null entry on or before each row's date."""
     known_on = F.when(F.col(name).isNotNull(), F.col("date"))

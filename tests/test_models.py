@@ -8,8 +8,9 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from healthspark.models import diet_clusters, lab_risk, pooled_weight
+from healthspark.models import diet_clusters, lab_risk, pooled_weight, robust_trend
 from healthspark.models.robust_trend import huber_lines
+from healthspark.operators.history import rolling_summary
 from healthspark.operators.weight import smoothed_weight
 from healthspark.queries import models as queries
 from healthspark.queries.sql import load_sql
@@ -54,7 +55,9 @@ def test_robust_lines_have_the_least_loss(spark, data_dir):
         assert loss <= least_huber_loss(x, y) * 1.0001 + 1e-9
 
 
-def test_robust_fit_converges_when_most_points_are_wild():
+@pytest.mark.parametrize("passes", [robust_trend.REWEIGHTING_PASSES, 3])
+def test_robust_fit_converges_when_most_points_are_wild(monkeypatch, passes):
+    monkeypatch.setattr(robust_trend, "REWEIGHTING_PASSES", passes)
     generator = np.random.default_rng(5)
     sizes = generator.integers(10, 14, 60)
     x = generator.choice([0.0, 0.0, 1.0, 2000.0, 2001.0, 90000.0], sizes.sum())
@@ -79,6 +82,27 @@ def test_smoothing_follows_the_recurrence_over_decades(spark, retention):
     assert [row[-1] for row in tuples(smoothed)] == pytest.approx(expected, rel=1e-11)
 
 
+def weighed_daily(spark, weights):
+    days = (date(2020, 1, 1) + timedelta(n) for n in range(len(weights)))
+    rows = [{"subject_id": 1, "date": day, "weight_lb": lb} for day, lb in zip(days, weights)]
+    return frame(spark, BODY_COMPOSITION, rows)
+
+
+def test_smoothing_remembers_a_weight_from_ten_years_ago(spark):
+    body = weighed_daily(spark, [1e300, *[None] * 3649, 180.0])
+    trends = [row[-1] for row in tuples(smoothed_weight(body))]
+    assert trends == pytest.approx([1e300, 1e300 * 0.9**3650], rel=1e-11)
+
+
+@pytest.mark.parametrize("wild", [1e18, float("inf")])
+def test_a_wild_weight_leaves_no_trace_in_later_rolling_means(spark, wild):
+    days = weighed_daily(spark, [wild, *[181.3] * 19])
+    timeline = days.selectExpr("*", "0 AS calories_intake", "0 AS net_calories")
+    means = [mean for _, mean in tuples(rolling_summary(timeline), "date", "avg_weight_7")]
+    assert means[7] > 1e17
+    assert means[8:] == pytest.approx([181.3] * 12, rel=1e-12)
+
+
 def examples(spark, previous_net):
     return spark.range(50).selectExpr(
         "id * 10 AS net",
@@ -197,3 +221,13 @@ def test_there_are_fewer_than_four_diets_only_with_fewer_points(spark, tmp_path,
     clustered = diet_clusters.diet_patterns(frame(spark, NUTRITION_DAILY, rows), str(tmp_path))
     saved = json.loads((tmp_path / diet_clusters.CENTRES_FILE).read_text())
     assert len(set(tuples(clustered, "cluster"))) == len(saved["centres"]) == min(distinct_diets, 4)
+
+
+def test_slowly_moving_centres_are_followed_until_they_rest(spark):
+    carbs = np.random.default_rng(1).exponential(30, 3000)
+    rows = [(1 - float(share), float(share), 0.0) for share in carbs]
+    points = spark.createDataFrame(rows, diet_clusters.SHARES).coalesce(1).cache()
+    centres = np.array(diet_clusters.fit_centres(points))[:, 1]
+    nearest = abs(carbs[:, None] - centres).argmin(axis=1)
+    means = [carbs[nearest == cluster].mean() for cluster in range(4)]
+    assert list(centres) == pytest.approx(means, abs=diet_clusters.TOLERANCE)
