@@ -19,6 +19,7 @@ from healthspark.plans.dashboard import publish_dashboards
 from healthspark.plans.download import download_records, write_downloads
 from healthspark.plans.loads import LoadSettings
 from healthspark.plans.refresh import SOURCES, STEPS, refresh
+from healthspark.plans.republish import refresh_and_republish
 from healthspark.queries.catalog import all_queries
 from healthspark.schemas import FEEDS, STORED_TABLES
 from healthspark.sources.database import URL_SETTING, configured_database
@@ -72,9 +73,19 @@ def _refresh(spark: SparkSession, options: Options) -> None:
         sources=sources,
         steps=steps,
         settings=_load_settings(options, REPORT_SOURCE in sources and "extract" in steps),
+        database=configured_database(spark) if options.into_database else None,
     )
 
 
+def _republish(spark: SparkSession, options: Options) -> None:
+    """Refresh the store, then replace every request's dashboard sections and download."""
+    settings, requests = _load_settings(options), read_requests(spark, options.requests)
+    run_time = options.run_time or datetime.now()
+    refresh_and_republish(
+        options.input, options.store, requests, run_time, options.output, settings
+    ).show()
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild a daily table from all exports ever delivered, as <table>_rebuilt."""
     feed = _FEEDS[options.source]
@@ -86,8 +97,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current as entries or files land."""
     if options.job == REPORT_SOURCE:
         job = report_stream(_load_settings(options))
+    elif options.job in _FEEDS:
+        job = export_stream(_FEEDS[options.job], options.time_format)
     else:
-        job = FEED_STREAMS.get(options.job) or export_stream(_FEEDS[options.job])
+        job = FEED_STREAMS[options.job]
     store = TableStore(spark, options.store)
     if options.every:
         job.start(options.landing, store, processingTime=options.every)
@@ -103,7 +116,7 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 
 def _download(spark: SparkSession, options: Options) -> None:
-    """Write one CSV file for each request."""
+    """Write one CSV file for each request, and list them in the table downloads."""
     store = TableStore(spark, options.store)
     write_downloads(download_records(store, read_requests(spark, options.requests)), options.output)
 
@@ -126,7 +139,7 @@ def _import(spark: SparkSession, options: Options) -> None:
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
-    """Copy the four tables to the configured SQL database."""
+    """Bring the four tables in the configured SQL database in line with the store."""
     store, database = TableStore(spark, options.store), configured_database(spark)
     for table in STORED_TABLES:
         database.publish(table.name, store.read(table.name).select(table.columns))
@@ -159,6 +172,8 @@ def _load_settings(options: Options, reads_reports: bool = True) -> LoadSettings
         decoder=pdf_decoder() if reads_reports and options.reports == "pdf" else text_decoder,
         report_rules=ReportRules(boilerplate_prefixes=prefixes, strict=options.strict),
         lab_name=options.lab_name,
+        time_formats=options.time_format,
+        reports_since=getattr(options, "reports_since", None),
     )
 
 
@@ -179,15 +194,22 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--source", action="append", choices=SOURCES, help="default: all")
     options.add_argument("--step", action="append", choices=STEPS, help="default: all")
     options.add_argument("--run-id", help="names the run; an earlier id resumes that run")
-    options.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    _add_report_options(options)
+    options.add_argument(
+        "--into-database", action="store_true", help="load the SQL database instead of the store"
+    )
+    for options in (options, add(_republish, "input", "store", "requests", "output")):
+        options.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+        options.add_argument(
+            "--reports-since", type=datetime.fromisoformat, help="skip older reports (UTC)"
+        )
+        _add_file_options(options)
 
     add(_backfill, "input", "store").add_argument("source", choices=_FEEDS)
 
     options = add(_stream, "landing", "store")
     options.add_argument("job", choices=[*FEED_STREAMS, *SOURCES])
     options.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
-    _add_report_options(options)
+    _add_file_options(options)
 
     add(_dashboard, "store", "requests", "output")
     add(_download, "store", "requests", "output")
@@ -206,7 +228,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_report_options(options: argparse.ArgumentParser) -> None:
+def _add_file_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        help="a further spelling of times in exports, such as 'yyyy-MM-dd HH:mm'",
+    )
     group = options.add_argument_group("lab reports")
     group.add_argument("--reports", choices=["pdf", "text"], default="pdf", help="what they hold")
     group.add_argument("--strict", action="store_true", help="use the strict extraction rules")

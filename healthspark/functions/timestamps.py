@@ -1,5 +1,6 @@
 """Wall-clock times. No result here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -12,21 +13,25 @@ _SLASH_FORM = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z"
 _SPELLED_FORM = rf"(?i)\A[a-z]+ \d\d?, {_YEAR} (?:0?[1-9]|1[0-2]){_MINUTE_SECOND} [ap]m\z"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: Column, more_formats: Sequence[str] = ()) -> Column:
     """Read a time written in any of the spellings that trackers export.
 
     These are ``2025-03-01``, ``2025-03-01 18:05:00`` (or with ``T``), ``3/1/2025`` and
     ``March 1, 2025 6:05:00 PM``, in any letter case. Other text and impossible dates give null.
     The text's shape picks the parser, because a parser that fails costs a JVM exception.
+
+    Text that none of them reads is tried against ``more_formats`` in order. These are Spark
+    datetime patterns without a zone, such as ``yyyy-MM-dd HH:mm``.
     """
     text = F.trim(text)
     iso = F.replace(text, F.lit("t"), F.lit("T"))
     year_first = F.regexp_replace(text, _SLASH_FORM, "$3-$1-$2")
-    return (
+    usual = (
         F.when(text.rlike(_ISO_FORM), iso.try_cast("timestamp_ntz"))
         .when(text.rlike(_SLASH_FORM), year_first.try_cast("timestamp_ntz"))
-        .when(text.rlike(_SPELLED_FORM), _parse_spelled(text))
+        .when(text.rlike(_SPELLED_FORM), _parse_by_pattern(text, "MMMM d, yyyy h:mm:ss a"))
     )
+    return F.coalesce(usual, *(_parse_by_pattern(text, pattern) for pattern in more_formats))
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -39,8 +44,8 @@ def day_text(day: Column) -> Column:
     return day.cast("date").cast("string")
 
 
-def _parse_spelled(text: Column) -> Column:
+def _parse_by_pattern(text: Column, pattern: str) -> Column:
     # Spark's only forgiving pattern parser yields zoned instants. Reading the text as UTC keeps
     # the times that the session's zone skips when its clocks go forward.
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit("MMMM d, yyyy h:mm:ss a X"))
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.timestamp_add("SECOND", F.unix_seconds(instant), wall_clock(datetime(1970, 1, 1)))

@@ -1,5 +1,7 @@
 """Cleaning raw meals, workouts and weigh-ins, whether they come from a feed or an export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from healthspark.operators.rows import computed_once
 from healthspark.schemas import Feed, require_columns
 
 
-def with_parsed_time(entries: DataFrame) -> DataFrame:
+def with_parsed_time(entries: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``parsed_at`` and its ``date``; both are null where the time text is invalid."""
-    parsed = entries.withColumn("parsed_at", parse_time(F.col("time_text")))
+    parsed = entries.withColumn("parsed_at", parse_time(F.col("time_text"), time_formats))
     return computed_once(parsed, "parsed_at").withColumn("date", F.to_date("parsed_at"))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from healthspark.functions.timestamps import wall_clock
 from healthspark.schemas import DAY_KEY, SUBJECT_KEY
 
+MAX_FILTER_SUBJECTS = 500
+
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after each batch row has replaced its stored row whole, or has been added.
@@ -29,6 +31,19 @@ def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     return stored.join(batch.select(*key), list(key), "left_semi")
 
 
+def near_subjects(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A part of the table that has every row of the batch's subjects.
+
+    A batch of few subjects becomes a filter that reaches the scan, which then skips the rest of
+    the sorted files. For a larger batch the part is the whole table.
+    """
+    subjects = batch.select("subject_id").distinct().take(MAX_FILTER_SUBJECTS + 1)
+    if len(subjects) > MAX_FILTER_SUBJECTS:
+        return stored
+    ids = ", ".join(f"{row.subject_id}L" for row in subjects if row.subject_id is not None)
+    return stored.where(f"subject_id IN ({ids or 'NULL'})")
+
+
 def stamped(batch: DataFrame, run_time: datetime) -> DataFrame:
     """The batch with ``created_at`` set to the run's time."""
     return batch.withColumn("created_at", wall_clock(run_time))
@@ -55,6 +70,22 @@ def upsert_counts(
     )
 
 
+def row_changes(
+    after: DataFrame, before: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Add ``change`` to a loaded table: whether the batch inserted, updated or kept each row."""
+    change = (
+        F.when(F.isnull("was_stored"), "inserted")
+        .when(F.col("in_batch"), "updated")
+        .otherwise("kept")
+    )
+    return (
+        after.join(before.select(*key, F.lit(True).alias("was_stored")), list(key), "left")
+        .join(batch.select(*key, F.lit(True).alias("in_batch")), list(key), "left")
+        .select(*after.columns, change.alias("change"))
+    )
+
+
 def overwritten_values(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per stored day and numeric column whose value the batch changes."""
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthspark.functions.health import BODY_BOUNDS, CALORIE_BOUNDS, Bounds
@@ -40,6 +40,32 @@ def feed_profile(parsed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def load_profile(records: DataFrame, date: str, label: str | None) -> DataFrame:
+    """What a load extracted: one row for each subject, labelled ``''``, and one for each label.
+
+    The weight range and the lab counts are null unless the records have such columns.
+    """
+
+    def if_present(name: str, figure: Column, data_type: str) -> Column:
+        return (figure if name in records.columns else F.lit(None)).cast(data_type)
+
+    labels = F.array(F.lit(""), *([F.nullif(label, F.lit(""))] if label else []))
+    return (
+        records.withColumn("label", F.explode(labels))
+        .where(F.col("label").isNotNull())
+        .groupBy("subject_id", "label")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+            if_present("weight_lb", F.min("weight_lb"), "double").alias("min_weight_lb"),
+            if_present("weight_lb", F.max("weight_lb"), "double").alias("max_weight_lb"),
+            if_present("test_name", F.count_distinct("test_name"), "long").alias("distinct_tests"),
+            if_present("is_abnormal", F.count_if("is_abnormal"), "long").alias("abnormal_count"),
+        )
+    )
+
+
 def weight_ranges(weigh_ins: DataFrame) -> DataFrame:
     """Each subject's least and greatest weight among the weigh-ins that a load would keep."""
     return (

@@ -4,12 +4,15 @@ Sizes are Spark's estimates, which come from file lengths. An unknown size count
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_BYTES_PER_CORE = 16 << 20
 MAX_BROADCAST_BYTES = 8 << 20
+# The 64-bit words of a Bloom filter. These 32 MB pass 1 in 30 strangers at 32 million keys.
+FILTER_WORDS = 1 << 22
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -34,6 +37,23 @@ def prune_if_few(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Data
     return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
 
 
+def keep_wanted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A semi join for bulky rows, of which the unwanted ones should not be shuffled.
+
+    Keys too many to broadcast are broadcast as a Bloom filter of fixed size ahead of the join.
+    """
+    if _estimated_bytes(wanted) <= MAX_BROADCAST_BYTES:
+        return prune_if_few(rows, wanted, key)
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    picks = (F.shiftrightunsigned(hashed, shift).cast("int") for shift in (40, 46, 52, 58))
+    masks = (F.call_function("shiftleft", one, pick) for pick in picks)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_possible = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_possible, "left_semi").join(wanted, list(key), "semi")
+
+
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) < _cores(rows) * SMALL_BYTES_PER_CORE
 

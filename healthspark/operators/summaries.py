@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from healthspark.functions.numbers import display_number
 from healthspark.functions.timestamps import day_text
-from healthspark.operators.rows import union_labelled
 from healthspark.operators.timeline import TIMELINE_VALUES, with_fat_mass
+from healthspark.operators.weight import MIN_TREND_PAIRS
 from healthspark.schemas import SUBJECT_KEY
 
 # The dashboard's summary metrics, those of them shown without decimals, and its chart lines.
@@ -71,22 +71,29 @@ def summary_tiles(summary: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFr
     )
 
 
-def captions(
-    trend: DataFrame, correlation: DataFrame, lab_summary: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """The figures that are printed beside the charts, as text. An undefined figure has no row."""
-
-    def caption(rows: DataFrame, figure: str, text: Column) -> DataFrame:
-        return rows.where(F.col(figure).isNotNull()).select(*by, text.alias("shown"))
-
-    verdict = F.concat_ws(" ", display_number(F.col("r"), 3), "strength", "direction")
-    rate = F.concat(display_number(F.col("abnormal_rate"), 1), F.lit("%"))
-    texts = {
-        "r_squared": caption(trend, "r_squared", display_number(F.col("r_squared"), 3)),
-        "correlation": caption(correlation, "r", verdict),
-        "abnormal_rate": caption(lab_summary, "abnormal_rate", rate),
-    }
-    return union_labelled(texts, "figure").select(*by, "figure", "shown")
+def captions(requests: DataFrame, correlation: DataFrame, lab_summary: DataFrame) -> DataFrame:
+    """Each request's figures as they are printed beside the charts; null where one is undefined."""
+    r, rate = F.col("r"), F.col("abnormal_rate")
+    verdict = F.format_string(
+        "Correlation coefficient: %s - %s %s correlation",
+        display_number(r, 3),
+        "strength",
+        "direction",
+    )
+    fit = F.format_string("Trend (R²=%s)", display_number(r * r, 3))
+    percentage = F.concat(display_number(rate, 1), F.lit("%"))
+    has_trend = r.isNotNull() & (F.col("pair_count") >= MIN_TREND_PAIRS)
+    return (
+        requests.join(correlation.drop("subject_id"), "request_id", "left")
+        .join(lab_summary.select("request_id", rate), "request_id", "left")
+        .select(
+            "request_id",
+            "subject_id",
+            F.when(r.isNotNull(), verdict).alias("correlation_text"),
+            F.when(has_trend, fit).alias("r_squared_text"),
+            F.when(rate.isNotNull(), percentage).alias("abnormal_rate_text"),
+        )
+    )
 
 
 def metric_series(
@@ -122,7 +129,7 @@ def preview(
 def day_table_with_average(days: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFrame:
     """``day_table`` in doubles, followed by a row dated ``AVERAGE`` with every column's mean.
 
-    A row with a null date stands for a group without days, which gets just the average row.
+    Rows with a null date are no days; a group that has no others gets just the average row.
     """
     average = with_fat_mass(days).groupBy(*by).agg(
         (F.count("date") + 1).cast("int").alias("row_no"),

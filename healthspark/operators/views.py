@@ -2,12 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthspark.functions.numbers import or_zero
 from healthspark.operators.sizing import prune_if_few
 from healthspark.operators.skew import Shards
-from healthspark.operators.timeline import align_days, stack_days
+from healthspark.operators.timeline import TIMELINE_VALUES, align_days, stack_days
 from healthspark.schemas import SUBJECT_KEY
 from healthspark.sources.tables import DailyTables
 
@@ -19,6 +20,8 @@ REQUESTS_PER_SHARD = 64
 SHARD_KEY = ("subject_id", "shard")
 # Identifies a request. Grouping on all three columns reuses the partitioning of the join.
 VIEW_KEY = ("request_id", *SHARD_KEY)
+# Identifies a window, with the requests of one shard that ask for it.
+WINDOW_KEY = (*SHARD_KEY, "window_start", "window_end", "request_ids")
 
 
 class RequestViews:
@@ -26,7 +29,7 @@ class RequestViews:
 
     A busy subject's requests are split into shards that each get a copy of the subject's rows.
     Every input is shuffled once, by subject and shard; joins, windows and aggregates on
-    ``VIEW_KEY`` then run in place.
+    ``VIEW_KEY`` or ``WINDOW_KEY`` then run in place.
     """
 
     def __init__(
@@ -42,50 +45,88 @@ class RequestViews:
 
     @cached_property
     def windows(self) -> DataFrame:
-        """Every request with ``window_start`` and ``window_end``; null without a timeline."""
+        """Every request with ``window_start`` and ``window_end``, both null without a timeline.
+
+        ``timeline_days`` counts the subject's dates, and ``day_count`` those in the window.
+        """
         spans = self._stacked.groupBy(*SHARD_KEY).agg(
-            F.min("date").alias("first_date"), F.max("date").alias("last_date")
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.collect_set("date").alias("dates"),
         )
-        preset, first, last = F.col("preset"), F.col("first_date"), F.col("last_date")
-        start = F.when(last.isNull(), None).when(preset == ALL_TIME, first)
-        for name, days in PRESET_DAYS.items():
-            start = start.when(preset == name, F.date_sub(last, days))
-        ends_at_last = last.isNull() | preset.isin(ALL_TIME, *PRESET_DAYS)
         requests = self._shards.split(self._requests, "request_id")
-        return requests.join(spans.hint("merge"), list(SHARD_KEY), "left").select(
-            *VIEW_KEY,
-            start.otherwise(F.coalesce("start_date", first)).alias("window_start"),
-            F.when(ends_at_last, last).otherwise(F.coalesce("end_date", last)).alias("window_end"),
-            "panels",
-            "tests",
+        inside = F.filter("dates", _is_in_window)
+        return (
+            requests.join(spans.hint("merge"), list(SHARD_KEY), "left")
+            .withColumns(_window_bounds())
+            .select(
+                *VIEW_KEY,
+                "window_start",
+                "window_end",
+                or_zero(F.array_size("dates")).cast("bigint").alias("timeline_days"),
+                or_zero(F.array_size(inside)).cast("bigint").alias("day_count"),
+                "panels",
+                "tests",
+            )
         )
 
-    @cached_property
-    def _timeline(self) -> DataFrame:
-        return align_days(self._stacked, SHARD_KEY)
-
-    def days(self, keep_empty: bool = False) -> DataFrame:
-        """The timeline rows in each window. ``keep_empty`` gives an empty window one null row."""
-        days = self.within_windows(self._timeline, "date", "left" if keep_empty else "inner")
-        return days.drop("panels", "tests")
+    def window_days(self, keep_empty: bool = False) -> DataFrame:
+        """The timeline rows of each distinct window, by ``WINDOW_KEY``; see ``per_request``.
 
-    def day_counts(self) -> DataFrame:
-        """Every request's window, with the days in its subject's timeline and in the window."""
-        shown = F.col("date").between(F.col("window_start"), F.col("window_end"))
-        return (
-            self.windows.join(self._timeline.hint("merge"), list(SHARD_KEY), "left")
-            .groupBy(*VIEW_KEY, "window_start", "window_end")
-            .agg(F.count("date").alias("timeline_days"), F.count_if(shown).alias("day_count"))
+        The daily tables are read once. ``keep_empty`` adds at most one row of nulls to a window,
+        and always to an empty one.
+        """
+        is_preset = F.col("preset").isin(ALL_TIME, *PRESET_DAYS)
+        dates = {name: F.when(~is_preset, F.col(name)) for name in ("start_date", "end_date")}
+        choices = (
+            self._shards.split(self._requests, "request_id")
+            .withColumns(dates)
+            .repartition(*SHARD_KEY)
+            .groupBy(*SHARD_KEY, "preset", *dates)
+            .agg(F.sort_array(F.collect_list("request_id")).alias("request_ids"))
+        )
+        history = Window.partitionBy(*SHARD_KEY)
+        timeline = align_days(self._stacked, SHARD_KEY).withColumns(
+            {"first_date": F.min("date").over(history), "last_date": F.max("date").over(history)}
         )
+        days = choices.join(timeline.hint("merge"), list(SHARD_KEY)).withColumns(_window_bounds())
+        days = days.withColumn("is_inside", _is_in_window(F.col("date")))
+        values = ("date", *TIMELINE_VALUES)
+        if not keep_empty:
+            return days.where("is_inside").select(*WINDOW_KEY, *values)
+        blanked = (f"if(is_inside, {name}, NULL) AS {name}" for name in values)
+        return days.where("is_inside OR date = first_date").selectExpr(*WINDOW_KEY, *blanked)
 
-    def within_windows(self, sharded: DataFrame, date_column: str, how: str = "inner") -> DataFrame:
+    def within_windows(self, sharded: DataFrame, date_column: str) -> DataFrame:
         """Join each request that has a window to the replicated rows dated inside it."""
         rows = sharded.withColumnsRenamed({"subject_id": "_subject", "shard": "_shard"})
         matches = [
             F.col("subject_id") == F.col("_subject"),
             F.col("shard") == F.col("_shard"),
-            F.col(date_column).between(F.col("window_start"), F.col("window_end")),
+            _is_in_window(F.col(date_column)),
         ]
         # A broadcast join would expand all of a busy subject's shards in the task that holds them.
         windows = self.windows.where(F.col("window_end").isNotNull())
-        return windows.join(rows.hint("merge"), matches, how).drop("_subject", "_shard")
+        return windows.join(rows.hint("merge"), matches).drop("_subject", "_shard")
+
+
+def per_request(rows: DataFrame, *keep: str) -> DataFrame:
+    """Give each request the rows of its window. Of ``WINDOW_KEY``, only ``keep`` stays."""
+    values = [name for name in rows.columns if name not in WINDOW_KEY]
+    return rows.select(F.explode("request_ids").alias("request_id"), *keep, *values)
+
+
+def _window_bounds() -> dict[str, Column]:
+    preset, first, last = F.col("preset"), F.col("first_date"), F.col("last_date")
+    start = F.when(last.isNull(), None).when(preset == ALL_TIME, first)
+    for name, days in PRESET_DAYS.items():
+        start = start.when(preset == name, F.date_sub(last, days))
+    ends_at_last = last.isNull() | preset.isin(ALL_TIME, *PRESET_DAYS)
+    return {
+        "window_start": start.otherwise(F.coalesce("start_date", first)),
+        "window_end": F.when(ends_at_last, last).otherwise(F.coalesce("end_date", last)),
+    }
+
+
+def _is_in_window(date: Column) -> Column:
+    return date.between(F.col("window_start"), F.col("window_end"))

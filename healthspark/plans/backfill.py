@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthspark.operators.daily import export_days
 from healthspark.operators.entries import with_parsed_time
 from healthspark.operators.rows import last_per_key, union_labelled
 from healthspark.schemas import DAY_KEY, EXPORT_KEY, FEEDS, Feed
@@ -18,8 +17,7 @@ def newest_file_days(entries: DataFrame, feed: Feed) -> DataFrame:
 
     Exports overlap, so they are rolled up one by one and never added together.
     """
-    file_columns = [name for name in ("file_id", *exports.EXPORT_AGE) if name in entries.columns]
-    per_file = export_days(entries.where(exports.is_loadable()), feed, [*DAY_KEY, *file_columns])
+    per_file = exports.file_days(entries, feed)
     return last_per_key(per_file, DAY_KEY, exports.EXPORT_AGE, F.count("*").alias("versions"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from healthspark.schemas import Feed
 from healthspark.sources.exports import export_cells
-from healthspark.sources.folders import write_files
+from healthspark.sources.folders import SUBJECT_MANIFEST, write_files
 from healthspark.sources.inbox import FolderInbox
 from healthspark.sources.store import TableStore
 
@@ -18,10 +18,11 @@ def unpack_exports(files: DataFrame, root: str) -> None:
     """Write each export to ``<root>/<source>/subject_id=<id>/<file_id>.csv``.
 
     The id names the file because, unlike the name that a subject chose, it is valid on any file
-    system.
+    system. The subjects' manifest is written last.
     """
     path = F.format_string("%s/subject_id=%d/%d.csv", "source", "subject_id", "file_id")
     write_files(files.select(path.alias("path"), F.col("content").alias("text")), root)
+    files.select("subject_id").distinct().write.mode("append").parquet(f"{root}/{SUBJECT_MANIFEST}")
 
 
 def scan_unpacked_exports(root: str, feed: Feed, store: TableStore) -> DataFrame:

@@ -10,13 +10,13 @@ from healthspark.operators.rows import union_labelled
 from healthspark.schemas import STORED_TABLES, Table
 from healthspark.session import run_together
 from healthspark.sources.store import TableStore
-from healthspark.sources.tables import TableSource
+from healthspark.sources.tables import LoadTarget, TableSource
 
 # The single wide table that the three daily tables replaced.
 OBSOLETE_TABLES = ("daily_health_summary",)
 
 
-def ensure_tables(store: TableStore, obsolete: Sequence[str] = OBSOLETE_TABLES) -> list[str]:
+def ensure_tables(store: LoadTarget, obsolete: Sequence[str] = OBSOLETE_TABLES) -> list[str]:
     """Drop the obsolete tables and create the absent ones, whose names are returned."""
     for name in obsolete:
         store.drop(name)
@@ -26,7 +26,7 @@ def ensure_tables(store: TableStore, obsolete: Sequence[str] = OBSOLETE_TABLES)
     return [table.name for table in absent]
 
 
-def migrate_tables(store: TableStore, tables: Sequence[Table] = STORED_TABLES) -> list[str]:
+def migrate_tables(store: LoadTarget, tables: Sequence[Table] = STORED_TABLES) -> list[str]:
     """Add the declared columns that stored tables lack, and return their names. No row moves."""
     return [name for table in tables for name in store.add_columns(table.name, table.schema)]
 

@@ -208,7 +208,8 @@ class Feed:
     """One kind of tracked event, which arrives as CSV exports or as single entries.
 
     ``headers`` maps each column to the CSV header that an export must have, ``note_header``
-    names the optional free-text column, and ``amounts`` lists the numeric columns.
+    names the optional free-text column, and ``amounts`` lists the numeric columns. ``label`` is
+    the column that says what kind of event an entry is, if there is one.
     """
 
     source: str
@@ -217,6 +218,7 @@ class Feed:
     headers: Mapping[str, str]
     note_header: str
     amounts: tuple[str, ...]
+    label: str | None = None
 
 
 MEALS = Feed(
@@ -226,6 +228,7 @@ MEALS = Feed(
     headers={"time_text": "Date", "meal": "Meal", **NUTRIENT_HEADERS},
     note_header="Note",
     amounts=NUTRIENTS,
+    label="meal",
 )
 WORKOUTS = Feed(
     source="workouts",
@@ -241,6 +244,7 @@ WORKOUTS = Feed(
     },
     note_header="Title",
     amounts=WORKOUT_AMOUNTS,
+    label="activity_type",
 )
 WEIGH_INS = Feed(
     source="weigh_ins",

@@ -1,15 +1,29 @@
-"""Publishing tables to a SQL database over JDBC, and reading them from it."""
+"""Loading the tables into a SQL database over JDBC, and reading them from it.
 
-from collections.abc import Mapping
+Executors never write to a table that is in use. They fill a new staging table side by side, and
+one transaction then merges it. A load that fails at any point therefore leaves every row as it was.
+"""
+
+import threading
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from healthspark.errors import InvalidArgument
-from healthspark.schemas import TABLES
-from healthspark.session import is_local, scratch_folder
+from healthspark.schemas import DOUBLE, INT, STRING, TABLES, WALL_CLOCK
+from healthspark.session import is_local, materialize, scratch_folder
 
 URL_SETTING = "spark.healthspark.jdbc.url"
-PUBLISH_ATTEMPTS = 3
+STAGING_ATTEMPTS = 3
+# Many databases ignore case or trailing spaces in keys. A digest of a key's text is exact in all.
+KEY_DIGEST = "key_digest"
+LOADED_BATCHES = "loaded_batches"
+
+_SQL_TYPES = {DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", WALL_CLOCK: "TIMESTAMP"}
 
 
 class Database:
@@ -29,28 +43,18 @@ class Database:
         self._url = url
         self._properties = {"batchsize": "5000", "fetchsize": "5000", **(properties or {})}
         self._connections = connections
+        self._one_write_at_a_time = threading.RLock()
 
-    def publish(self, name: str, rows: DataFrame) -> None:
-        """Make the database table hold exactly these rows, creating it if absent.
-
-        Where the database allows, an existing table is emptied rather than dropped, which keeps
-        its indexes and grants. Each partition commits on its own. Readers thus see the table
-        fill, and a partition whose executor is lost just after its commit is inserted again.
-        The row count shows that, and the table is then published anew.
-        """
-        expected = rows.count()
-        writer = rows.repartition(self._connections, *TABLES[name].key).write
-        for _ in range(PUBLISH_ATTEMPTS):
-            writer.option("truncate", True).jdbc(self._url, name, "overwrite", self._properties)
-            if self._select_one(f"COUNT(*) AS row_count FROM {name}")[0] == expected:
-                return
-        raise OSError(f"{name} does not hold the {expected} rows that were published")
+    def exists(self, name: str) -> bool:
+        with self._connection() as connection:
+            catalog, schema = connection.getMetaData(), connection.getSchema()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            return catalog.getTables(None, schema, stored_name, None).next()
 
     def read(self, name: str) -> DataFrame:
-        """Read a table in parallel ranges of subjects, in its declared column types."""
-        low, high = self._select_one(
-            f'MIN("subject_id") AS low_id, MAX("subject_id") AS high_id FROM {name}'
-        )
+        """Read a table in parallel ranges of subjects, in its declared columns and types."""
+        bounds = f'MIN("subject_id") AS low_id, MAX("subject_id") AS high_id FROM {name}'
+        low, high = self._select(bounds).first()
         rows = self._spark.read.option("preferTimestampNTZ", True).jdbc(
             self._url,
             name,
@@ -62,9 +66,130 @@ class Database:
         )
         return rows.to(TABLES[name].schema)
 
-    def _select_one(self, selection: str) -> tuple:
+    def highest_id(self, name: str) -> int | None:
+        return self._select(f'MAX("id") AS highest_id FROM {name}').first()[0]
+
+    def has_batch(self, name: str, label: str) -> bool:
+        """Whether a batch with this label was ever merged into the table."""
+        query = f"batch FROM {LOADED_BATCHES} WHERE batch = {_batch_literal(name, label)}"
+        return self.exists(LOADED_BATCHES) and not self._select(query).isEmpty()
+
+    def create(self, name: str, schema: StructType, key: Sequence[str]) -> None:
+        """Create an empty table with a unique key, unless one of that name exists."""
+        if self.exists(name):
+            return
+        shape, key = _with_digest(self._spark.createDataFrame([], schema).limit(0), key)
+        with self._staged(shape, key) as staging:
+            self._execute(
+                f"CREATE TABLE {name} AS SELECT * FROM {staging} WITH NO DATA",
+                f"CREATE UNIQUE INDEX {name}_key ON {name} ({_listed(key)})",
+            )
+
+    def drop(self, name: str) -> None:
+        if self.exists(name):
+            self._execute(f"DROP TABLE {name}")
+
+    def add_columns(self, name: str, wanted: StructType) -> list[str]:
+        """Add the wanted number and time columns that are absent, and return their names."""
+        present = self._columns(name)
+        absent = [f for f in wanted if f.name not in present and f.dataType in _SQL_TYPES]
+        self._execute(
+            *(f'ALTER TABLE {name} ADD COLUMN "{f.name}" {_SQL_TYPES[f.dataType]}' for f in absent)
+        )
+        return [field.name for field in absent]
+
+    def upsert(self, name: str, rows: DataFrame, label: str | None = None) -> None:
+        """Add or replace rows, one per key. A label that was merged before is skipped."""
+        self._merge(name, rows, label, replaces=True)
+
+    def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
+        """Add the rows whose keys the table lacks. A label that was merged before is skipped."""
+        self._merge(name, rows, label, replaces=False)
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows, creating it if absent. Only changes are sent."""
+        key = list(TABLES[name].key)
+        self.create(name, rows.schema, key)
+        stored = materialize(self.read(name).select(rows.columns))
+        changed, stored_key = self._keyed(name, materialize(rows.subtract(stored)))
+        gone, _ = self._keyed(name, stored.join(rows, key, "left_anti").select(key))
+        with self._staged(changed, stored_key) as new, self._staged(gone, stored_key) as old:
+            self._execute(
+                _delete_matches(name, old, stored_key),
+                _delete_matches(name, new, stored_key),
+                _insert_absent(name, new, stored_key, changed.columns),
+            )
+
+    def _merge(self, name: str, rows: DataFrame, label: str | None, replaces: bool) -> None:
+        if label and self.has_batch(name, label):
+            return
+        rows, key = self._keyed(name, rows)
+        with self._staged(rows, key) as staging:
+            statements = [_delete_matches(name, staging, key)] if replaces else []
+            statements.append(_insert_absent(name, staging, key, rows.columns))
+            if label:
+                if not self.exists(LOADED_BATCHES):
+                    self._execute(f"CREATE TABLE {LOADED_BATCHES} (batch VARCHAR(255) PRIMARY KEY)")
+                batch = _batch_literal(name, label)
+                statements.append(f"INSERT INTO {LOADED_BATCHES} VALUES ({batch})")
+            self._execute(*statements)
+
+    def _keyed(self, name: str, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+        """The rows as the table takes them, and the columns on which they meet stored ones."""
+        key = TABLES[name].key
+        return _with_digest(rows, key) if KEY_DIGEST in self._columns(name) else (rows, key)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds the rows until the block ends.
+
+        Each partition commits on its own, and one whose executor is lost just after its commit
+        is inserted again. The row count shows that, and the table is then filled anew.
+        """
+        staging, expected = f"staging_{uuid.uuid4().hex[:16]}", rows.count()
+        writer = rows.repartition(self._connections, *key).write
+        if KEY_DIGEST in key:
+            writer = writer.option("createTableColumnTypes", f"{KEY_DIGEST} VARCHAR(64)")
+        with self._one_write_at_a_time:
+            try:
+                for _ in range(STAGING_ATTEMPTS):
+                    writer.jdbc(self._url, staging, "overwrite", self._properties)
+                    if self._select(f"COUNT(*) AS row_count FROM {staging}").first()[0] == expected:
+                        break
+                else:
+                    raise OSError(f"{staging} does not hold the {expected} rows sent to it")
+                self._execute(f"CREATE INDEX {staging}_key ON {staging} ({_listed(key)})")
+                yield staging
+            finally:
+                self.drop(staging)
+
+    def _columns(self, name: str) -> list[str]:
+        return self._select(f"* FROM {name}").columns
+
+    def _select(self, selection: str) -> DataFrame:
         query = f"(SELECT {selection}) answer"
-        return self._spark.read.jdbc(self._url, query, properties=self._properties).first()
+        return self._spark.read.jdbc(self._url, query, properties=self._properties)
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        """A JDBC connection from the session's own JVM. What is not committed is undone."""
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._properties)
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
 
 
 def configured_database(spark: SparkSession) -> Database:
@@ -84,3 +209,34 @@ def configured_or_embedded_database(spark: SparkSession) -> Database:
     folder = scratch_folder(spark, "database").removeprefix("file:")
     spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(spark, f"jdbc:derby:{folder}/health;create=true")
+
+
+def _with_digest(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Let ``KEY_DIGEST`` stand in for the text columns of the key, if it has any."""
+    texts = [name for name in key if rows.schema[name].dataType == STRING]
+    if not texts:
+        return rows, key
+    digested = rows.withColumn(KEY_DIGEST, F.sha2(F.concat_ws("\0", *texts), 256))
+    return digested, [*(name for name in key if name not in texts), KEY_DIGEST]
+
+
+def _delete_matches(table: str, staging: str, key: Sequence[str]) -> str:
+    return f"DELETE FROM {table} WHERE {_has_match(table, staging, key)}"
+
+
+def _insert_absent(table: str, staging: str, key: Sequence[str], columns: Sequence[str]) -> str:
+    names, is_stored = _listed(columns), _has_match(staging, table, key)
+    return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE NOT {is_stored}"
+
+
+def _has_match(table: str, other: str, key: Sequence[str]) -> str:
+    same_key = " AND ".join(f'{other}."{name}" = {table}."{name}"' for name in key)
+    return f"EXISTS (SELECT 1 FROM {other} WHERE {same_key})"
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _batch_literal(name: str, label: str) -> str:
+    return "'" + f"{name}/{label}".replace("'", "''") + "'"

@@ -2,6 +2,7 @@
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,12 +39,23 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Write a new file that appears whole or not at all."""
-        stream = self._files.create(self._path(f"{name}.draft"))
+        self.write_note(f"{name}.draft", content)
+        self.move(f"{name}.draft", name)
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Write a file in place, over an earlier one. A crash can leave it torn."""
+        stream = self._files.create(self._path(name))
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.move(f"{name}.draft", name)
+
+    def read_note(self, name: str) -> dict | None:
+        """What ``write_note`` wrote; None if the file is absent, torn or just being written."""
+        try:
+            return self.read_json(name) if self.exists(name) else None
+        except (ValueError, Py4JJavaError):
+            return None
 
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._path(name), self._path(new_name)):

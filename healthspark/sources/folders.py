@@ -6,19 +6,22 @@ from a DataFrame, so they would open every stale export. And its writers choose
 names. The tasks here use ``pyarrow.fs``, which reaches local, S3, GCS, Azure and HDFS locations.
 """
 
+import os
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthspark.errors import InvalidArgument
 from healthspark.sources.filesystem import Folder
 
 # Executors get these functions with the task and need not have the package installed.
@@ -26,45 +29,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-_LISTING_SCHEMA = "path string, is_file boolean, modified_at timestamp_ntz"
+# An optional table of ``subject_id`` in the top folder, which says whose folders to look for.
+SUBJECT_MANIFEST = "subjects.parquet"
+
+_LISTED_FILE = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us")})
 _SUBJECT_FOLDER = r"/subject_id=(-?\d+)(?:/|\z)"
+_NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 32
 
 
-def list_subject_files(spark: SparkSession, root: str, sources: Sequence[str]) -> DataFrame:
+def list_subject_files(spark: SparkSession, root: str, source: str) -> DataFrame:
     """The files in ``<root>/<source>/subject_id=<id>/``, without opening any.
 
-    ``path`` is relative to ``root`` and ``modified_at`` is in UTC.
+    The subjects' folders are dealt over the executors, which list one at a time. ``path`` is
+    relative to ``root`` and ``modified_at`` is in UTC.
     """
     location = Folder(spark, root).location
 
     def list_folders(batches: Batches) -> Batches:
         files = _open_location(location)
-        for batch in batches:
-            folders = batch["path"].to_pylist()
-            selectors = (fs.FileSelector(folder, allow_not_found=True) for folder in folders)
-            found = [info for selector in selectors for info in files.get_file_info(selector)]
-            yield pa.record_batch(
-                {
-                    "path": pa.array([info.path for info in found], pa.string()),
-                    "is_file": pa.array([info.is_file for info in found], pa.bool_()),
-                    "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us")),
-                }
-            )
-
-    subject_folders = (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(sources))).alias("path"))
-        .mapInArrow(list_folders, _LISTING_SCHEMA)
-        .where(~F.col("is_file") & F.col("path").rlike(_SUBJECT_FOLDER))
-    )
+        found = (
+            {"path": info.path, "modified_at": info.mtime}
+            for batch in batches
+            for folder in batch["path"].to_pylist()
+            for info in files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            if info.is_file
+        )
+        return (pa.RecordBatch.from_pylist(page, _LISTED_FILE) for page in _pages(found))
+
     return (
-        _by_path(subject_folders.select("path"))
-        .mapInArrow(list_folders, _LISTING_SCHEMA)
-        .where("is_file")
+        _by_path(_subject_folders(spark, root, source))
+        .mapInArrow(list_folders, "path string, modified_at timestamp_ntz")
         .select(
             F.regexp_extract("path", _SUBJECT_FOLDER, 1).cast("bigint").alias("subject_id"),
-            F.substring_index("path", "/", 1).alias("source"),
+            F.lit(source).alias("source"),
             F.substring_index("path", "/", -1).alias("file_name"),
             "modified_at",
             "path",
@@ -73,29 +71,34 @@ def list_subject_files(spark: SparkSession, root: str, sources: Sequence[str]) -
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's bytes as ``content``; null if it has vanished or is forbidden."""
+    """Add each listed file's ``content``, or the ``read_error`` ``vanished`` or ``forbidden``."""
     location = Folder(listing.sparkSession, root).location
 
-    def read(files: fs.FileSystem, path: str) -> bytes | None:
-        try:
-            with files.open_input_stream(path, compression=None) as stream:
-                return stream.read()
-        except (FileNotFoundError, PermissionError):
-            return None
-
     def read_batches(batches: Batches) -> Batches:
         files = _open_location(location)
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
                 some = batch.slice(start, _FILES_PER_BATCH)
-                contents = [read(files, path) for path in some["path"].to_pylist()]
-                yield some.append_column("content", pa.array(contents, pa.binary()))
+                contents, errors = zip(*(_read(files, path) for path in some["path"].to_pylist()))
+                some = some.append_column("content", pa.array(contents, pa.binary()))
+                yield some.append_column("read_error", pa.array(errors, pa.string()))
+
+    columns = f"{listing.schema.toDDL()}, content binary, read_error string"
+    return _by_path(listing).mapInArrow(read_batches, columns)
 
-    return _by_path(listing).mapInArrow(read_batches, f"{listing.schema.toDDL()}, content binary")
+
+def read_error(files: DataFrame) -> Column:
+    """Why ``read_files`` could not open a file; always null for files that came from a table."""
+    return F.col("read_error") if "read_error" in files.columns else F.lit(None).cast("string")
 
 
 def write_files(pieces: DataFrame, root: str, order_by: Sequence[str] = ()) -> None:
-    """Write one UTF-8 file per ``path``, made of its rows' ``text`` in the given order.
+    """Write one UTF-8 file per ``path``, made of its rows' ``text`` in the given order."""
+    files_written(pieces, root, order_by).write.format("noop").mode("append").save()
+
+
+def files_written(pieces: DataFrame, root: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """The paths of ``write_files``. The files are written whenever these rows are computed.
 
     Text streams through the task, and a file takes its name only when complete. A lost executor
     therefore leaves no half file, and a retry or a rerun replaces what was there.
@@ -104,21 +107,73 @@ def write_files(pieces: DataFrame, root: str, order_by: Sequence[str] = ()) -> N
 
     def write_batches(batches: Batches) -> Batches:
         files = _open_location(location)
-        rows = (row for b in batches for row in zip(b["path"].to_pylist(), b["text"].to_pylist()))
-        for path, file_rows in groupby(rows, key=itemgetter(0)):
-            if {"", ".."} & set(path.split("/")):
-                raise ValueError(f"{path!r} is not a path inside {location}")
-            folder = posixpath.dirname(path)
-            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-            files.base_fs.create_dir(posixpath.join(files.base_path, folder))
-            with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                for _, text in file_rows:
-                    stream.write(text.encode())
-            files.move(draft, path)
-        yield from ()
+        by_file = groupby(_joined_texts(batches), key=itemgetter(0))
+        paths = (_write(files, path, map(itemgetter(1), parts)) for path, parts in by_file)
+        return (pa.record_batch({"path": page}) for page in _pages(paths))
 
     ordered = _by_path(pieces).sortWithinPartitions("path", *order_by).select("path", "text")
-    ordered.mapInArrow(write_batches, "path string").write.format("noop").mode("append").save()
+    return ordered.mapInArrow(write_batches, "path string")
+
+
+def _subject_folders(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The ``path`` of each subject's folder, from the manifest or else a page of names at a time.
+
+    Arrow can list a remote folder only whole, so a remote inbox must have the manifest.
+    """
+    top = Folder(spark, root)
+    if top.exists(SUBJECT_MANIFEST):
+        subjects = spark.read.parquet(f"{top.location}/{SUBJECT_MANIFEST}")
+        path = F.concat(F.lit(f"{source}/subject_id="), "subject_id")
+        return subjects.select(path.alias("path")).dropna().distinct()
+    if not top.location.startswith("file:"):
+        raise InvalidArgument(f"{top.location} needs {SUBJECT_MANIFEST}, a table of subject_id")
+    folder = f"{top.location.removeprefix('file:')}/{source}"
+
+    def read_names(batches: Batches) -> Batches:
+        for _ in batches:
+            with os.scandir(folder) as entries:
+                paths = (f"{source}/{entry.name}" for entry in entries if entry.is_dir())
+                yield from (pa.record_batch({"path": page}) for page in _pages(paths))
+
+    once_if_present = spark.range(int(top.exists(source)), numPartitions=1)
+    names = once_if_present.mapInArrow(read_names, "path string")
+    return names.where(F.col("path").rlike(_SUBJECT_FOLDER))
+
+
+def _pages(items: Iterator) -> Iterator[list]:
+    while page := list(islice(items, _NAMES_PER_BATCH)):
+        yield page
+
+
+def _read(files: fs.FileSystem, path: str) -> tuple[bytes | None, str | None]:
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read(), None
+    except FileNotFoundError:
+        return None, "vanished"
+    except PermissionError:
+        return None, "forbidden"
+
+
+def _joined_texts(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
+    """For each batch and each ``path`` in it, the bytes of its consecutive texts in one piece."""
+    for batch in batches:
+        paths = pc.run_end_encode(batch["path"])
+        texts = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["text"])
+        for path, text in zip(paths.values, pc.binary_join(texts, "")):
+            yield path.as_py(), text.as_buffer()
+
+
+def _write(files: fs.SubTreeFileSystem, path: str, parts: Iterable[pa.Buffer]) -> str:
+    if {"", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a path inside {files.base_path}")
+    folder = posixpath.dirname(path)
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+    files.base_fs.create_dir(posixpath.join(files.base_path, folder))
+    with files.open_output_stream(draft, compression=None) as stream:
+        stream.writelines(parts)
+    files.move(draft, path)
+    return path
 
 
 def _by_path(files: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ to a new numbered folder, ``<table>/<number>-<kind>[-<label>]``, and counts only
 file is there. That file names the columns, the key and the batches that make up the table. A load
 thus writes its batch rather than the table, a stopped load leaves the table as it was, and
 nothing is ever deleted. A table takes one writer at a time.
+
+Before it begins, a write notes its folder and the commit before it in ``<table>/_head.json``. The
+current commit is one of those two, so no read or write has to list the table's past folders.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from healthspark.schemas import require_columns
 from healthspark.sources.filesystem import Folder
 
 _COMMIT_FILE = "_commit.json"
+_HEAD_FILE = "_head.json"
 _BATCH_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(?:-(?P<label>.+))?")
 
 Audit = Callable[[str, DataFrame], None]
@@ -33,6 +36,7 @@ class _Version(NamedTuple):
     schema: StructType
     key: Sequence[str]
     batches: Sequence[str] = ()
+    highest_id: int | None = None
 
 
 class TableStore:
@@ -59,6 +63,15 @@ class TableStore:
         commit = self._last_commit(name)
         return commit is not None and _part(commit, "kind") != "drop"
 
+    def has_batch(self, name: str, label: str) -> bool:
+        """Whether a batch with this label was ever committed to the table."""
+        write = self._labelled_write(name, label)
+        return write is not None and self._is_committed(name, write["batch"])
+
+    def highest_id(self, name: str) -> int | None:
+        """A number that no value of the column ``id`` exceeds, if the commits have recorded one."""
+        return self._version(name).highest_id
+
     def read(self, name: str, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch with the label ``before``."""
         return self._rows(self._version(name, before))
@@ -110,7 +123,7 @@ class TableStore:
                     yield f"{self.location}/{name}/{batch}"
 
     def _add(self, name: str, kind: str, rows: DataFrame, label: str | None) -> None:
-        if label and self._last_commit(name, before=label) != self._last_commit(name):
+        if label and self.has_batch(name, label):
             return
         version = self._version(name)
         if kind == "upsert" and not version.key:
@@ -136,18 +149,38 @@ class TableStore:
         self, version: _Version, kind: str, rows: DataFrame | None = None, label: str | None = None
     ) -> _Version:
         """Make ``version`` current, with ``rows`` as its newest batch."""
-        numbers = (int(_part(batch, "number")) for batch in self._batch_folders(version.table))
-        batch = f"{max(numbers, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
+        batch = self._begin(version.table, kind, label)
         path = f"{version.table}/{batch}"
         if rows is not None:
-            rows.write.parquet(f"{self.location}/{path}")
-            version = version._replace(batches=[*version.batches, batch])
+            # Sorted files let a filter on a few subjects skip all other row groups and pages.
+            ordered = rows.sortWithinPartitions(*version.key) if version.key else rows
+            ordered.write.parquet(f"{self.location}/{path}")
+            version = self._with_batch(version, batch)
             if self._audit:
                 self._audit(version.table, self._scan(version, batch))
         described = {**version._asdict(), "schema": version.schema.jsonValue()}
         self._folder.write_json(f"{path}/{_COMMIT_FILE}", described)
         return version
 
+    def _begin(self, name: str, kind: str, label: str | None) -> str:
+        """Choose the folder for a write and note it, under its label too if it has one."""
+        head = self._head(name)
+        number = int(_part(head["batch"], "number")) + 1 if head else 1
+        batch = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
+        write = {"batch": batch, "after": self._commit_of(name, head)}
+        self._folder.write_note(f"{name}/{_HEAD_FILE}", write)
+        if label:
+            self._folder.write_note(_label_file(name, label), write)
+        return batch
+
+    def _with_batch(self, version: _Version, batch: str) -> _Version:
+        grown = version._replace(batches=[*version.batches, batch])
+        if not version.key or "id" not in version.schema.names:
+            return grown
+        unseen = grown.batches if version.highest_id is None else [batch]
+        highest = self._scan(version, *unseen).agg(F.max("id")).first()[0]
+        return grown._replace(highest_id=max(highest or 0, version.highest_id or 0))
+
     def _rows(self, version: _Version) -> DataFrame:
         upserts = [batch for batch in version.batches if _part(batch, "kind") == "upsert"]
         base = [batch for batch in version.batches if batch not in upserts]
@@ -170,22 +203,43 @@ class TableStore:
         if commit is None or _part(commit, "kind") == "drop":
             raise MissingTable(f"there is no table {name} in {self.location}")
         found = self._folder.read_json(f"{name}/{commit}/{_COMMIT_FILE}")
-        return _Version(name, StructType.fromJson(found["schema"]), found["key"], found["batches"])
+        return _Version(**{**found, "table": name, "schema": StructType.fromJson(found["schema"])})
 
     def _last_commit(self, name: str, before: str | None = None) -> str | None:
-        def is_committed(batch: str) -> bool:
-            return self._folder.exists(f"{name}/{batch}/{_COMMIT_FILE}")
+        if before and self.has_batch(name, before):
+            return self._labelled_write(name, before)["after"]
+        return self._commit_of(name, self._head(name))
+
+    def _commit_of(self, name: str, write: dict | None) -> str | None:
+        """The write's own folder if it was committed, else the commit before it."""
+        return write and write["batch" if self._is_committed(name, write["batch"]) else "after"]
 
-        def is_earlier(batch: str) -> bool:
-            return not (before and _part(batch, "label") == before and is_committed(batch))
+    def _is_committed(self, name: str, batch: str) -> bool:
+        return self._folder.exists(f"{name}/{batch}/{_COMMIT_FILE}")
 
-        earlier = list(takewhile(is_earlier, self._batch_folders(name)))
-        return next(filter(is_committed, reversed(earlier)), None)
+    def _head(self, name: str) -> dict | None:
+        return self._folder.read_note(f"{name}/{_HEAD_FILE}") or self._listed_write(name)
+
+    def _labelled_write(self, name: str, label: str) -> dict | None:
+        if not self._folder.exists(_label_file(name, label)):
+            return None
+        return self._folder.read_note(_label_file(name, label)) or self._listed_write(name, label)
+
+    def _listed_write(self, name: str, label: str | None = None) -> dict | None:
+        """What a missing or torn note would say, found by listing the table's folders."""
+        folders = self._batch_folders(name)[::-1]
+        last = next((batch for batch in folders if label in (None, _part(batch, "label"))), None)
+        earlier = (batch for batch in folders if batch < last and self._is_committed(name, batch))
+        return last and {"batch": last, "after": next(earlier, None)}
 
     def _batch_folders(self, name: str) -> list[str]:
         """Every folder that a write began, committed or not, oldest first."""
         return list(filter(_BATCH_NAME.fullmatch, self._folder.children(name)))
 
 
+def _label_file(name: str, label: str) -> str:
+    return f"{name}/_labels/{label}.json"
+
+
 def _part(batch: str, part: str) -> str | None:
     return _BATCH_NAME.fullmatch(batch)[part]

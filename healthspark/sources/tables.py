@@ -1,8 +1,10 @@
 """Reading tables by name."""
 
+from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from healthspark.schemas import DAILY_TABLES, TABLES
 
@@ -13,6 +15,29 @@ class TableSource(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+class LoadTarget(TableSource, Protocol):
+    """What a refresh loads into: a table store or a SQL database.
+
+    A batch goes in whole or not at all, and one with a ``label`` at most once.
+    """
+
+    def exists(self, name: str) -> bool: ...
+
+    def create(self, name: str, schema: StructType, key: Sequence[str]) -> None: ...
+
+    def drop(self, name: str) -> None: ...
+
+    def add_columns(self, name: str, wanted: StructType) -> list[str]: ...
+
+    def has_batch(self, name: str, label: str) -> bool: ...
+
+    def highest_id(self, name: str) -> int | None: ...
+
+    def upsert(self, name: str, rows: DataFrame, label: str | None = None) -> None: ...
+
+    def append(self, name: str, rows: DataFrame, label: str | None = None) -> None: ...
+
+
 class DataFolder:
     """A read-only folder of ``<table>.parquet`` files or subfolders, read by declared schema."""
 

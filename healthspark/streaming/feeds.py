@@ -14,7 +14,7 @@ from healthspark.functions.health import BODY_BOUNDS, CALORIE_BOUNDS
 from healthspark.functions.numbers import or_zero, whole
 from healthspark.operators.daily import activity_days, body_days, nutrition_days
 from healthspark.operators.entries import clean_entries, with_parsed_time
-from healthspark.operators.merge import touched_by
+from healthspark.operators.merge import near_subjects, touched_by
 from healthspark.operators.rows import union_all, union_labelled
 from healthspark.operators.timeline import with_net_calories
 from healthspark.operators.weight import weighed_days
@@ -102,7 +102,8 @@ def keep_weight(store: TableStore, weigh_ins: DataFrame) -> Sinks:
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with cached(body_days(batch, measurements=["weight_lb"])) as arrived:
-            affected = touched_by(store.read(LIVE_WEIGHT), arrived, SUBJECT_KEY)
+            stored = near_subjects(store.read(LIVE_WEIGHT), arrived)
+            affected = touched_by(stored, arrived, SUBJECT_KEY)
             known = affected.select("subject_id", F.inline("newest_days"))
             store.upsert(LIVE_WEIGHT, _current_weights(arrived.unionByName(known)))
 

@@ -4,6 +4,7 @@ These jobs keep no streaming state. Each loaded row names the file that it came
 table itself decides whether a newly arrived row wins.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from healthspark.operators import lab_insert
 from healthspark.operators.lab_extract import lab_records
-from healthspark.operators.merge import stamped, touched_by
+from healthspark.operators.merge import near_subjects, stamped, touched_by
 from healthspark.plans.backfill import newest_file_days
 from healthspark.plans.lab_review import REJECTED_RESULTS, UNREADABLE_REPORTS
 from healthspark.plans.loads import LoadSettings
@@ -31,12 +32,12 @@ from healthspark.sources.store import TableStore
 from healthspark.streaming.jobs import Sinks, StreamJob
 
 
-def export_stream(feed: Feed) -> StreamJob:
+def export_stream(feed: Feed, time_formats: Sequence[str] = ()) -> StreamJob:
     """Load every export of a feed, so that the newest file holding a day wins in any order.
 
     Files that give nothing are listed in ``<source>_refused``.
     """
-    return StreamJob((EXPORT_FILES,), partial(_export_sinks, feed))
+    return StreamJob((EXPORT_FILES,), partial(_export_sinks, feed, time_formats))
 
 
 def report_stream(settings: LoadSettings | None = None) -> StreamJob:
@@ -44,14 +45,16 @@ def report_stream(settings: LoadSettings | None = None) -> StreamJob:
     return StreamJob((REPORT_FILES,), partial(_report_sinks, settings or LoadSettings()))
 
 
-def _export_sinks(feed: Feed, store: TableStore, files: DataFrame) -> Sinks:
+def _export_sinks(
+    feed: Feed, time_formats: Sequence[str], store: TableStore, files: DataFrame
+) -> Sinks:
     table = feed.target.name
-    _prepare(store, feed.target, origin=files.select("file_id", *exports.EXPORT_AGE))
+    _prepare(store, feed.target, origin=files.select(*exports.EXPORT_ORIGIN))
     age = F.struct(*exports.EXPORT_AGE)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with cached(exports.export_entries(batch, feed)) as entries:
-            from_files = store.read(table).where(F.col("file_id").isNotNull())
+        with cached(exports.export_entries(batch, feed, time_formats)) as entries:
+            from_files = near_subjects(store.read(table), batch).where("modified_at IS NOT NULL")
             loaded = touched_by(from_files, entries.select(*DAY_KEY).distinct(), DAY_KEY)
             newer = (
                 newest_file_days(entries, feed)
@@ -84,8 +87,9 @@ def _report_sinks(settings: LoadSettings, store: TableStore, files: DataFrame) -
             cached(extract(decoded)) as results,
         ):
             stored = store.read(table)
-            new = lab_insert.new_results(results, stored, arrival_order)
-            rows = lab_insert.with_table_defaults(new, stored, datetime.now(), settings.lab_name)
+            new = lab_insert.new_results(results, near_subjects(stored, batch), arrival_order)
+            last_id = lab_insert.last_used_id(stored, store.highest_id(table))
+            rows = lab_insert.with_table_defaults(new, last_id, datetime.now(), settings.lab_name)
             unreadable = reports.unreadable_reports(decoded)
             rejected = lab_insert.rejected_results(results)
             writes = [

@@ -9,7 +9,7 @@ import pytest
 from healthspark.cli import main
 from healthspark.queries.sql import load_sql
 from healthspark.sources.store import TableStore
-from tests.inbox import write_inbox
+from tests.inbox import WORKOUT_RECORDS, drop_file, write_inbox
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -35,23 +35,29 @@ def test_from_files_to_dashboard_and_download(spark, tmp_path):
     [verdict] = tuples(section("weight_correlation"), "strength", "direction")
     assert verdict == ("Strong", "positive")
     assert tuples(section("lab_summary"), "total_tests", "abnormal_rate") == [(2, 50.0)]
-    assert dict(tuples(section("captions"), "figure", "shown")) == {
-        "abnormal_rate": "50.0%",
-        "correlation": "1.000 Strong positive",
-        "r_squared": "0.999",
-    }
+    caption = "Correlation coefficient: 1.000 - Strong positive correlation"
+    assert tuples(section("captions")) == [(5, 1, caption, "Trend (R²=0.999)", "50.0%")]
     assert tuples(section("chart_series"), "bmi", "bmi_band")[-2:] == [
         (24.95, "Healthy Range"),
         (25.0, "Overweight"),
     ]
 
-    file = tmp_path / "files" / "request_id=5" / "health_data_2025-02-26_to_2025-03-05.csv"
-    lines = file.read_text().splitlines()
+    [(_, path)] = tuples(TableStore(spark, str(tmp_path / "files")).read("downloads"))
+    assert path.endswith("/request_id=5/health_data_2025-02-26_to_2025-03-05.csv")
+    lines = (tmp_path / "files" / path).read_text().splitlines()
     assert [line.split(",")[0] for line in lines[5:11]] == (
         ["2025-03-05", "AVERAGE", "", "", "LAB_RESULTS", "test_date"]
     )
     assert lines[-1] == "2025-03-04,URINALYSIS,KETONES,,NEGATIVE,,,NEGATIVE,,,False,,Town Lab"
 
+    later = WORKOUT_RECORDS.replace("2025-03-03 09:00:00", "2025-03-20 09:00")
+    drop_file(tmp_path / "inbox", "workouts", 1, "later.csv", later, day=21)
+    options = {"input": inbox, "store": store, "requests": requests, "output": tmp_path / "pages"}
+    assert run("republish", **options, reports="text", time_format="yyyy-MM-dd HH:mm") == 0
+    assert tuples(section("summary"), "day_count", "avg_calories_burned") == [(1, 150)]
+    [(_, path)] = tuples(section("downloads"))
+    assert path.endswith("2025-03-13_to_2025-03-20.csv")
+
 
 def test_import_stream_backfill_compact_and_report(spark, awkward_dir, tmp_path, store, capsys):
     landed = tmp_path / "landing" / "export_files"

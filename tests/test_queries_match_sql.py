@@ -9,7 +9,7 @@ from healthspark.queries.catalog import all_queries
 from healthspark.queries.sql import load_sql, stated_queries
 from tests.support import assert_same_rows, run_sql, tuples
 
-NEEDS_FILES = ("_load_job", "refresh_job", "restart_job")
+NEEDS_FILES = ("_load_job", "refresh_job", "restart_job", "republish_job", "load_profiles")
 
 
 @pytest.fixture(scope="module")

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from healthspark import session
 from healthspark.errors import HealthSparkError
-from healthspark.operators import lab_views, skew
+from healthspark.operators import lab_views, merge, sizing, skew
 from healthspark.operators.components import label_components
 from healthspark.operators.merge import touched_by
 from healthspark.operators.sizing import prune_if_few, spread_if_small
 from healthspark.operators.summaries import summary_means
-from healthspark.operators.views import VIEW_KEY, RequestViews
+from healthspark.operators.views import WINDOW_KEY, RequestViews, per_request
+from healthspark.queries import dashboard
 from healthspark.queries.catalog import all_queries
 from healthspark.queries.sql import load_sql
+from healthspark.schemas import MEALS
+from healthspark.sources.inbox import open_inbox
 from healthspark.sources.tables import read_daily_tables, read_table
 from tests.support import assert_same_rows, physical_plan, run_sql, tuples
 
@@ -41,9 +44,9 @@ SHUFFLE_BUDGETS = {
     "export_file_checks": 2,
     "population_monthly": 2,
     "approx_active_subjects": 2,
-    "summary_metrics": 4,
-    "weight_correlation": 4,
-    "timeline_preview": 4,
+    "summary_metrics": 3,
+    "weight_correlation": 3,
+    "timeline_preview": 3,
     "lab_summary": 5,
     "lab_records": 6,
 }
@@ -63,6 +66,61 @@ def test_plans_stay_distributed_and_in_the_jvm(spark, awkward_dir, no_small_tabl
     assert plan.count(" Exchange ") <= budget
 
 
+@pytest.fixture
+def large_inputs(monkeypatch, no_small_tables):
+    """Makes every choice by size fall as it does on a cluster."""
+    monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(merge, "MAX_FILTER_SUBJECTS", 0)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "export_file_checks",
+        "lab_records",
+        "summary_metrics",
+        "lab_trends",
+        "latest_abnormal_labs",
+        "refresh_republish_job",
+        "full_refresh_job",
+        "stream_export_loads",
+    ],
+)
+def test_the_plans_for_large_inputs_give_the_same_rows(spark, awkward_dir, large_inputs, name):
+    assert_same_rows(all_queries()[name](spark, awkward_dir), run_sql(awkward_dir, load_sql(name)))
+
+
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [("summary_metrics", 5, 3), ("lab_trends", 9, 10), ("export_csv_job", 12, 9)],
+)
+def test_request_jobs_keep_to_their_scans_and_shuffles(
+    spark, awkward_dir, large_inputs, monkeypatch, name, scans, shuffles
+):
+    plans = []
+
+    def note_and_write(rows):
+        plans.append(physical_plan(rows))
+        return session.materialize(rows)
+
+    monkeypatch.setattr(dashboard, "materialize", note_and_write)
+    plan = "\n".join([physical_plan(all_queries()[name](spark, awkward_dir)), *plans])
+    assert plan.count("FileScan") <= scans
+    assert plan.count(" Exchange ") <= shuffles
+
+
+def test_the_newest_exports_are_chosen_without_their_content(spark, awkward_dir, large_inputs):
+    plan = physical_plan(open_inbox(spark, awkward_dir).newest_exports(MEALS))
+    assert "max_by" in plan and not re.search("Aggregate.*content", plan)
+
+
+def test_a_bloom_filter_keeps_most_unwanted_rows_out_of_the_shuffle(spark, large_inputs):
+    kept = sizing.keep_wanted(spark.range(5000), spark.range(0, 5000, 50), ["id"])
+    assert tuples(kept) == [(n,) for n in range(0, 5000, 50)]
+    assert re.search(r"Exchange hashpartitioning\(id.*\n.*BroadcastHashJoin", physical_plan(kept))
+
+
 def test_timeline_filters_and_columns_reach_all_three_scans(spark, awkward_dir):
     timeline = all_queries()["daily_timeline"](spark, awkward_dir)
     plan = physical_plan(timeline.where("date > '2025-03-01'").select("net_calories"))
@@ -124,7 +182,7 @@ def test_dashboards_do_not_depend_on_the_shard_size(spark, awkward_dir):
     requests = read_table(spark, awkward_dir, "view_requests")
     views = RequestViews(requests, read_daily_tables(spark, awkward_dir), requests_per_shard=2)
     shown = lab_views.RequestLabs(views, read_table(spark, awkward_dir, "lab_results")).shown
-    means = summary_means(views.days(keep_empty=True), VIEW_KEY)
+    means = per_request(summary_means(views.window_days(keep_empty=True), WINDOW_KEY), "subject_id")
     for rows, statement in [(means, "summary_metrics"), (shown, "labs_in_window")]:
         expected = run_sql(awkward_dir, load_sql(statement))
         assert_same_rows(rows.select(expected.column_names), expected)

@@ -1,4 +1,4 @@
-"""Report decoders, SQL databases, staging and named files. The reports are made up for the tests."""
+"""Report decoders, staging and named files. The reports are made up for the tests."""
 
 import sys
 import zlib
@@ -7,21 +7,20 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from healthspark.operators.lab_extract import lab_records
-from healthspark.operators.lab_views import RequestLabs
-from healthspark.operators.views import RequestViews
 from healthspark.plans.feed_batches import stage_entries
 from healthspark.plans.lab_review import UNREADABLE_REPORTS, store_pages
 from healthspark.queries.sql import load_sql
-from healthspark.schemas import REPORT_FILES, STORED_TABLES, WORKOUTS
-from healthspark.sources import pdf
-from healthspark.sources.database import configured_or_embedded_database
+from healthspark.schemas import REPORT_FILES, WORKOUTS
+from healthspark.session import settings
+from healthspark.sources import exports, folders, pdf
 from healthspark.sources.folders import write_files
-from healthspark.sources.reports import python_decoder
-from healthspark.sources.tables import DailyTables, read_table
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from healthspark.sources.inbox import FolderInbox
+from healthspark.sources.reports import decode_reports, python_decoder
+from healthspark.sources.tables import read_table
+from tests.inbox import WORKOUT_RECORDS, drop_file
+from tests.support import frame, run_sql, tuples
 
 
 def test_a_supplied_decoder_runs_on_executors_and_bad_files_are_listed(spark, store):
@@ -54,37 +53,6 @@ def test_the_pdfplumber_adapter_returns_each_pages_text(monkeypatch):
     assert pdf.pdfplumber_pages(b"one|two") == ["one", "two"]
 
 
-def test_tables_published_twice_read_back_and_serve_a_dashboard(spark, awkward_dir):
-    database = configured_or_embedded_database(spark)
-    for table in STORED_TABLES:
-        rows = read_table(spark, awkward_dir, table.name)
-        for _ in range(2):
-            database.publish(table.name, rows)
-        assert_same_rows(database.read(table.name), rows)
-
-    requests = read_table(spark, awkward_dir, "view_requests")
-    views = RequestViews(requests, DailyTables.read(database))
-    shown = RequestLabs(views, database.read("lab_results")).shown
-    expected = run_sql(awkward_dir, load_sql("labs_in_window"))
-    assert_same_rows(shown.select(expected.column_names), expected)
-
-
-def test_a_partition_that_was_inserted_twice_is_noticed(spark, awkward_dir, monkeypatch):
-    write, modes = DataFrameWriter.jdbc, []
-
-    def write_with_one_retry(writer, url, table, mode, properties):
-        for each_mode in [mode] if modes else [mode, "append"]:
-            modes.append(each_mode)
-            write(writer, url, table, each_mode, properties)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_retry)
-    database = configured_or_embedded_database(spark)
-    rows = read_table(spark, awkward_dir, "activity_daily")
-    database.publish("activity_daily", rows)
-    assert modes == ["overwrite", "append", "overwrite"]
-    assert_same_rows(database.read("activity_daily"), rows)
-
-
 def test_each_staging_run_has_its_own_folder_and_counts_dropped_rows(spark, awkward_dir, tmp_path):
     entries = read_table(spark, awkward_dir, WORKOUTS.entries.name)
     first, second = (stage_entries(entries, WORKOUTS, str(tmp_path)) for _ in range(2))
@@ -99,3 +67,41 @@ def test_a_file_name_from_the_data_cannot_leave_the_folder(spark, tmp_path, path
     with pytest.raises(Exception, match="is not a path inside"):
         write_files(pieces, str(tmp_path / "inside"))
     assert not list(tmp_path.rglob("*.csv"))
+
+
+def test_files_are_whole_and_in_order_across_arrow_batches(spark, tmp_path):
+    pieces = spark.range(60).selectExpr("concat(id % 3, '.txt') path", "concat(id, 'é') text", "id")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_files(pieces, str(tmp_path), ["id"])
+    assert {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()} == {
+        f"{first}.txt": "".join(f"{n}é" for n in range(first, 60, 3)) for first in range(3)
+    }
+
+
+def test_subject_folders_come_in_pages_or_from_the_manifest(spark, tmp_path, monkeypatch):
+    def listed_subjects():
+        return tuples(folders.list_subject_files(spark, str(tmp_path), "meals"), "subject_id")
+
+    monkeypatch.setattr(folders, "_NAMES_PER_BATCH", 3)
+    for subject in range(20):
+        drop_file(tmp_path, "meals", subject, "diary.csv", "")
+    assert listed_subjects() == [(subject,) for subject in range(20)]
+    spark.range(18, 25).toDF("subject_id").write.parquet(str(tmp_path / folders.SUBJECT_MANIFEST))
+    assert listed_subjects() == [(18,), (19,)]
+
+
+def test_a_file_that_cannot_be_opened_is_reported_with_the_reason(spark, tmp_path):
+    drop_file(tmp_path, "workouts", 1, "w.csv", WORKOUT_RECORDS)
+    drop_file(tmp_path, "lab_reports", 1, "r.pdf", "")
+    inbox = FolderInbox(spark, str(tmp_path))
+    assert inbox.owners().count() == 2
+    for path in tmp_path.glob("*/*/*"):
+        path.unlink()
+    checks = exports.file_checks(exports.export_entries(inbox.newest_exports(WORKOUTS), WORKOUTS))
+    assert tuples(checks, "status") == [("vanished",)]
+    assert tuples(decode_reports(inbox.reports()), "error") == [("vanished",)]
+
+    def refuse(*_, **__):
+        raise PermissionError
+
+    assert folders._read(SimpleNamespace(open_input_stream=refuse), "w.csv") == (None, "forbidden")

@@ -1,6 +1,8 @@
 """The table store: merging, repeating, stopping and reshaping."""
 
 import random
+import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from healthspark.errors import MissingTable, RunStopped, SchemaMismatch
+from healthspark.operators import lab_insert
+from healthspark.operators.merge import near_subjects
 from healthspark.plans import maintenance
 from healthspark.schemas import (
     ACTIVITY_DAILY,
@@ -17,6 +21,7 @@ from healthspark.schemas import (
     NUTRITION_DAILY_OLD,
     STORED_TABLES,
 )
+from healthspark.sources.filesystem import Folder
 from healthspark.sources.store import TableStore
 from tests.support import frame, tuples
 
@@ -105,6 +110,70 @@ def test_small_batches_are_merged_without_rewriting_a_large_table(spark, store):
     assert steps(store.read(TABLE).where("subject_id = 1")) == [(1, 10), (2, 20)]
 
 
+def test_a_write_costs_the_same_after_ten_and_ten_thousand_commits(spark, tmp_path, monkeypatch):
+    calls = Counter()
+
+    def counted(method):
+        def call(*arguments):
+            calls[method.__name__] += 1
+            return method(*arguments)
+
+        return call
+
+    def calls_after(commits):
+        store = TableStore(spark, str(tmp_path / str(commits)))
+        store.replace(TABLE, days(spark, {1: 10}), DAY_KEY)
+        table = tmp_path / str(commits) / TABLE
+        for number in range(2, commits):
+            (folder := table / f"{number:08d}-alter").mkdir()
+            shutil.copy(table / "00000001-replace" / "_commit.json", folder)
+        (table / "_head.json").unlink()
+        store.upsert(TABLE, days(spark, {2: 20}))
+        calls.clear()
+        store.upsert(TABLE, days(spark, {2: 21}), label="run-1")
+        assert steps(store.read(TABLE)) == [(1, 10), (2, 21)]
+        return dict(calls)
+
+    for name in ("exists", "children", "size", "read_json", "write_note", "move"):
+        monkeypatch.setattr(Folder, name, counted(getattr(Folder, name)))
+    assert calls_after(10) == calls_after(10_000)
+    assert "children" not in calls
+
+
+def test_torn_notes_are_made_up_for_by_listing(spark, loaded):
+    loaded.append(TABLE, days(spark, {3: 30}), label="run-1")
+    table = Path(loaded.location.removeprefix("file:")) / TABLE
+    for note in ("_head.json", "_labels/run-1.json"):
+        # Cut off on purpose, as a crash would leave it.
+        (table / note).write_text('{"batch": "000')
+    loaded.append(TABLE, days(spark, {3: 30}), label="run-1")
+    loaded.append(TABLE, days(spark, {4: 40}))
+    assert steps(loaded.read(TABLE)) == [(1, 10), (2, 20), (3, 30), (4, 40)]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_table(spark, store):
+    scattered = spark.range(1_000_000, numPartitions=2).selectExpr("id * 7919 % 1000000 subject_id")
+    stored = store.replace(TABLE, scattered, ["subject_id"])
+    near = near_subjects(stored, spark.createDataFrame([(5,), (999_000,)], "subject_id long"))
+    assert sorted(near.collect()) == [(5,), (999_000,)]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    assert near_subjects(stored, stored) is stored
+
+
+def test_the_highest_id_is_kept_with_each_commit(spark, store):
+    store.replace("numbered", spark.range(5, 9), ["id"])
+    store.append("numbered", spark.range(40, 42))
+    store.append("numbered", spark.range(2))
+    assert store.highest_id("numbered") == 41
+
+
+def test_new_ids_go_into_the_widest_gap_when_the_top_is_taken(spark):
+    stored = spark.createDataFrame([(-4,), (3,), (900,), (2**63 - 2,)], "id long")
+    assert lab_insert.last_used_id(stored) == 900
+    assert lab_insert.last_used_id(stored.where("id < 100")) == 3
+
+
 def test_rows_that_do_not_fit_are_refused(spark, loaded):
     rows = days(spark, {3: 30})
     retyped = rows.withColumn("steps", F.col("steps").cast("bigint"))

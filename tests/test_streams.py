@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from healthspark.plans.maintenance import import_tables
+from healthspark.plans.refresh import refresh
 from healthspark.queries.sql import load_sql
-from healthspark.schemas import ACTIVITY_DAILY, LAB_RESULTS, WORKOUTS
+from healthspark.schemas import ACTIVITY_DAILY, EXPORT_FILES, LAB_RESULTS, WORKOUTS
 from healthspark.sources.store import TableStore
 from healthspark.sources.tables import DataFolder
 from healthspark.streaming import feeds
 from healthspark.streaming.files import export_stream, report_stream
 from healthspark.streaming.jobs import replay
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.inbox import drop_file, with_all_headers
+from tests.support import arrow_rows, assert_same_rows, run_sql, tuples
 
 
 class CrashingStore(TableStore):
@@ -93,6 +96,25 @@ def test_the_newest_export_wins_in_any_order(spark, awkward_dir, tmp_path, store
     assert_same_rows(store.read("workouts_refused").select(refused.column_names), refused)
 
 
+def test_a_late_old_export_loses_to_a_day_that_a_refresh_loaded(spark, tmp_path, store):
+    def export(calories):
+        return with_all_headers(WORKOUTS, f"Date,Calories\n2025-02-01,{calories}\n")
+
+    def stream(day, calories):
+        file = {"file_id": day, "subject_id": 1, "source": "workouts", "file_name": f"{day}.csv"}
+        file |= {"modified_at": datetime(2025, 3, day), "content": export(calories)}
+        (landed := tmp_path / "landing" / EXPORT_FILES.name).mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_rows(EXPORT_FILES, [file]), landed / f"{day}.parquet")
+        export_stream(WORKOUTS).catch_up(str(landed.parent), store)
+        return tuples(store.read(ACTIVITY_DAILY.name), "calories_burned")
+
+    assert stream(20, 600) == [(600,)]
+    drop_file(tmp_path / "in", "workouts", 1, "20.csv", export(600), day=20)
+    refresh(spark, str(tmp_path / "in"), store.location, datetime(2025, 4, 1), sources=["workouts"])
+    assert stream(2, 100) == [(600,)]
+    assert stream(21, 700) == [(700,)]
+
+
 def test_lab_results_are_inserted_once_and_bad_ones_set_aside(spark, awkward_dir, tmp_path, store):
     import_tables(DataFolder(spark, awkward_dir), store, [LAB_RESULTS])
     arrival_order = ["modified_at", "path"]
