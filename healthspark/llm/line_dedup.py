@@ -79,6 +79,7 @@ def _dropped_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     order = [F.desc("key.doc_id"), "line_no"]
     stream = Window.partitionBy("line_hash", "run").orderBy(*order)
     whole_run = stream.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens_document = ~F.col("key.doc_id").eqNullSafe(F.col("previous_id"))
     is_split = F.col("hot_rows").isNotNull()
     loses = (F.col("n_documents") >= min_documents) & (F.col("key.doc_id") != F.col("keeper"))
     scanned = staged(
@@ -89,15 +90,14 @@ def _dropped_lines(lines: DataFrame, min_documents: int) -> DataFrame:
         .withColumns(
             {
                 "keeper": F.first("key.doc_id").over(stream),
-                "is_head": F.row_number().over(stream) == 1,
-                "document_no": F.dense_rank().over(stream),
+                "previous_id": F.lag("key.doc_id").over(stream),
             }
         )
-        .withColumn("n_documents", F.max("document_no").over(whole_run))
+        .withColumn("n_documents", F.count_if(opens_document).over(whole_run))
         .where(is_split | loses)
     )
     combined = (
-        scanned.where(is_split & F.col("is_head"))
+        scanned.where(is_split & F.isnull("previous_id"))
         .groupBy("line_hash")
         .agg(F.max("keeper").alias("keeper"), F.sum("n_documents").alias("n_documents"))
     )

@@ -88,7 +88,8 @@ def read_rows(folder: str, name: str, *columns: str) -> list[tuple]:
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     """The same rows, each as often, in any order."""
     found, wanted = Counter(map(tuple, actual.collect())), Counter(expected)
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert not extra and not missing, f"extra {extra!r:.500}, missing {missing!r:.500}"
 
 
 def _documents(rows) -> pa.Table:
