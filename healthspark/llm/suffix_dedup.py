@@ -7,6 +7,7 @@ spans and cuts them out. Bytes are compared, not hashes, so the result is exact.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from healthspark.llm.suffix_runs import BLOCKS, FINDINGS, RunShuffle
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 12
 RUNS_PER_BUCKET = 400_000
+# A task deals to at most this many buckets at once, and a shuffle has at most this many tasks.
+MAX_FAN_OUT = 8192
+MAX_TASKS = 200_000
 
 _SPANS = "array<struct<start:int,end:int>>"
 
@@ -54,8 +58,9 @@ def repeated_spans(
     """``key`` and the ``removed`` spans of the documents that repeat an earlier one."""
     if window < MIN_DEPTH:
         raise InvalidArgument(f"a window has at least {MIN_DEPTH} bytes")
-    texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window)).select(
-        F.inline(F.array(_key())), F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes")
+    content = F.col("text").cast("binary").alias("bytes")
+    texts = docs.where(F.col("doc_id").isNotNull() & (F.length(content) >= window)).select(
+        F.inline(F.array(_key())), F.lit(0).alias("start"), content
     )
     found = _sort_suffixes(texts, window, min(ANCHOR_BYTES, window), runs_per_bucket)
     pending = found.where(F.col("bytes").isNotNull())
@@ -80,8 +85,21 @@ def _sort_suffixes(texts: DataFrame, window: int, anchor: int, runs_per_bucket:
     n_windows = texts.agg(F.sum(F.length("bytes") - (window - 1))).first()[0] or 0
     n_runs = n_windows / ((window - anchor + 2) / 2)
     n_buckets = max(shuffle_partitions(texts), math.ceil(n_runs / runs_per_bucket))
-    shuffle = RunShuffle(window, anchor, n_buckets, 2 * runs_per_bucket if anchor < window else None)
-    blocks = texts.mapInArrow(shuffle.deal, BLOCKS).repartitionById(n_buckets, "bucket")
+    max_runs = 2 * runs_per_bucket if anchor < window else None
+    shuffle = RunShuffle(window, anchor, n_buckets, max_runs)
+    n_tasks = min(n_buckets, MAX_TASKS)
+
+    def by_bucket(blocks: DataFrame) -> DataFrame:
+        dealt = blocks.repartitionById(n_tasks, F.col("bucket") % n_tasks)
+        return dealt.sortWithinPartitions("bucket")
+
+    # Blocks depend on the order of the rows, and a task that is run again must make the same ones.
+    ordered = texts.sortWithinPartitions("doc_id", "text_hash", "start")
+    group_size = 1 if n_buckets <= MAX_FAN_OUT else math.isqrt(n_buckets)
+    blocks = by_bucket(ordered.mapInArrow(partial(shuffle.deal, group_size=group_size), BLOCKS))
+    if group_size > 1:
+        ordered = blocks.sortWithinPartitions(blocks.columns)
+        blocks = by_bucket(ordered.mapInArrow(shuffle.deal_again, BLOCKS))
     return staged(blocks.mapInArrow(shuffle.judge, FINDINGS))
 
 

@@ -4,10 +4,14 @@ Sending every suffix would move a window's length for each byte of text. Instead
 follows from its anchor, the short substring of it with the least hash (a minimizer; Roberts and
 others, 2004). Equal windows have equal anchors. Neighbouring windows mostly share theirs too, and
 travel as one run of text, which moves about three and a half times the corpus before compression.
+
+Runs travel in compressed blocks, one for each bucket. Where there are so many buckets that a block
+would hold only a few runs, they are dealt twice: to a group of buckets, and then within the group.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,13 @@ _RUN_BYTES_PER_FLUSH = 32 << 20
 _Piece = tuple[int, int, int, bytes]
 
 
+@dataclass(frozen=True)
+class _Block:
+    bucket: int
+    runs: np.ndarray
+    spans: np.ndarray
+
+
 @dataclass(frozen=True)
 class RunShuffle:
     """One level of the shuffle. A task sorts at most ``max_runs`` runs; None lifts that limit."""
@@ -49,34 +60,58 @@ class RunShuffle:
         text = ("bytes", "u1", (self._longest_run + self.window - 1,))
         return np.dtype([("unit", "<i8"), *_SPAN.descr, text])
 
-    def deal(self, texts: Batches) -> Batches:
-        """Turn rows of ``doc_id``, ``text_hash``, ``start`` and ``bytes`` into ``BLOCKS``."""
+    def deal(self, texts: Batches, group_size: int = 1) -> Batches:
+        """Turn rows of ``doc_id``, ``text_hash``, ``start`` and ``bytes`` into ``BLOCKS``.
+
+        With a ``group_size`` above 1, a block holds the runs of that many neighbouring buckets
+        and goes to any one of them, where ``deal_again`` takes it apart.
+        """
         slices = _gathered(self._pieces(texts), lambda piece: len(piece[3]), _SLICE_BYTES)
-        for parts in _gathered(map(self._cut, slices), lambda runs: runs.nbytes, _RUN_BYTES_PER_FLUSH):
-            yield self._blocks(*_settle_copies(_drain(parts)))
+        runs = map(self._cut, slices)
+        for parts in _gathered(runs, lambda part: part.nbytes, _RUN_BYTES_PER_FLUSH):
+            yield self._blocks(*_settle_copies(_drain(parts)), group_size)
 
-    def judge(self, blocks: Batches) -> Batches:
-        """Turn the ``BLOCKS`` of one bucket into ``FINDINGS``.
+    def deal_again(self, batches: Batches) -> Batches:
+        """Turn ``BLOCKS`` for groups of buckets into blocks for single buckets."""
+
+        def size(block: _Block) -> int:
+            return block.runs.nbytes + block.spans.nbytes
+
+        for blocks in _gathered(self._unpacked(batches), size, _RUN_BYTES_PER_FLUSH):
+            runs, copies = _settle_copies(_drain([block.runs for block in blocks]))
+            yield self._blocks(runs, _drain([copies, *(block.spans for block in blocks)]))
+
+    def judge(self, batches: Batches) -> Batches:
+        """Turn ``BLOCKS``, sorted by bucket, into ``FINDINGS``."""
+        for _, blocks in groupby(self._unpacked(batches), key=lambda block: block.bucket):
+            yield from self._judge_bucket(blocks)
+
+    def _unpacked(self, batches: Batches) -> Iterator[_Block]:
+        for batch in batches:
+            for bucket, runs, spans in zip(*batch.columns):
+                yield _Block(bucket.as_py(), _unpack(runs, self._run_type), _unpack(spans, _SPAN))
+
+    def _judge_bucket(self, blocks: Iterable[_Block]) -> Batches:
+        """Gather a bucket's runs and sort them unit by unit.
 
         Copies of a run are settled as they pile up. Units that are too large even so, those of a
         very common anchor, are passed on for a level with a longer anchor.
         """
-        held, n_held, limit = [np.empty(0, self._run_type)], 0, self.max_runs or 0
+        held, n_held, limit = [], 0, self.max_runs or 0
         passed_on = np.zeros(_UNITS, bool)
-        for batch in blocks:
-            yield _findings(_drain([_unpack(spans, _SPAN) for spans in batch["spans"]]))
-            for packed in batch["runs"]:
-                held.append(_unpack(packed, self._run_type))
-                n_held += len(held[-1])
-                if n_held > limit:
-                    runs, spans = _settle_copies(_drain(held))
-                    yield _findings(spans)
-                    held.append((yield from self._shed(runs, passed_on)))
-                    n_held = len(held[0])
-                    limit = max(limit, 2 * n_held)
+        for block in blocks:
+            if len(block.spans):
+                yield _findings(block.spans)
+            held.append(block.runs)
+            n_held += len(block.runs)
+            if n_held > limit:
+                runs, copies = _settle_copies(_drain(held))
+                yield _findings(copies)
+                held.append((yield from self._shed(runs, passed_on)))
+                n_held = len(held[0])
+                limit = max(limit, 2 * n_held)
         runs = yield from self._shed(_drain(held), passed_on)
-        spans = [self._repeated_windows(unit) for _, unit in _grouped(runs, runs["unit"])]
-        if spans:
+        if spans := [self._repeated_windows(unit) for _, unit in _grouped(runs, runs["unit"])]:
             yield _findings(_drain(spans))
 
     def _pieces(self, texts: Batches) -> Iterator[_Piece]:
@@ -86,7 +121,8 @@ class RunShuffle:
             for doc_id, text_hash, start, value in zip(*labels, batch["bytes"]):
                 text = value.as_py()
                 for at in range(0, len(text) - self.window + 1, _SLICE_BYTES):
-                    yield doc_id, text_hash, start + at, text[at : at + _SLICE_BYTES + self.window - 1]
+                    part = text[at : at + _SLICE_BYTES + self.window - 1]
+                    yield doc_id, text_hash, start + at, part
 
     def _cut(self, pieces: list[_Piece]) -> np.ndarray:
         """The runs of windows with the same anchor, their bytes padded with zeros."""
@@ -133,15 +169,13 @@ class RunShuffle:
             covered += step
         return hashes
 
-    def _blocks(self, runs: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    def _blocks(self, runs: np.ndarray, spans: np.ndarray, group_size: int = 1) -> pa.RecordBatch:
         """One row for each bucket. The spans found so far ride along, dealt by document."""
-        run_blocks, span_blocks = (
-            {bucket: _pack(part) for bucket, part in _grouped(rows, buckets)}
-            for rows, buckets in (
-                (runs, runs["unit"] // _UNITS),
-                (spans, (spans["doc_id"].astype(np.uint64) * _MIXER >> 20) % self.n_buckets),
-            )
-        )
+        firsts = runs["unit"] // (_UNITS * group_size) * group_size
+        places = runs["text_hash"].sum() % np.minimum(group_size, self.n_buckets - firsts)
+        by_document = (spans["doc_id"].astype(np.uint64) * _MIXER >> 20) % self.n_buckets
+        run_blocks = {bucket: _pack(part) for bucket, part in _grouped(runs, firsts + places)}
+        span_blocks = {bucket: _pack(part) for bucket, part in _grouped(spans, by_document)}
         buckets = sorted({*run_blocks, *span_blocks})
         return pa.record_batch(
             {
@@ -151,7 +185,9 @@ class RunShuffle:
             }
         )
 
-    def _shed(self, runs: np.ndarray, passed_on: np.ndarray):
+    def _shed(
+        self, runs: np.ndarray, passed_on: np.ndarray
+    ) -> Generator[pa.RecordBatch, None, np.ndarray]:
         """Yield the runs of oversized units, note those in ``passed_on``, and return the rest."""
         if self.max_runs is None:
             return runs
@@ -232,7 +268,7 @@ def _grouped(rows: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarr
         yield int(keys[members[0]]), rows.take(members)
 
 
-def _gathered(items: Iterable, size, limit: int) -> Iterator[list]:
+def _gathered(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
     """The items in lists that end once their sizes reach ``limit``."""
     gathered, total = [], 0
     for item in items:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from healthspark.errors import InvalidArgument
-from healthspark.llm import queries
+from healthspark.llm import queries, suffix_dedup
 from healthspark.llm.radix import equal_suffixes
 from healthspark.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpus import assert_rows, documents, prose, read_rows
@@ -31,6 +31,7 @@ def brute_force(rows, window):
 
 
 def test_query_equals_brute_force(spark, corpus_dir):
+    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
     expected = [
         (
             doc_id,
@@ -39,7 +40,7 @@ def test_query_equals_brute_force(spark, corpus_dir):
             sum(not kept for kept, _ in groupby(stays)),
             sha256(bytes(compress(text, stays))).hexdigest(),
         )
-        for doc_id, text, stays in brute_force(read_rows(corpus_dir, "documents", "doc_id", "text"), 50)
+        for doc_id, text, stays in brute_force(rows, 50)
     ]
     assert_rows(queries.repeated_passages(spark, corpus_dir), expected)
 
@@ -54,6 +55,15 @@ def test_overfull_buckets_lose_nothing(spark, window, runs_per_bucket):
     assert_rows(cut.select("doc_id", "kept"), expected)
 
 
+def test_dealing_twice_into_shared_tasks_changes_nothing(spark, odd_corpus, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(suffix_dedup, "MAX_TASKS", 5)
+    docs = queries.read_corpus_table(spark, odd_corpus, "documents")
+    judged = brute_force(read_rows(odd_corpus, "documents", "doc_id", "text"), 50)
+    expected = [(n, bytes(compress(text, stays))) for n, text, stays in judged]
+    assert_rows(remove_repeated_passages(docs, 50, 1000).select("doc_id", "kept"), expected)
+
+
 def test_a_repeat_needs_the_whole_window_and_one_document(spark):
     rows = [(1, "0123456789"), (2, "abcde"), (3, "fghij"), (4, "<012345678> abcdefghij [0123456789]")]
     last = remove_repeated_passages(documents(spark, *rows), window=10).where("doc_id = 4").first()
