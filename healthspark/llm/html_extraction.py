@@ -18,19 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthspark.llm.html_tree import BLOCKS, CONTAINERS, Element, parse_page
+from healthspark.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_page
 
 # The element names, ARIA roles, and words in classes and ids that mark page furniture.
 FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select textarea".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer "
-    "form masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
+    "footer form masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that make a header the article's own rather than the page's.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -55,13 +58,11 @@ def main_text(html: str) -> str:
     elements = parse_page(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     _mark_furniture(elements)
     _measure(elements)
-    heart = max(
-        (element for element in reversed(elements) if element.tag in CONTAINERS),
-        key=lambda element: element.density_sum,
-    )
+    densest = max(reversed(elements), key=lambda element: element.density_sum)
+    heart = next(element for element in densest.path() if element.tag in CONTAINERS)
     threshold = min(element.density for element in heart.path())
-    blocks = (block for part in _article(elements, heart, threshold) for block in _blocks(part, threshold))
-    return "\n".join(filter(None, blocks))
+    parts = _article(elements, heart, threshold)
+    return "\n".join(block for part in parts for block in _blocks(part, threshold) if block)
 
 
 def composite_density(element: Element, page_link_share: float) -> float:
@@ -81,20 +82,25 @@ def _mark_furniture(elements: list[Element]) -> None:
         chars[element] += _own_chars(element)
         chars[element.parent] += chars[element]
     with_headline, with_article = _holding(elements, "h1", "main"), _holding(elements, "article")
-    in_article: set[Element] = set()
+    in_article, in_code = _inside(elements, "article", "main"), _inside(elements, "code", "pre")
+    in_story: set[Element] = set()
     for element in elements[1:]:
         tag, attributes = element.tag, element.attributes
-        if tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
+        if element.parent in in_story or (tag == "article" and element in with_headline):
+            in_story.add(element)
         names = f"{tag} {attributes.get('class', '')} {attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORDS.findall(names)}
         wraps = element in with_headline or (element in with_article and not words & COMMENT_WORDS)
         is_wrapper = wraps and 2 * chars[element] > chars[elements[0]]
-        is_named = words & FURNITURE_WORDS or ("header" in words and element not in in_article)
+        is_own = element in in_article or words & ARTICLE_WORDS
+        is_named = words & FURNITURE_WORDS or ("header" in words and not is_own)
+        # Ids of headings repeat their text, and classes in code name its syntax.
+        name_counts = not (is_wrapper or tag in HEADINGS or element in in_code)
         element.is_furniture = bool(
             element.parent.is_furniture
             or tag in FURNITURE_TAGS
-            or (is_named and not is_wrapper)
+            or (is_named and name_counts)
+            or (tag == "article" and element.parent in in_story and element not in with_headline)
             or attributes.get("role") in FURNITURE_ROLES
             or "hidden" in attributes
             or _HIDING_STYLE.search(attributes.get("style", ""))
@@ -131,8 +137,9 @@ def _article(elements: list[Element], heart: Element, threshold: float) -> list[
     """The subtrees to keep, in page order: the heart, widened to the rest of its article.
 
     That is an enclosing ``article`` element, or else what reaches the threshold beside the heart,
-    up to the element that holds the headline. Straight under the body, where notices and footers
-    stand too, that goes only for the headline and for elements of the heart's own tag and class.
+    up to the element that holds the headline, unless it is a thread of comments or teasers.
+    Straight under the body, where notices and footers stand too, only the headline and elements of
+    the heart's own tag and class join it.
     """
     path = heart.path()
     if article := next((element for element in path if element.tag == "article"), None):
@@ -147,13 +154,22 @@ def _article(elements: list[Element], heart: Element, threshold: float) -> list[
             parts.append(element)
         elif element in on_path:
             pending.extend(reversed(element.children()))
-        elif element.tag == "h1" or (
-            element.density >= threshold and (scope.parent or _kind(element) == _kind(heart))
-        ):
+        elif element.tag == "h1" or _continues(element, heart, threshold, bool(scope.parent)):
             parts.append(element)
+        elif element in with_headline and not element.link_chars:
+            pending.extend(reversed(element.children()))
     return parts
 
 
+def _continues(element: Element, heart: Element, threshold: float, is_wrapped: bool) -> bool:
+    """Whether an element beside the heart is more of the same article."""
+    if element.density < threshold or _kind(element) == _kind(heart):
+        return element.density >= threshold
+    entries = Counter(_kind(child) for child in element.children() if child.tags > 1)
+    is_thread = any(count > 1 and tag in ("div", "li") for (tag, _), count in entries.items())
+    return is_wrapped and not is_thread
+
+
 def _blocks(part: Element, threshold: float) -> Iterator[str]:
     """The blocks of text in a subtree, without its furniture and its thin lists of links."""
     pieces: list[str] = []
@@ -182,6 +198,15 @@ def _holding(elements: list[Element], *tags: str) -> set[Element]:
     return holders
 
 
+def _inside(elements: list[Element], *tags: str) -> set[Element]:
+    """The elements that are, or lie in, one of the tags."""
+    inside: set[Element] = set()
+    for element in elements:
+        if element.tag in tags or element.parent in inside:
+            inside.add(element)
+    return inside
+
+
 def _own_chars(element: Element) -> int:
     return sum(len(item.strip()) for item in element.content if isinstance(item, str))
 
