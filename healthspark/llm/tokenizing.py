@@ -1,60 +1,88 @@
 """Turning a task's texts into token ids with the ``tokenizers`` library."""
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 800_000
+MAX_CACHED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 1000
 _MAX_CACHED_LENGTH = 40
+_PROBE = "It's 42,\tAnd so on... (Ünï-code), e.g. x.5\n\n  end."
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens. ``definition`` is a tokenizer's JSON.
 
-    Set ``by_word`` for a tokenizer that drops white space and never joins what it separates. Each
-    distinct word is then encoded once and remembered, which gives the same ids many times faster.
+    Set ``by_word`` for a tokenizer that lower-cases, drops white space and never joins a run of
+    letters to a comma or full stop after it. Each distinct word is then encoded once and
+    remembered, which gives the same ids many times faster. Other tokenizers are refused.
     """
 
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Normalising and splitting change nothing in a word of a to z, so such words skip both.
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._by_word = by_word
         self._cache: dict[str, bytes] = {}
+        if not np.array_equal(self.encode(pa.array([_PROBE]))[0], self._encode_text(_PROBE)):
+            raise ValueError("this tokenizer gives other ids when it encodes word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more non-null texts in a row, and where each text's ids end."""
         if not self._by_word:
             each = [self._encode_text(text.as_py()) for text in texts]
             return np.concatenate(each), np.cumsum([len(ids) for ids in each])
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
         words = split.flatten().dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, data = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
-        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()[1:]] // 4
-        return np.frombuffer(data, np.uint32, ends[-1]), ends
+        offsets, data = _offsets_and_bytes(self._look_up(words.dictionary).take(words.indices))
+        return data.view(np.uint32), offsets[split.offsets.to_numpy()[1:]] // 4
 
     def _encode_text(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
         """Each word's ids as bytes. A full cache stays as it is: common words come early."""
-        packed = list(map(self._cache.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            has_room = len(self._cache) < MAX_CACHED_WORDS
-            for place, ids in zip(places, self._encode_words([words[n] for n in places])):
-                packed[place] = ids
-                if has_room and len(words[place]) <= _MAX_CACHED_LENGTH:
-                    self._cache[words[place]] = ids
-        return packed
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        words = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._cache.get, words), object, len(words))
+        is_unknown = np.equal(packed, None)
+        is_plain = np.asarray(pc.and_(pc.ascii_is_alpha(distinct), pc.ascii_is_lower(distinct)))
+        for tokenizer, suits in ((self._bare_model, is_plain), (self._tokenizer, ~is_plain)):
+            unknown = np.flatnonzero(is_unknown & suits)
+            for first in range(0, len(unknown), _WORDS_PER_CALL):
+                places = unknown[first : first + _WORDS_PER_CALL]
+                packed[places] = self._learn(words[places].tolist(), tokenizer)
+        return pa.array(packed, pa.large_binary())
+
+    def _learn(self, words: list[str], tokenizer: Tokenizer) -> np.ndarray:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32).tobytes()
         cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [ids[start:stop] for start, stop in zip(cuts, cuts[1:])]
+        packed = [ids[start:stop] for start, stop in zip(cuts, cuts[1:])]
+        if len(self._cache) < MAX_CACHED_WORDS:
+            is_short = (len(word) <= _MAX_CACHED_LENGTH for word in words)
+            self._cache.update(compress(zip(words, packed), is_short))
+        return np.array(packed, object)
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Turn `` Word,`` into `` word ,``. Only plain letters change, never a special token."""
+    offsets, data = _offsets_and_bytes(texts.cast(pa.large_string()))
+    is_small, is_capital = (data - np.uint8(ord(first)) < 26 for first in "aA")
+    lowered = data.copy()
+    lowered[1:-1][(data[:-2] == ord(" ")) & is_capital[1:-1] & is_small[2:]] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero(is_small[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord("."))))
+    parts = offsets + np.searchsorted(marks, offsets), np.insert(lowered, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, parts))
+
+
+def _offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a large string or binary array, and where each value starts in them."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -57,16 +58,12 @@ def odd_tables() -> dict[str, pa.Table]:
         (8, "x" * 70 + "\n" * 200 + notice, "long"),
         (9, f"{prose(6, 20_000)}\n{item.upper()}, {item}! {shared}", "long"),
         (20, "la " * 400, "B"),
-        (21, "😀 mail jo.doe@example.org, +1 (555) 010-0199 or 4111 1111 1111 1111 at 10.0.0.1", "B"),
+        (21, "😀 jo.doe@example.org, +1 (555) 010-0199 or 4111 1111 1111 1111 at 10.0.0.1", "B"),
         (22, "1" * 50_000 + " a@b.c_d@e.f 1.2.3.256 01.2.3.0004.5 " + "9.9.9.9; " * 300, "B"),
     ]
     items = [(9, item), (10, f"{item} more"), (10, item), (11, "one, TWO"), (12, "?!"), (13, None)]
-    pages = [
-        (1, "https://example.org/a", "<nav><a href=/>Home</a></nav><article><p>A &amp; b</article>"),
-        (1, "https://example.org/a", "<nav><a href=/>Home</a></nav><article><p>A &amp; b</article>"),
-        (2, None, None),
-        (None, "", ""),
-    ]
+    page = (1, "https://example.org", "<nav><a href=/>Go</a></nav><article><p>A &amp; b</article>")
+    pages = [page, page, (2, None, None), (None, "", "")]
     return {
         "documents": _documents(rows),
         "benchmark": _table([*items, (None, "la la")], BENCHMARK),
@@ -85,6 +82,17 @@ def read_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def read_texts(folder: str) -> list[tuple]:
+    return read_rows(folder, "documents", "doc_id", "text")
+
+
+def run_corpus_sql(folder: str, statement: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "pages"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     """The same rows, each as often, in any order."""
     found, wanted = Counter(map(tuple, actual.collect())), Counter(expected)
@@ -94,7 +102,8 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
 
 def _documents(rows) -> pa.Table:
     padded = ((*row, "web")[:3] for row in rows)
-    return _table([(n, text, None, source, text and len(text) or 0) for n, text, source in padded], DOCUMENTS)
+    whole = [(n, text, None, source, len(text or "")) for n, text, source in padded]
+    return _table(whole, DOCUMENTS)
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:

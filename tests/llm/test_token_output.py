@@ -14,7 +14,12 @@ from healthspark.llm import queries
 from healthspark.llm.range_coder import MAX_ID, decode_block, encode_block
 from healthspark.llm.token_output import read_tokens, write_tokens
 from healthspark.llm.tokenizing import TextEncoder
-from tests.llm.corpus import assert_rows, documents, prose, read_rows
+from tests.llm.corpus import assert_rows, documents, prose, read_texts
+
+AWKWARD_PIECES = [
+    *"aZΣİ's .,!1\t\n\x1c\x85\xa0\N{COMBINING CARON}",
+    *[" J", " Word", "<|endoftext|>", "<|EndOfText|>"],
+]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -44,7 +49,7 @@ def assert_laid_out_by_id(rows):
 
 
 def test_query_equals_plain_tokenizing(spark, corpus_dir, tokenizer):
-    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
+    rows = read_texts(corpus_dir)
     packed = [(doc_id, packed_ids(tokenizer, text, 1)) for doc_id, text in rows]
     index = queries.token_index(spark, corpus_dir)
     assert_rows(index.drop("start"), [(n, len(ids) // 4, zlib.crc32(ids)) for n, ids in packed])
@@ -56,7 +61,8 @@ def test_many_blocks_of_a_byte_level_tokenizer_round_trip(spark, tmp_path):
     file, location = tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "tokens")
     write_tokens(documents(spark, *rows), location, file, 50_256, text_bytes_per_block=1500)
     read, byte_level = read_tokens(spark, location), Tokenizer.from_file(file)
-    assert_rows(read.select("doc_id", "ids"), [(n, packed_ids(byte_level, t, 50_256)) for n, t in rows])
+    expected = [(doc_id, packed_ids(byte_level, text, 50_256)) for doc_id, text in rows]
+    assert_rows(read.select("doc_id", "ids"), expected)
     assert_laid_out_by_id(read.collect())
     assert spark.read.parquet(f"{location}/blocks").count() > 10
     with pytest.raises(AnalysisException, match="already exists"):
@@ -64,7 +70,7 @@ def test_many_blocks_of_a_byte_level_tokenizer_round_trip(spark, tmp_path):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text("aΣİ's .1\t\n\x1c\x85\xa0́ "), min_size=1))
+@given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1))
 def test_encoding_by_word_changes_no_id(tokenizer, word_encoder, texts):
     ids, ends = word_encoder.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == [
@@ -72,6 +78,11 @@ def test_encoding_by_word_changes_no_id(tokenizer, word_encoder, texts):
     ]
 
 
+def test_a_tokenizer_that_keeps_spaces_cannot_encode_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        TextEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).to_str(), by_word=True)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 3) | st.integers(0, MAX_ID)), st.integers(1, 50))
 def test_any_ids_round_trip(ids, times):
