@@ -67,8 +67,8 @@ def mark_contamination(docs: DataFrame, hits: DataFrame) -> DataFrame:
         }
 
     # Counted and keyed ahead of the join, so that a report without texts shuffles none.
-    key = unused_name(docs, "key")
-    counted = docs.withColumns({key: document_key(), "n_words": count_matches(F.col("text"), _WORD)})
+    key, n_words = unused_name(docs, "key"), count_matches(F.col("text"), _WORD)
+    counted = docs.withColumns({key: document_key(), "n_words": n_words})
     return annotate(counted, F.col(key), hits, columns).drop(key)
 
 
@@ -117,11 +117,14 @@ def _verified_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     first_word = F.xxhash64(F.substring_index("phrase", " ", 1))
     openings = windows.select(first_word.alias("word_hash"), "length").distinct()
     window_hash = F.xxhash64(F.slice("words", F.col("position") + 1, F.col("length")))
+    # Not a plain equality, which would become a join key and be computed for every window.
+    same_words = F.nullif(_phrase(), F.col("phrase")).isNull()
     return (
         _words_of(docs, document_key().alias("key"))
         .select("key", "words", F.posexplode("words").alias("position", "word"))
         .join(F.broadcast(openings), F.xxhash64("word") == F.col("word_hash"))
+        .where(F.col("position") + F.col("length") <= F.size("words"))
         .join(F.broadcast(windows.drop("length")), window_hash == F.col("phrase_hash"))
-        .where(F.nullif(_phrase(), F.col("phrase")).isNull())
+        .where(same_words)
         .select("key", "position", "length", "item_ids")
     )

@@ -3,13 +3,14 @@ from collections import defaultdict
 from hashlib import sha256
 
 from healthspark.llm import decontamination, queries
-from tests.llm.corpus import assert_rows, documents, prose, read_rows
+from tests.llm.corpus import assert_rows, documents, prose, read_rows, read_texts
 
 ITEMS = "item_id long, text string"
 
 
 def words_of(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+    lowered = (text or "").encode().lower().decode()
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def test_query_equals_brute_force(spark, corpus_dir):
@@ -20,7 +21,7 @@ def test_query_equals_brute_force(spark, corpus_dir):
                 windows[words[at : at + 10]].add(item_id)
     lengths = {len(window) for window in windows}
     expected = []
-    for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text"):
+    for doc_id, text in read_texts(corpus_dir):
         words, hit, items = words_of(text), set(), set()
         for length in lengths:
             for at in range(len(words) - length + 1):
@@ -33,7 +34,8 @@ def test_query_equals_brute_force(spark, corpus_dir):
 
 
 def test_spans_or_documents_are_removed(spark):
-    rows = [(1, "-- Intro: RED, green;\nblue sky. End"), (2, "red green"), (3, None), (4, "red green blue")]
+    texts = ["-- Intro: RED, green;\nblue sky. End", "red green", None, "red green blue"]
+    rows = list(enumerate(texts, start=1))
     docs = documents(spark, *rows)
     benchmark = spark.createDataFrame([(1, "Red green blue sky")], ITEMS)
     hits = decontamination.benchmark_hits(docs, benchmark, window_words=3)
@@ -44,6 +46,12 @@ def test_spans_or_documents_are_removed(spark):
     )
 
 
+def test_a_short_item_at_the_end_of_a_text_covers_only_its_own_words(spark):
+    benchmark = spark.createDataFrame([(1, "red green"), (2, "red sky at night")], ITEMS)
+    hits = decontamination.benchmark_hits(documents(spark, (1, "so red, green")), benchmark)
+    assert [(row.hit_words, row.item_ids) for row in hits.collect()] == [([1, 2], ["1"])]
+
+
 def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_parts(spark):
     docs = documents(spark, (1, f"{prose(1, 15)} {prose(9, 5)} {prose(2, 15)}"), (2, prose(3, 40)))
     benchmark = spark.createDataFrame([(10, prose(1, 15)), (9, prose(2, 15))], ITEMS)
