@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 All but the last return rows with the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = staged(stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit`` and keep its files."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="holds documents and benchmark, as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token files and index")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    spark.conf.set(OUTPUT_SETTING, options.output)
+    run(spark, options.data).write.parquet(f"{options.output}/index")
+
+
+if __name__ == "__main__":
+    main()

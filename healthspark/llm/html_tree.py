@@ -1,6 +1,7 @@
 """A forgiving element tree for web pages, on the standard library's HTML tokenizer."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -17,7 +18,9 @@ BLOCKS = (
     )
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
+_UNSEEN = frozenset(
+    "audio canvas iframe noscript object script style svg template title video".split()
+)
 _IMPLIED = frozenset("body head html".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _ENDS = {
@@ -85,9 +88,9 @@ class _TreeBuilder(HTMLParser):
             return
         if not self._unseen_depth:
             if tag in BLOCKS and tag != "br":
-                self._close_from(self._depths["p"][-1])
+                self._close_from(self._innermost(["p"]))
             if tag in _ENDS:
-                ended, fence = (max(self._depths[name][-1] for name in names) for names in _ENDS[tag])
+                ended, fence = map(self._innermost, _ENDS[tag])
                 self._close_from(ended if ended > fence else 0)
         element = Element(tag, {name: value or "" for name, value in attrs}, self._open[-1])
         depth = len(self._open)
@@ -103,7 +106,7 @@ class _TreeBuilder(HTMLParser):
                 self._block_depths.append(depth)
 
     def handle_endtag(self, tag: str) -> None:
-        depth = max(self._depths[name][-1] for name in (HEADINGS if tag in HEADINGS else [tag]))
+        depth = self._innermost(HEADINGS if tag in HEADINGS else [tag])
         if tag in BLOCKS or tag in _UNSEEN or tag == "a" or depth > self._block_depths[-1]:
             self._close_from(depth)
 
@@ -115,6 +118,10 @@ class _TreeBuilder(HTMLParser):
         """Skip ``<![...]>`` as browsers do; the inherited method rejects unknown ones."""
         return self.parse_bogus_comment(i, report)
 
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        return max(self._depths[tag][-1] for tag in tags)
+
     def _close_from(self, depth: int) -> None:
         """Close the element at ``depth`` and all inside it. The body, at 0, stays open."""
         while 0 < depth < len(self._open):

@@ -107,5 +107,6 @@ def _dropped_lines(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _cleared_positions(word: Column) -> Column:
-    cleared = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(word["bits"], bit) == 0)
+    bits = F.sequence(F.lit(0), F.lit(63))
+    cleared = F.filter(bits, lambda bit: F.getbit(word["bits"], bit) == 0)
     return F.transform(cleared, lambda bit: word["word"] * 64 + bit)

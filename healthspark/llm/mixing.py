@@ -72,8 +72,8 @@ def plan_mix(
     outcome = staged(budgets.join(_last_winners(draws, budgets), "source_key", "left"))
     wins = F.coalesce(F.col("draw") <= F.col("last_winner"), F.lit(False))
     planned = _with_source(rows, outcome).withColumn("copies", F.col("epochs") + wins.cast("int"))
-    carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
-    return planned.select(*carried, *_ADDED)
+    carried = (name for name in docs.columns if name.lower() not in _ADDED)
+    return planned.select(*(F.col("row")[name].alias(name) for name in carried), *_ADDED)
 
 
 def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -153,7 +153,8 @@ def _last_winners(draws: DataFrame, budgets: DataFrame) -> DataFrame:
         .withColumn("range_no", F.spark_partition_id())
     )
     in_range = ["source_key", "range_no"]
-    earlier = F.sum("size").over(Window.partitionBy("source_key").orderBy("range_no")) - F.col("size")
+    by_range = Window.partitionBy("source_key").orderBy("range_no")
+    earlier = F.sum("size").over(by_range) - F.col("size")
     offsets = (
         ranged.groupBy(*in_range)
         .agg(F.sum("size").alias("size"))

@@ -30,7 +30,9 @@ class Limits(NamedTuple):
     repeat_percent: int = 50
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: str = "source", limits: Limits = Limits()
+) -> DataFrame:
     """Take frequent lines out of ``text`` and add each document's measures and verdict.
 
     Adds the ``MEASURES`` of the input text, ``n_removed_lines``, ``n_removed_chars``,
@@ -60,7 +62,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
             "kept": ~base_failed & ~depleted,
         }
 
-    return annotate(rows, F.col(key), frequent_lines(docs, host, limits), columns).drop(key, measured)
+    findings = frequent_lines(docs, host, limits)
+    return annotate(rows, F.col(key), findings, columns).drop(key, measured)
 
 
 def frequent_lines(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -99,6 +102,7 @@ def _line_hashes(docs: DataFrame, host: str) -> DataFrame:
         docs.select(_key(host).alias("key"), F.hash("doc_id").alias("row_hash"), "text")
         .select("key.*", "row_hash", F.posexplode(F.split(squeezed, "\n")).alias("line_no", "line"))
         .where(F.col("line") != "")
-        .withColumns({"line_hash": F.xxhash64("host_hash", normal_form), "n_chars": F.length("line")})
+        .withColumn("line_hash", F.xxhash64("host_hash", normal_form))
+        .withColumn("n_chars", F.length("line"))
         .drop("line")
     )

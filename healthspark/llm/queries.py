@@ -115,7 +115,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the certain kinds, and all spans."""
+    """Each document's personal data: counts and a digest of the certain kinds, and all spans."""
     kinds = [recognizer.kind for recognizer in personal_data.RECOGNIZERS if recognizer.certain]
 
     def of_kind(*wanted: str) -> Column:

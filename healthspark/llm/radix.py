@@ -12,7 +12,9 @@ def words_at(data: np.ndarray, byte_order: str) -> np.ndarray:
     return np.ndarray(data.nbytes - 7, f"{byte_order}u8", data, strides=(1,))
 
 
-def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``data`` that agree with another one on their first ``depth`` bytes.
 
     Returns indices into ``starts`` in suffix order, and whether each begins a group of equals.
@@ -43,7 +45,9 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np
     return members, heads
 
 
-def later_copies(data: np.ndarray, starts: np.ndarray, depth: int, owners: np.ndarray) -> np.ndarray:
+def later_copies(
+    data: np.ndarray, starts: np.ndarray, depth: int, owners: np.ndarray
+) -> np.ndarray:
     """Whether each suffix shares its first ``depth`` bytes with one of a smaller owner."""
     members, heads = equal_suffixes(data, starts, depth)
     is_later = np.zeros(len(starts), bool)

@@ -116,8 +116,9 @@ class _Mixture:
         starts = self._units * self._below.take(places) + before[0] + before[1]
         widths = self._units * self._frequencies.take(places) + own[0] + own[1]
 
-        # Where lanes share a slot, the last one's update stands.
-        self._guess_table[self._slots] = self._guesses + (symbols - self._guesses) * (self._trusts == 0)
+        # A guess without trust is replaced. Where lanes share a slot, the last update stands.
+        corrections = (symbols - self._guesses) * (self._trusts == 0)
+        self._guess_table[self._slots] = self._guesses + corrections
         raised, lowered = hits & (self._trusts < _TRUST_LEVELS - 1), ~hits & (self._trusts > 0)
         self._trust_table[self._slots] = self._trusts + raised.view(np.int8) - lowered.view(np.int8)
         self._slots[1] = len(self._below) + ((self._slots[0] * 40_503 + places) & (_PAIR_SLOTS - 1))
@@ -180,7 +181,9 @@ def _encode_lanes(steps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.nda
     return counts, words
 
 
-def _decode_lanes(counts: np.ndarray, words: np.ndarray, n_steps: int, n_symbols: int) -> np.ndarray:
+def _decode_lanes(
+    counts: np.ndarray, words: np.ndarray, n_steps: int, n_symbols: int
+) -> np.ndarray:
     model = _Mixture(n_symbols, len(counts))
     firsts = np.cumsum(counts) - counts
     # A code starts with 62 bits, so what follows comes as words that are shifted by two bits.

@@ -36,7 +36,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array((_simhash(text.as_py() or b"", shingle_words) for text in texts), pa.int64())
+        prints = (_simhash(text.as_py() or b"", shingle_words) for text in texts)
+        return pa.array(prints, pa.int64())
 
     return simhash(text.cast("binary"))
 
@@ -50,11 +51,8 @@ def near_copy_groups(
     smallest id that links reach. Texts without words link like any others. Rows with null or
     repeated ids take part with their own texts; a group without any id has a null ``component_id``.
     """
-    prints = staged(
-        docs.select(
-            document_key().alias("key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-        )
-    )
+    hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    prints = staged(docs.select(document_key().alias("key"), hashed))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     points = staged(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     links = near_pairs(points, max_distance, spanning=True)

@@ -80,6 +80,7 @@ def write_tokens(
     )
     in_block = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     sizes = _blocks(spark, location).groupBy("shard").agg(F.sum(in_block).alias("n_tokens"))
+    # One row for each task that wrote, so this window and the readers' broadcast are bounded.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     sizes.withColumn("shard_start", before).write.parquet(f"{location}/shards")
 
@@ -94,7 +95,7 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
         for batch in batches:
             for start, doc_ids, lengths, block in zip(*batch.columns):
                 offsets = np.cumsum(np.append(0, lengths.values))
-                buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(decode_block(block.as_py()))]
+                buffers = [None, *map(pa.py_buffer, (4 * offsets, decode_block(block.as_py())))]
                 ids = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
                 yield pa.record_batch(
                     {
@@ -105,7 +106,6 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
                     }
                 )
 
-    # One short row for each task that wrote.
     shards = F.broadcast(spark.read.parquet(f"{location}/shards"))
     start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
     placed = _blocks(spark, location).join(shards, "shard")

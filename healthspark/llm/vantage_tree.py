@@ -94,8 +94,8 @@ def _tiled(shards: DataFrame, shard_points: int) -> DataFrame:
     """Cut shards that a tight cluster overfills into tiles, any two of which meet in one task."""
     n_tiles = F.ceil(F.coalesce("hot_rows", F.lit(1)) / shard_points)
     own = F.pmod(F.xxhash64("fingerprint"), n_tiles)
-    others = F.filter(F.sequence(F.lit(0), n_tiles - 1), lambda tile: (tile != own) | (n_tiles == 1))
-    meetings = F.transform(others, lambda tile: F.least(own, tile) * n_tiles + F.greatest(own, tile))
+    others = F.filter(F.sequence(F.lit(0), n_tiles - 1), lambda n: (n != own) | (n_tiles == 1))
+    meetings = F.transform(others, lambda n: F.least(own, n) * n_tiles + F.greatest(own, n))
     marked = HotKeys(shards, ["mask", "node"], more_than=2 * shard_points).mark(shards)
     return marked.withColumn("tiles", F.explode(meetings)).drop("hot_rows")
 

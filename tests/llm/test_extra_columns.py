@@ -20,7 +20,8 @@ RESULT_NAMES = "n_words KEPT removed n_hit n_lines host verdict listed spans siz
 
 
 def marked_and_cut(docs):
-    hits = decontamination.benchmark_hits(docs, docs.where("doc_id = 0").withColumn("item_id", F.lit(1)))
+    benchmark = docs.where("doc_id = 0").withColumn("item_id", F.lit(1))
+    hits = decontamination.benchmark_hits(docs, benchmark)
     return decontamination.remove_spans(decontamination.mark_contamination(docs, hits), hits)
 
 
@@ -46,7 +47,7 @@ def test_clashing_names_change_nothing(spark, name):
     )
     extras = {name: F.create_map(F.lit("k"), F.lit(name)) for name in WORKING_NAMES + RESULT_NAMES}
     expected, found = (
-        sorted((row.asDict() for row in OPERATORS[name](docs).collect()), key=lambda row: row["doc_id"])
+        [row.asDict() for row in OPERATORS[name](docs).orderBy("doc_id").collect()]
         for docs in (plain, plain.withColumns(extras))
     )
     replaced = expected[0].keys()

@@ -3,7 +3,7 @@ from hashlib import sha256
 
 from healthspark.llm import queries
 from healthspark.llm.line_dedup import drop_repeated_lines, keep_bitmaps
-from tests.llm.corpus import assert_rows, documents, read_rows
+from tests.llm.corpus import assert_rows, documents, read_texts
 
 
 def key_of(line):
@@ -11,7 +11,7 @@ def key_of(line):
 
 
 def test_query_equals_brute_force(spark, corpus_dir):
-    rows = [(n, (text or "").split("\n")) for n, text in read_rows(corpus_dir, "documents", "doc_id", "text")]
+    rows = [(n, (text or "").split("\n")) for n, text in read_texts(corpus_dir)]
     holders = defaultdict(set)
     for doc_id, lines in rows:
         for line in lines if doc_id is not None else ():
@@ -26,7 +26,8 @@ def test_query_equals_brute_force(spark, corpus_dir):
 
 
 def test_limits_count_code_points_and_documents(spark):
-    rows = [(1, "ABC\nabc\néé\nÉÉÉ\nxyz\nxyz\nxyz"), (2, " abc\r\néé\nééé"), (3, "abc\nabc\néé\nééé\nxyz")]
+    texts = ["ABC\nabc\néé\nÉÉÉ\nxyz\nxyz\nxyz", " abc\r\néé\nééé", "abc\nabc\néé\nééé\nxyz"]
+    rows = list(enumerate(texts, start=1))
     cleaned = drop_repeated_lines(documents(spark, *rows), min_chars=3, min_documents=3)
     expected = [(1, "éé\nÉÉÉ\nxyz\nxyz\nxyz"), (2, "éé\nééé"), rows[2]]
     assert_rows(cleaned.select("doc_id", "text"), expected)

@@ -16,8 +16,8 @@ def reshared_targets(sizes):
     weights, targets = dict(zip(ordered, cycle([5, 2, 1]))), {}
     while weights:
         left = sum(sizes.values()) - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        full = {source: 3 * sizes[source] for source in weights if shares[source] > 3 * sizes[source]}
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        full = {name: 3 * sizes[name] for name in weights if shares[name] > 3 * sizes[name]}
         targets |= full or shares
         weights = {source: weights[source] for source in weights if source not in targets}
     return targets
@@ -37,7 +37,8 @@ def test_query_meets_the_targets(spark, corpus_dir):
     for source, target in reshared_targets(sizes).items():
         own = [row for row in found if row.source == source]
         largest = max(row[1] * times for row, times in Counter(rows).items() if row[2] == source)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= largest / 2 + 1e-6
         epochs = target // max(sizes[source], 1)
         assert {row.copies for row in own} <= {epochs, min(epochs + 1, 3)}

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from healthspark.llm import queries
 from healthspark.llm.personal_data import find_personal_data, mask_spans
-from tests.llm.corpus import assert_rows, documents, read_rows, write_tables
+from tests.llm.corpus import assert_rows, documents, read_texts, write_tables
 
 # Every address and number in this file is made up for the test or is a published example.
 
@@ -43,7 +43,7 @@ def brute_force(doc_id, text):
 
 
 def assert_equals_brute_force(spark, folder):
-    expected = [brute_force(*row) for row in read_rows(folder, "documents", "doc_id", "text")]
+    expected = [brute_force(*row) for row in read_texts(folder)]
     assert_rows(queries.personal_data_spans(spark, folder).drop("spans"), expected)
 
 
@@ -53,7 +53,7 @@ def test_query_equals_brute_force(spark, corpus_dir):
 
 def test_query_equals_brute_force_on_near_misses(spark, tmp_path):
     draw = random.Random(0)
-    pieces = ["0", "18", "255", "256", "4242", "1.2.", ".", " ", "-", "+1", "(", "@", "a.b", "_", "😀"]
+    pieces = ["18", "255", "256", "4242", "1.2.", "+1", "a.b", *"0. -(@_😀"]
     texts = ["".join(draw.choices(pieces, k=150)) for _ in range(400)]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     assert_equals_brute_force(spark, write_tables(tmp_path, {"documents": table}))

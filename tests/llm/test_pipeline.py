@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         for _, stage in corpus_pipeline.STAGES:
             assert tuple(rows.columns) == corpus_pipeline.DOCUMENT_COLUMNS
             results.append(rows := staged(stage(spark, rows, folder)))
-    good, distinct, safe, mixed, written = (Counter(row.doc_id for row in r.collect()) for r in results)
+    kept_ids = (Counter(row.doc_id for row in rows.collect()) for rows in results)
+    good, distinct, safe, mixed, written = kept_ids
 
     cleaned = results[0].where("doc_id < 30").select("text", "n_chars")
     assert_rows(cleaned, [(text, len(text)) for _, text, _ in clean])

@@ -45,7 +45,7 @@ def test_query_equals_brute_force(spark, corpus_dir):
 def test_lines_are_counted_per_host_and_once_per_text(spark):
     terms, copied = prose(1, 60), prose(2, 60)
     rows = [
-        *((n, f"{prose(10 + n, 50)}\nPage {n * 7} of  THE site\n{terms}", "shop") for n in range(3)),
+        *((n, f"{prose(10 + n, 50)}\nPage {n} of  THE site\n{terms}", "shop") for n in range(3)),
         (3, f"Sold out\npage 1 of the site\n{terms}", "shop"),
         (4, f"Sold out\npage 1 of the site\n{terms}", "blog"),
         *((n, copied, "blog") for n in range(5, 12)),

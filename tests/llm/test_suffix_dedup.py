@@ -12,7 +12,7 @@ from healthspark.errors import InvalidArgument
 from healthspark.llm import queries, suffix_dedup
 from healthspark.llm.radix import equal_suffixes
 from healthspark.llm.suffix_dedup import remove_repeated_passages
-from tests.llm.corpus import assert_rows, documents, prose, read_rows
+from tests.llm.corpus import assert_rows, documents, prose, read_texts
 
 
 def brute_force(rows, window):
@@ -31,7 +31,7 @@ def brute_force(rows, window):
 
 
 def test_query_equals_brute_force(spark, corpus_dir):
-    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
+    rows = read_texts(corpus_dir)
     expected = [
         (
             doc_id,
@@ -59,13 +59,13 @@ def test_dealing_twice_into_shared_tasks_changes_nothing(spark, odd_corpus, monk
     monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", 4)
     monkeypatch.setattr(suffix_dedup, "MAX_TASKS", 5)
     docs = queries.read_corpus_table(spark, odd_corpus, "documents")
-    judged = brute_force(read_rows(odd_corpus, "documents", "doc_id", "text"), 50)
+    judged = brute_force(read_texts(odd_corpus), 50)
     expected = [(n, bytes(compress(text, stays))) for n, text, stays in judged]
     assert_rows(remove_repeated_passages(docs, 50, 1000).select("doc_id", "kept"), expected)
 
 
 def test_a_repeat_needs_the_whole_window_and_one_document(spark):
-    rows = [(1, "0123456789"), (2, "abcde"), (3, "fghij"), (4, "<012345678> abcdefghij [0123456789]")]
+    rows = enumerate(["0123456789", "abcde", "fghij", "<012345678> abcdefghij [0123456789]"], 1)
     last = remove_repeated_passages(documents(spark, *rows), window=10).where("doc_id = 4").first()
     assert last.text == "<012345678> abcdefghij []"
     assert [tuple(span) for span in last.removed] == [(24, 34)]

@@ -14,7 +14,11 @@ from healthspark.llm.url_filter import (
 from tests.llm.corpus import assert_rows
 
 # All addresses here are made up for the test.
-RULES = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/")]
+RULES = [
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+]
 
 
 def urls(spark, *values):
@@ -51,7 +55,7 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
 
 def test_canonical_form(spark):
     expected = [
-        ("https://user@WWW.Example.org.:443//a//B/?z=1&utm_source=x&a=2#f", "example.org/a/B?a=2&z=1"),
+        ("https://u@WWW.Example.org.:443//a//B/?z=1&utm_id=x&a=2#f", "example.org/a/B?a=2&z=1"),
         ("http://example.org:8080/?ref=x", "example.org:8080"),
         ("http://example.org/?referee=x", "example.org?referee=x"),
         ("mailto:nobody", None),
