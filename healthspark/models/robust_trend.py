@@ -91,15 +91,18 @@ def _bisected_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[floa
     """One group's slope, intercept and loss. The loss is convex, so its derivatives only rise."""
     offset = x - x.mean()
 
+    def pulls(residual: np.ndarray) -> np.ndarray:
+        return residual.clip(-threshold, threshold)
+
     def best_level(slope: float) -> float:
         rest = y - slope * offset
         return _zero_of(lambda level: pulls(rest - level).sum(), rest.min(), rest.max())
 
-    def pulls(residual: np.ndarray) -> np.ndarray:
-        return residual.clip(-threshold, threshold)
+    def torque(slope: float) -> float:
+        return pulls(y - slope * offset - best_level(slope)) @ offset
 
     steepest = np.ptp(y) / np.diff(np.unique(x)).min()
-    slope = _zero_of(lambda at: pulls(y - at * offset - best_level(at)) @ offset, -steepest, steepest)
+    slope = _zero_of(torque, -steepest, steepest)
     intercept = best_level(slope) - slope * x.mean()
     return slope, intercept, _losses(y - slope * x - intercept, np.array([0]), threshold)[0]
 

@@ -1,6 +1,6 @@
 """Grouping the spellings of lab test names, so that a typo does not split a trend in two."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthspark.operators.components import label_components
@@ -35,10 +35,24 @@ def name_variant_groups(labs: DataFrame) -> DataFrame:
 
 
 def _deletion_links(forms: DataFrame) -> DataFrame:
-    positions = F.explode(F.sequence(F.lit(1), F.length("form")))
-    shortened = (
-        forms.where(F.length("form") >= MIN_LENGTH_FOR_TYPOS)
-        .withColumn("position", positions)
-        .select(F.col("form").alias("a"), F.overlay("form", F.lit(""), "position", 1).alias("b"))
+    """Each form ``a`` with the forms ``b`` that lack one of its characters.
+
+    Deletions are shuffled as hashes, so a long name costs its length and not the square of it.
+    """
+
+    def shortened(form: str) -> Column:
+        return F.overlay(form, F.lit(""), "position", 1)
+
+    def by_hash(name: str) -> DataFrame:
+        return forms.select(F.xxhash64("form").alias(f"{name}_hash"), F.col("form").alias(name))
+
+    return (
+        by_hash("a")
+        .where(F.length("a") >= MIN_LENGTH_FOR_TYPOS)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("a"))))
+        .select("a_hash", "position", F.xxhash64(shortened("a")).alias("b_hash"))
+        .join(by_hash("b"), "b_hash")
+        .join(by_hash("a"), "a_hash")
+        .where(shortened("a") == F.col("b"))
+        .select("a", "b")
     )
-    return shortened.join(forms.withColumnRenamed("form", "b"), "b", "left_semi")
