@@ -18,9 +18,10 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated: id and text hash.
 
-    It is a struct, so a null id equals a null id in joins.
+    It is a struct, so a null id equals a null id in joins. It has the very type that it has when
+    read back from a file, so rows partitioned by it join stored keys without another shuffle.
     """
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id:bigint,text_hash:bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -36,10 +37,12 @@ def annotate(rows: DataFrame, key: Column, findings: DataFrame, columns: Columns
 
     ``findings`` has at most one row for each value of its column ``key``. ``found`` is the row
     that matches, as a struct, or null. Its names cannot clash with those of ``rows``.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
     """
     name = unused_name(rows, "found")
-    found = F.col(name)
-    joined = rows.join(findings.select(F.struct("*").alias(name)), key == found["key"], "left")
+    found, packed = F.col(name), findings.select(F.struct("*").alias(name))
+    joined = rows.join(packed.hint("shuffle_hash"), key == found["key"], "left")
     return joined.withColumns(dict(columns(found))).drop(name)
 
 
