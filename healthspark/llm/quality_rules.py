@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from healthspark.llm.expressions import text_lines, without_positions
 from healthspark.llm.joins import annotate, salted_join, staged, unused_name
 from healthspark.llm.text_measures import MEASURES, measure_text
+from healthspark.operators.rows import computed_once
 
 
 class Limits(NamedTuple):
@@ -44,6 +45,7 @@ def apply_quality_rules(
     key, measured = unused_name(docs, "key"), unused_name(docs, "measured")
     # Measured and keyed ahead of the join, so that a report without texts shuffles none.
     rows = docs.withColumns({key: _key(host), measured: measure_text(F.col("text"))})
+    rows = computed_once(rows, measured)
     rows = rows.withColumns({name: F.col(measured)[name] for name in MEASURES})
 
     def columns(found: Column) -> dict[str, Column]:

@@ -8,6 +8,7 @@ from healthspark.llm.joins import staged
 from healthspark.llm.token_output import read_tokens
 from healthspark.session import settings
 from tests.llm.corpus import assert_rows, documents, prose, write_tables
+from tests.support import physical_plan
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -48,3 +49,11 @@ def test_a_run_over_odd_or_no_rows(spark, request, corpus):
     index = corpus_pipeline.run(spark, request.getfixturevalue(corpus))
     assert index.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert index.isEmpty() == (corpus == "empty_corpus")
+
+
+def test_texts_are_measured_once_and_shuffled_once_a_stage(spark, odd_corpus):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_each_group):
+            plan = physical_plan(stage(spark, docs, odd_corpus))
+            assert plan.count(" Exchange ") == 2 and plan.count("ArrowEvalPython") <= 1
