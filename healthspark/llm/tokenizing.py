@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 1_000_000
+# About 110 MB in each Python worker.
+MAX_CACHED_WORDS = 690_000
 
 _WORDS_PER_CALL = 1000
 _MAX_CACHED_LENGTH = 40
