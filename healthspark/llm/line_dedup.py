@@ -76,21 +76,21 @@ def _dropped_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     """
     run_length = rows_per_shard(lines)
     n_runs = F.ceil(F.coalesce("hot_rows", F.lit(1)) / run_length)
-    order = [F.desc("key.doc_id"), "line_no"]
+    order = [F.desc("doc_id"), "line_no"]
     stream = Window.partitionBy("line_hash", "run").orderBy(*order)
     whole_run = stream.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens_document = ~F.col("key.doc_id").eqNullSafe(F.col("previous_id"))
+    opens_document = ~F.col("doc_id").eqNullSafe(F.col("previous_id"))
     is_split = F.col("hot_rows").isNotNull()
-    loses = (F.col("n_documents") >= min_documents) & (F.col("key.doc_id") != F.col("keeper"))
+    loses = (F.col("n_documents") >= min_documents) & (F.col("doc_id") != F.col("keeper"))
     scanned = staged(
         HotKeys(lines, ["line_hash"], more_than=run_length)
-        .mark(lines)
-        .withColumn("run", F.pmod(F.xxhash64("key.doc_id"), n_runs))
+        .mark(lines.withColumn("doc_id", F.col("key.doc_id")))
+        .withColumn("run", F.pmod(F.xxhash64("doc_id"), n_runs))
         .repartitionByRange("line_hash", "run")
         .withColumns(
             {
-                "keeper": F.first("key.doc_id").over(stream),
-                "previous_id": F.lag("key.doc_id").over(stream),
+                "keeper": F.first("doc_id").over(stream),
+                "previous_id": F.lag("doc_id").over(stream),
             }
         )
         .withColumn("n_documents", F.count_if(opens_document).over(whole_run))

@@ -39,12 +39,14 @@ def whole_plan(spark, odd_corpus, monkeypatch):
 def test_line_hashes_are_streamed_in_their_ranges_without_python(whole_plan):
     plan = whole_plan(queries.repeated_lines)
     assert re.search(r"Sort \[line_hash.*DESC.*line_no.*\n.*Exchange rangepartitioning", plan)
+    assert plan.count("Sort [line_hash") == 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_windows_probe_the_benchmark_where_they_are_read_without_python(whole_plan):
     plan = whole_plan(queries.benchmark_contamination)
-    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) <= {"key", "found"}
+    probe = re.search(r"(?s)BroadcastHashJoin \[xxhash64\(slice.*?FileScan", plan)[0]
+    assert "posexplode" in probe and "Exchange" not in probe
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
