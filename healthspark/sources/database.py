@@ -2,6 +2,8 @@
 
 Executors never write to a table that is in use. They fill a new staging table side by side, and
 one transaction then merges it. A load that fails at any point therefore leaves every row as it was.
+
+JDBC's calendar lacks 5 to 14 October 1582, so a date mistyped as one of those arrives as the 15th.
 """
 
 import threading
