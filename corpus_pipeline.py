@@ -1,7 +1,10 @@
 """From raw documents to token files: clean, de-duplicate, decontaminate, mix and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return rows with the columns of ``documents``.
+All but the last return rows with the columns of ``documents``; any further columns are dropped.
+
+Null and empty texts go at the first stage, and repeated rows at the second. Nulls in the other
+columns stay. Texts are never cut for their length, and no documents in means no documents out.
 """
 
 import argparse

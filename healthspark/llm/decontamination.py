@@ -36,6 +36,8 @@ def benchmark_hits(
     ``benchmark`` has ``item_id`` and ``text``. Ids are listed once each, as sorted strings. An
     item with a null id causes hits but is not listed. A null text has no words. Documents with
     null or repeated ids are judged like any other. Pass the result to the functions below.
+    Texts of any length are read whole, an empty table on either side gives no hits, and other
+    columns are ignored.
     """
     if window_words < 1:
         raise InvalidArgument("a window needs at least one word")

@@ -43,6 +43,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the ``main_text`` of each row's ``html``, and ``n_chars``, its code points.
 
     Null html, or a page without main text, gives the empty text. Ids play no part.
+    Pages of any length are read whole, and an empty table gives an empty result. Other columns
+    pass through, unless a result column of the same name replaces them.
     """
 
     @F.arrow_udf("string")

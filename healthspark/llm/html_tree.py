@@ -1,5 +1,6 @@
 """A forgiving element tree for web pages, on the standard library's HTML tokenizer."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -32,6 +33,8 @@ _ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+# No character has such a number, and Python refuses to read the longest of them.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, repr=False)
@@ -68,7 +71,7 @@ def parse_page(html: str) -> list[Element]:
     are implied and stray ones ignored.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return builder.elements
 

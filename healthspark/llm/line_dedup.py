@@ -27,6 +27,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
 
     A null or empty text is one empty line. Rows that share a ``doc_id`` count as one document and
     are each judged on their own text. A row without an id is not counted and loses nothing.
+    Texts of any length are read whole, and an empty table gives an empty result. Other columns
+    pass through, unless a result column of the same name replaces them.
     """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
 

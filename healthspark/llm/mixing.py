@@ -57,6 +57,8 @@ def plan_mix(
     and a source without a positive weight gives nothing. A null size is 0. A null or non-positive
     quality is drawn last. Rows alike in id, text and quality are drawn together, like one document.
     The draw depends on ``seed``, ids and texts, never on the order or partitioning of the rows.
+    Texts of any length are read whole, and an empty table gives an empty result. Other columns
+    pass through, unless a result column of the same name replaces them.
     """
     if total_share < 0 or max_epochs < 1:
         raise InvalidArgument("total_share must not be negative and max_epochs must be at least 1")

@@ -159,6 +159,8 @@ def find_personal_data(
 
     Spans are ordered by start and then as the recognizers are; those of different kinds may
     overlap. A null text has none. Each row is judged alone, so ids play no part.
+    Texts of any length are read whole, and an empty table gives an empty result. Other columns
+    pass through, unless a result column of the same name replaces them.
     """
     text = text_or_empty()
     by_clue: dict[str, list[Column]] = {}

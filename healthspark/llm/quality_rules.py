@@ -41,6 +41,8 @@ def apply_quality_rules(
 
     A null or empty text has no words and fails the base rules. Null is a host like any other. The
     verdict depends on host and text alone, so ids may be null or repeated.
+    Texts of any length are read whole, and an empty table gives an empty result. Other columns
+    pass through, unless a result column of the same name replaces them.
     """
     key, measured = unused_name(docs, "key"), unused_name(docs, "measured")
     # Measured and keyed ahead of the join, so that a report without texts shuffles none.

@@ -50,6 +50,8 @@ def near_copy_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     smallest id that links reach. Texts without words link like any others. Rows with null or
     repeated ids take part with their own texts; a group without any id has a null ``component_id``.
+    Texts of any length are read whole, an empty table gives an empty result, and other columns
+    are ignored.
     """
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = staged(docs.select(document_key().alias("key"), hashed))

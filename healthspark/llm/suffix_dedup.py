@@ -38,6 +38,8 @@ def remove_repeated_passages(
 
     A null text is empty. Repeats inside one document stay, and so do those between rows that share
     an id. A row without an id neither loses anything nor makes another row lose anything.
+    Texts of any length are read whole, and an empty table gives an empty result. Other columns
+    pass through, unless a result column of the same name replaces them.
     """
     content = text_or_empty().cast("binary")
 

@@ -45,6 +45,7 @@ def write_tokens(
     written, in the order of their texts' hashes. A very long text makes a larger block and is never
     cut. Other columns are ignored. Only the submitting machine needs ``tokenizer_file``; for
     ``by_word`` see ``TextEncoder``. An existing output is refused, not replaced.
+    An empty table gives an output without blocks, which reads back as no rows.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast({"json": Path(tokenizer_file).read_text("utf-8")})

@@ -52,6 +52,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Where none fits, a URL
     is blocked if its canonical form is that of a ``url`` in ``listed``. A null URL, or one without
     ``://``, has an empty host and path, fits no rule, is never listed and so is allowed.
+    Repeated rows and URLs of any length are each judged, and either table may be empty. Other
+    columns pass through, unless a result column of the same name replaces them.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise InvalidArgument(f"a rule's verdict is {ALLOW} or {BLOCK}")

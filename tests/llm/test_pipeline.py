@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from healthspark.llm.joins import staged
@@ -29,7 +30,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     with settings(spark, {corpus_pipeline.OUTPUT_SETTING: str(tmp_path / "tokens")}):
         for _, stage in corpus_pipeline.STAGES:
             assert tuple(rows.columns) == corpus_pipeline.DOCUMENT_COLUMNS
-            results.append(rows := staged(stage(spark, rows, folder)))
+            extras = {name: F.lit(name) for name in ("key", "kept", "size", "shard", "start")}
+            results.append(rows := staged(stage(spark, rows.withColumns(extras), folder)))
     kept_ids = (Counter(row.doc_id for row in rows.collect()) for rows in results)
     good, distinct, safe, mixed, written = kept_ids
 
@@ -57,3 +59,10 @@ def test_texts_are_measured_once_and_shuffled_once_a_stage(spark, odd_corpus):
         for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_each_group):
             plan = physical_plan(stage(spark, docs, odd_corpus))
             assert plan.count(" Exchange ") == 2 and plan.count("ArrowEvalPython") <= 1
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[1:]).values())
+def test_a_later_stage_takes_odd_rows_that_no_stage_has_cleaned(spark, odd_corpus, stage):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    kept_ids = {row.doc_id for row in stage(spark, docs, odd_corpus).collect()}
+    assert {-5, 2} <= kept_ids <= {row.doc_id for row in docs.collect()}
