@@ -71,7 +71,7 @@ def apply_quality_rules(
 
 
 def frequent_lines(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
-    """``key``, ``line_nos`` and ``n_chars`` of the lines to remove, for the texts that have any."""
+    """``key``, ``line_nos`` and ``n_chars`` of the lines to remove, for the rows that have any."""
     lines = staged(_line_hashes(docs, host))
     in_documents = F.count_distinct("text_hash")
     host_sizes = lines.groupBy("host_hash").agg(in_documents.alias("host_documents"))
@@ -88,23 +88,28 @@ def frequent_lines(docs: DataFrame, host: str = "source", limits: Limits = Limit
     return staged(
         salted_join(lines, frequent, "line_hash", spread_by="row_hash")
         .where("is_frequent")
-        .select("host_hash", "text_hash", "line_no", "n_chars")
+        .select(F.struct("host_hash", "text_hash", "row_hash").alias("key"), "line_no", "n_chars")
         .distinct()
-        .groupBy(F.struct("host_hash", "text_hash").alias("key"))
+        .groupBy("key")
         .agg(F.collect_list("line_no").alias("line_nos"), F.sum("n_chars").alias("n_chars"))
     )
 
 
 def _key(host: str) -> Column:
-    return F.struct(F.xxhash64(host).alias("host_hash"), F.xxhash64("text").alias("text_hash"))
+    """Host and text decide a row's findings. Its id spreads the copies of a text over the tasks."""
+    return F.struct(
+        F.xxhash64(host).alias("host_hash"),
+        F.xxhash64("text").alias("text_hash"),
+        F.hash("doc_id").alias("row_hash"),
+    )
 
 
 def _line_hashes(docs: DataFrame, host: str) -> DataFrame:
     squeezed = F.regexp_replace(F.replace("text", F.lit(" ")), r"[\x09\x0B-\x0D]", "")
     normal_form = F.regexp_replace(F.lower("line"), "[0-9]+", "0")
     return (
-        docs.select(_key(host).alias("key"), F.hash("doc_id").alias("row_hash"), "text")
-        .select("key.*", "row_hash", F.posexplode(F.split(squeezed, "\n")).alias("line_no", "line"))
+        docs.select(_key(host).alias("key"), "text")
+        .select("key.*", F.posexplode(F.split(squeezed, "\n")).alias("line_no", "line"))
         .where(F.col("line") != "")
         .withColumn("line_hash", F.xxhash64("host_hash", normal_form))
         .withColumn("n_chars", F.length("line"))

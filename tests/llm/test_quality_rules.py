@@ -1,8 +1,11 @@
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from healthspark.llm import queries
 from healthspark.llm.quality_rules import Limits, apply_quality_rules
+from healthspark.session import settings
 from tests.llm.corpus import assert_rows, documents, prose, read_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,3 +62,13 @@ def test_lines_are_counted_per_host_and_once_per_text(spark):
             *((n, text, False, True) for n, text, _ in rows[4:]),
         ],
     )
+
+
+def test_a_large_group_of_copies_is_spread_over_the_tasks(spark):
+    body, footer = prose(1, 60), prose(2, 8)
+    texts = [*(prose(10 + n, 60) for n in range(10)), *[body] * 400]
+    docs = documents(spark, *((n, f"{text}\n{footer}", "shop") for n, text in enumerate(texts)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        judged = apply_quality_rules(docs).select("text", F.spark_partition_id()).collect()
+    assert Counter(text for text, _ in judged) == Counter(texts)
+    assert max(Counter(task for _, task in judged).values()) < len(texts) / 2
