@@ -6,13 +6,15 @@ densities. The element with the greatest sum is the heart of the article. The le
 path to the body is the threshold that decides what around it belongs to the article too.
 
 Density cannot tell an advert or a reader's comment from prose, so elements that a page itself marks
-as furniture count as links, as buttons do in the paper. Pages are judged alone, without a shuffle.
+as furniture count as links, as buttons do in the paper. So do comment threads known by their shape.
+Pages are judged alone, without a shuffle.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,10 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
 )
 # Words that make a header the article's own rather than the page's.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
+# A line up to this length can be a byline; a longer paragraph is prose.
+BYLINE_CHARS = 60
+# What the density sum of a page's frame, or of a lone paragraph in it, counts beside a story.
+FRAME_WEIGHT = 1 / 3
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,10 +64,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line, with each run of white space as one space."""
     elements = parse_page(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    _count_chars(elements)
     _mark_furniture(elements)
+    _mark_threads(elements)
     _measure(elements)
-    densest = max(reversed(elements), key=lambda element: element.density_sum)
-    heart = next(element for element in densest.path() if element.tag in CONTAINERS)
+    heart = next(element for element in _densest(elements).path() if element.tag in CONTAINERS)
     threshold = min(element.density for element in heart.path())
     parts = _article(elements, heart, threshold)
     return "\n".join(block for part in parts for block in _blocks(part, threshold) if block)
@@ -77,12 +84,15 @@ def composite_density(element: Element, page_link_share: float) -> float:
     return chars / tags * math.log(plainness, base)
 
 
+def _count_chars(elements: list[Element]) -> None:
+    for element in reversed(elements):
+        element.chars += _own_chars(element)
+        if element.parent:
+            element.parent.chars += element.chars
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     """Set ``is_furniture``. A name does not count against the wrapper of the page's article."""
-    chars: Counter[Element | None] = Counter()
-    for element in reversed(elements):
-        chars[element] += _own_chars(element)
-        chars[element.parent] += chars[element]
     with_headline, with_article = _holding(elements, "h1", "main"), _holding(elements, "article")
     in_article, in_code = _inside(elements, "article", "main"), _inside(elements, "code", "pre")
     in_story: set[Element] = set()
@@ -93,7 +103,7 @@ def _mark_furniture(elements: list[Element]) -> None:
         names = f"{tag} {attributes.get('class', '')} {attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORDS.findall(names)}
         wraps = element in with_headline or (element in with_article and not words & COMMENT_WORDS)
-        is_wrapper = wraps and 2 * chars[element] > chars[elements[0]]
+        is_wrapper = wraps and 2 * element.chars > elements[0].chars
         is_own = element in in_article or words & ARTICLE_WORDS
         is_named = words & FURNITURE_WORDS or ("header" in words and not is_own)
         # Ids of headings repeat their text, and classes in code name its syntax.
@@ -109,18 +119,41 @@ def _mark_furniture(elements: list[Element]) -> None:
         )
 
 
+def _mark_threads(elements: list[Element]) -> None:
+    """Mark unnamed comments: like entries with bylines, below a story and outside its flow."""
+    from_headline = dropwhile(lambda element: element.tag != "h1" or element.is_furniture, elements)
+    in_flow = _descendants(elements, {element.parent for element in elements if _is_prose(element)})
+    for element in dropwhile(lambda element: not _is_prose(element), from_headline):
+        if element.parent.is_furniture:
+            element.is_furniture = True
+        elif element not in in_flow:
+            entries = [child for child in element.children() if _has_byline(child)]
+            are_alike = len(set(map(_kind, entries))) < len(entries)
+            fill_it = sum(entry.chars for entry in entries) >= element.chars - BYLINE_CHARS
+            element.is_furniture |= are_alike and fill_it
+
+
+def _has_byline(element: Element) -> bool:
+    """Whether an element is a short line that is no section heading, with blocks below it."""
+    parts = [child for child in element.children() if child.chars]
+    return (
+        element.tag in ("article", "div", "li")
+        and any(part.tag in BLOCKS for part in parts[1:])
+        and parts[0].chars <= BYLINE_CHARS
+        and all(part.tag not in ("h1", "h2", "h3") for part in (*parts, *parts[0].children()))
+    )
+
+
 def _measure(elements: list[Element]) -> None:
-    """Fill in the counts, the density and the density sum of every element."""
+    """Fill in the link and tag counts, the density and the density sum of every element."""
     links: set[Element] = set()
     for element in elements:
         if element.is_furniture or "href" in element.attributes or element.parent in links:
             links.add(element)
     for element in reversed(elements):
-        element.chars += _own_chars(element)
         if element in links:
             element.link_chars = element.chars
         if parent := element.parent:
-            parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.tags += element.tags + 1
             parent.link_tags += element.link_tags + (element in links)
@@ -135,6 +168,32 @@ def _measure(elements: list[Element]) -> None:
             element.density_sum += composite_density(loose_text, link_share)
 
 
+def _densest(elements: list[Element]) -> Element:
+    """The element with the greatest density sum.
+
+    A story is a headline with prose. If ``article`` elements hold one, only they compete. Else the
+    frame, which holds a story and links above its headline, is discounted with its lone paragraphs.
+    """
+    paragraphs: Counter[Element | None] = Counter()
+    for element in reversed(elements):
+        paragraphs[element] += _is_prose(element)
+        paragraphs[element.parent] += paragraphs[element]
+    stories = {element for element in _holding(elements, "h1") if paragraphs[element]}
+    in_article = _descendants(elements, {story for story in stories if story.tag == "article"})
+    above = takewhile(lambda element: element.tag != "h1" or element.is_furniture, elements)
+    with_links = _ancestors(element for element in above if "href" in element.attributes)
+    frame = {story.parent for story in stories} & with_links
+    frame -= {element.parent for element in elements if _is_prose(element)}
+    in_story = _descendants(elements, stories - frame)
+
+    def weighed(element: Element) -> tuple[bool, float]:
+        is_minor = stories and element not in in_story and paragraphs[element] < 2
+        weight = FRAME_WEIGHT if is_minor or element in frame else 1
+        return element in in_article, weight * element.density_sum
+
+    return max(reversed(elements), key=weighed)
+
+
 def _article(elements: list[Element], heart: Element, threshold: float) -> list[Element]:
     """The subtrees to keep, in page order: the heart, widened to the rest of its article.
 
@@ -193,22 +252,37 @@ def _blocks(part: Element, threshold: float) -> Iterator[str]:
 
 def _holding(elements: list[Element], *tags: str) -> set[Element]:
     """The elements that are, or contain, one of the tags outside known furniture."""
-    holders: set[Element] = set()
-    for element in reversed(elements):
-        if element in holders or (element.tag in tags and not element.is_furniture):
-            holders.update(filter(None, (element, element.parent)))
-    return holders
+    return _ancestors(each for each in elements if each.tag in tags and not each.is_furniture)
 
 
 def _inside(elements: list[Element], *tags: str) -> set[Element]:
     """The elements that are, or lie in, one of the tags."""
-    inside: set[Element] = set()
+    return _descendants(elements, {element for element in elements if element.tag in tags})
+
+
+def _ancestors(leaves: Iterable[Element]) -> set[Element]:
+    """The leaves and the elements that contain one."""
+    holders: set[Element] = set()
+    for element in leaves:
+        while element and element not in holders:
+            holders.add(element)
+            element = element.parent
+    return holders
+
+
+def _descendants(elements: list[Element], roots: set[Element]) -> set[Element]:
+    """The roots and the elements that lie in one."""
+    inside = set(roots)
     for element in elements:
-        if element.tag in tags or element.parent in inside:
+        if element.parent in inside:
             inside.add(element)
     return inside
 
 
+def _is_prose(element: Element) -> bool:
+    return element.tag == "p" and element.chars > BYLINE_CHARS and not element.is_furniture
+
+
 def _own_chars(element: Element) -> int:
     return sum(len(item.strip()) for item in element.content if isinstance(item, str))
 
