@@ -6,28 +6,39 @@ rewritten between the survivors, and this repeats under a fresh ranking until no
 The graph never grows, and the expected number of passes is logarithmic even for long chains.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthspark.operators.skew import Shards
 from healthspark.session import materialize
 
+EDGES_PER_SHARD = 1_000_000
+
 
-def label_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+def label_components(
+    nodes: DataFrame, column: str, edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD
+) -> DataFrame:
     """Add ``component``: the same member of ``column`` for all nodes that ``edges`` connect.
 
-    ``edges`` has the columns ``a`` and ``b``, and their direction does not matter.
+    ``edges`` has the columns ``a`` and ``b``, and their direction does not matter. A node with
+    more than ``edges_per_shard`` edges is spread over several tasks.
     """
-    passes: list[DataFrame] = []
-    while not (edges := materialize(edges.where(F.col("a") != F.col("b")).distinct())).isEmpty():
-        passes.append(_merges(edges, seed=len(passes)))
-        edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
+    passes: list[tuple[DataFrame, Shards | None]] = []
+    while n_edges := (edges := materialize(edges.where("a != b").distinct())).count():
+        merges = _merges(edges, seed=len(passes))
+        a_hubs, b_hubs, merged_hubs = (
+            Shards(pairs, [end], edges_per_shard) if n_edges > edges_per_shard else None
+            for pairs, end in ((edges, "a"), (edges, "b"), (merges, "into"))
+        )
+        passes.append((merges, merged_hubs))
+        edges = _renamed(_renamed(edges, "a", merges, a_hubs), "b", merges, b_hubs)
     labelled = nodes.withColumn("component", F.col(column))
     if not passes:
         return labelled
     # Composed from the last and smallest pass back, so that all nodes are joined only once.
-    survivors = reduce(lambda later, merges: _renamed(merges, "into", later), reversed(passes))
+    survivors, _ = passes.pop()
+    for merges, hubs in reversed(passes):
+        survivors = _renamed(merges, "into", survivors, hubs)
     return _renamed(labelled, "component", survivors)
 
 
@@ -41,7 +52,15 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, merges: DataFrame, hubs: Shards | None = None
+) -> DataFrame:
+    """Replace each node in ``column`` by what it merges into. With ``hubs``, rows are pairs."""
     new_names = merges.select(F.col("node").alias(column), F.col("into").alias("_new_name"))
-    merged = rows.join(new_names, column, "left")
+    if hubs:
+        (partner,) = set(rows.columns) - {column}
+        spread = hubs.split(rows, partner)
+        merged = spread.join(hubs.replicate(new_names), [column, "shard"], "left").drop("shard")
+    else:
+        merged = rows.join(new_names, column, "left")
     return merged.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

@@ -226,3 +226,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, monkeypatch,
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(HealthSparkError, match="spark.checkpoint.dir"):
         session.scratch_folder(spark, "work")
+
+
+def test_components_are_the_same_when_hubs_are_split(spark):
+    spokes = spark.range(3, 900).select((F.col("id") % 3).alias("hub"), "id")
+    edges = spokes.where("hub = 0").toDF("a", "b")
+    edges = edges.unionByName(spokes.where("hub = 1").toDF("b", "a"))
+    labelled = label_components(spark.range(900), "id", edges, edges_per_shard=40)
+    members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("id")))
+    stars, loners = [[*range(hub, 900, 3)] for hub in (0, 1)], [[n] for n in range(2, 900, 3)]
+    assert sorted(ids for _, ids in members.collect()) == [*stars, *loners]
