@@ -16,7 +16,7 @@ from healthspark.operators.quality import table_report
 from healthspark.plans import maintenance
 from healthspark.plans.backfill import backfill
 from healthspark.plans.dashboard import publish_dashboards
-from healthspark.plans.download import download_records, write_downloads
+from healthspark.plans.download import download_records, write_downloads, writing_tasks
 from healthspark.plans.loads import LoadSettings
 from healthspark.plans.refresh import SOURCES, STEPS, refresh
 from healthspark.plans.republish import refresh_and_republish
@@ -117,8 +117,9 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 def _download(spark: SparkSession, options: Options) -> None:
     """Write one CSV file for each request, and list them in the table downloads."""
-    store = TableStore(spark, options.store)
-    write_downloads(download_records(store, read_requests(spark, options.requests)), options.output)
+    store, requests = TableStore(spark, options.store), read_requests(spark, options.requests)
+    records = download_records(store, requests)
+    write_downloads(records, options.output, writing_tasks(store, requests))
 
 
 def _quality(spark: SparkSession, options: Options) -> None:
