@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from healthspark.functions.health import fat_mass, net_calories
 from healthspark.operators.merge import touched_by
 from healthspark.operators.rows import union_all
+from healthspark.operators.sizing import spread_if_large, tasks_for_tables
 from healthspark.schemas import DAY_KEY, MEASUREMENTS, NUTRIENTS, SUBJECT_KEY, WORKOUT_AMOUNTS
 from healthspark.sources.tables import DailyTables
 
@@ -32,7 +33,8 @@ TIMELINE_VALUES = (*STORED_VALUES, "net_calories")
 
 def daily_timeline(daily: DailyTables) -> DataFrame:
     """One row for each subject and date that any daily table has, with ``net_calories``."""
-    return align_days(stack_days(daily))
+    stacked = stack_days(daily)
+    return align_days(stacked, tasks=tasks_for_tables(stacked))
 
 
 def stack_days(daily: DailyTables) -> DataFrame:
@@ -41,15 +43,17 @@ def stack_days(daily: DailyTables) -> DataFrame:
     return union_all(rows.drop("created_at") for rows in (nutrition, daily.activity, daily.body))
 
 
-def align_days(stacked: DataFrame, by: Sequence[str] = SUBJECT_KEY) -> DataFrame:
+def align_days(stacked: DataFrame, by: Sequence[str] = SUBJECT_KEY, tasks: int = 1) -> DataFrame:
     """Merge stacked rows of the same date, of which at most one has a value for any column.
 
     This equals a full outer join of the three tables, but takes one shuffle and lets filters on
     subject and date reach the scans. The result is partitioned on ``by``, so later windows,
-    aggregates and joins on those columns need no shuffle of their own.
+    aggregates and joins on those columns need no shuffle of their own. A task holds all its days
+    in memory, so large tables need ``tasks`` to match.
     """
     merged = (F.expr(f"max({name}) AS {name}") for name in STORED_VALUES)
-    return with_net_calories(stacked.repartition(*by).groupBy(*by, "date").agg(*merged))
+    dealt = spread_if_large(stacked.repartition(*by), by, tasks)
+    return with_net_calories(dealt.groupBy(*by, "date").agg(*merged))
 
 
 def with_net_calories(days: DataFrame) -> DataFrame:
