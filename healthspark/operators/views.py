@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthspark.functions.numbers import or_zero
-from healthspark.operators.sizing import prune_if_few
+from healthspark.operators.sizing import prune_if_few, spread_if_large, tasks_for_tables
 from healthspark.operators.skew import Shards
 from healthspark.operators.timeline import TIMELINE_VALUES, align_days, stack_days
 from healthspark.schemas import SUBJECT_KEY
@@ -78,15 +78,15 @@ class RequestViews:
         """
         is_preset = F.col("preset").isin(ALL_TIME, *PRESET_DAYS)
         dates = {name: F.when(~is_preset, F.col(name)) for name in ("start_date", "end_date")}
+        requests = self._shards.split(self.requests, "request_id").withColumns(dates)
+        tasks = tasks_for_tables(self._stacked)
         choices = (
-            self._shards.split(self.requests, "request_id")
-            .withColumns(dates)
-            .repartition(*SHARD_KEY)
+            spread_if_large(requests.repartition(*SHARD_KEY), SHARD_KEY, tasks)
             .groupBy(*SHARD_KEY, "preset", *dates)
             .agg(F.sort_array(F.collect_list("request_id")).alias("request_ids"))
         )
         history = Window.partitionBy(*SHARD_KEY)
-        timeline = align_days(self._stacked, SHARD_KEY).withColumns(
+        timeline = align_days(self._stacked, SHARD_KEY, tasks).withColumns(
             {"first_date": F.min("date").over(history), "last_date": F.max("date").over(history)}
         )
         days = choices.join(timeline.hint("merge"), list(SHARD_KEY)).withColumns(_window_bounds())
