@@ -13,6 +13,7 @@ from healthspark.errors import HealthSparkError
 from healthspark.operators.lab_extract import BOILERPLATE_PREFIXES, ReportRules
 from healthspark.operators.lab_insert import DEFAULT_LAB_NAME
 from healthspark.operators.quality import table_report
+from healthspark.operators.sizing import small_scans
 from healthspark.plans import maintenance
 from healthspark.plans.backfill import backfill
 from healthspark.plans.dashboard import publish_dashboards
@@ -119,7 +120,9 @@ def _download(spark: SparkSession, options: Options) -> None:
     """Write one CSV file for each request, and list them in the table downloads."""
     store, requests = TableStore(spark, options.store), read_requests(spark, options.requests)
     records = download_records(store, requests)
-    write_downloads(records, options.output, writing_tasks(store, requests))
+    tasks = writing_tasks(store, requests)
+    with small_scans(spark):
+        write_downloads(records, options.output, tasks)
 
 
 def _quality(spark: SparkSession, options: Options) -> None:
