Split words faster in benchmark decontamination

Symptom: benchmark_contamination used 821 JVM CPU seconds a GB on 0.51 GB of documents.
Evidence: Just counting words took 215 JVM seconds and finding hits 199; both run a character class of four ranges, which Java tries in turn for every character.
Fix: List the same separators one by one, so that Java looks each character up in a table. Words and results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 755 -> 270 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 1 -> 1 MB; at 6 GB of input CPU 6065 -> 1280 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 70 -> 21 s, peak JVM execution memory of a task 1 -> 1 MB; with hot keys, at 0.6 GB of input CPU 330 -> 228 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -21,7 +21,8 @@ from healthspark.operators.rows import computed_once, union_all
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tries each range in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 from healthspark.llm import decontamination, queries
 from tests.llm.corpus import assert_rows, documents, prose, read_rows, read_texts
+from tests.support import physical_plan
 
 ITEMS = "item_id long, text string"
 
@@ -59,3 +60,22 @@ def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_parts(spark):
     assert [(row.key.doc_id, row.hit_words, row.item_ids) for row in hits.collect()] == [
         (1, [*range(15), *range(20, 35)], ["10", "9"])
     ]
+
+
+def test_word_patterns_list_their_separators_without_ranges(spark, corpus_dir):
+    plan = physical_plan(queries.benchmark_contamination(spark, corpus_dir))
+    classes = re.findall(r"\[\^(\\x[^\]]+)\]", plan)
+    assert classes and not any("-" in members for members in classes)
+
+
+def test_only_ascii_signs_separate_words_and_odd_rows_are_judged_like_others(spark):
+    # Made up for the test: every Latin-1 character and some wider ones between two words.
+    signs = [*map(chr, range(256)), "\u0130", "\u2028", "\u212a", "\u4e2d", "\U0001f600"]
+    rows = [(n, f"Red{sign}green") for n, sign in enumerate(signs)]
+    rows += [(None, "red green"), (-1, None), (-2, ""), (-3, " -_ "), *[(-4, "red, green")] * 2]
+    docs = documents(spark, *rows)
+    hits = decontamination.benchmark_hits(docs, spark.createDataFrame([(1, "red green")], ITEMS))
+    assert_rows(
+        decontamination.mark_contamination(docs, hits).select("doc_id", "n_words", "contaminated"),
+        [(n, len(words_of(text)), words_of(text) == ("red", "green")) for n, text in rows],
+    )
